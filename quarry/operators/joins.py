@@ -46,4 +46,6 @@ def skew_safe_join(big: DataFrame, other: DataFrame, keys: list[str], how: str =
     copied = (other.join(hot, keys, "left")
               .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
               .drop(_SALTS))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    joined = spread.join(copied, [*keys, _SALT], how)
+    extra = [] if how in ("left_semi", "left_anti") else [c for c in other.columns if c not in keys]
+    return joined.select(*big.columns, *extra)

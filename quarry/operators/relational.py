@@ -1,0 +1,40 @@
+"""Set and filter operators whose semantics differ from the nearest
+DataFrame method."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def difference_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` that have no equal row in ``right``, keeping every
+    duplicate of ``left`` (``subtract`` would deduplicate and ``exceptAll``
+    would cancel copies one for one). Nulls compare equal."""
+    cond = reduce(lambda a, b: a & b,
+                  [left[c].eqNullSafe(right[c]) for c in left.columns])
+    return left.join(right, cond, "left_anti")
+
+
+def rows_at_extreme(df: DataFrame, column: str, lowest: bool = True) -> DataFrame:
+    """Every row tied at the minimum (or maximum) of ``column``; the extreme
+    is a scalar subquery, not a value fetched to the driver."""
+    extreme = df.agg(F.min(column) if lowest else F.max(column)).scalar()
+    return df.where(F.col(column) == extreme)
+
+
+def value_counts(df: DataFrame, columns: list[str], name: str = "count") -> DataFrame:
+    """Rows per distinct value combination; null is a group."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Values seen more than once, with their counts."""
+    return value_counts(df, columns).where(F.col("count") > 1)
+
+
+def singletons(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Values seen exactly once (not the same as ``distinct``)."""
+    return value_counts(df, columns).where(F.col("count") == 1).select(*columns)

@@ -39,34 +39,41 @@ def parse_requests(lines: DataFrame, value: str = "value") -> DataFrame:
     Validity is one full-line pattern test; fields then come from one split
     on spaces (the first ten fields hold no spaces in a valid line) and the
     quoted tail. The timestamp is the written local time moved to UTC by its
-    offset; a line whose date does not exist is invalid.
+    offset; a line whose date does not exist is invalid. The pattern test,
+    the split and the timestamp are each computed once per line in a first
+    projection, and the fields are cut from those columns in a second.
     """
     v = F.col(value)
     parts = F.split(v, " ", 11)
-    tail = F.get(parts, 10)                      # "referer" "agent"
     stamp = F.concat(F.substring(F.get(parts, 3), 2, 20), F.lit(" "),
                      F.substring(F.get(parts, 4), 1, 5))
     matched = v.rlike(ACCESS_LINE_PATTERN)
-    ts = F.when(matched, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    user = F.get(parts, 2)
-    size = F.get(parts, 9)
+    staged = lines.select(
+        "*",
+        F.when(matched, parts).alias("_parts"),
+        F.when(matched, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))).alias("_ts"))
+    p = F.col("_parts")
+    ok = F.col("_ts").isNotNull()
+    tail = F.get(p, 10)                      # "referer" "agent"
+    user = F.get(p, 2)
+    size = F.get(p, 9)
 
     def when_ok(c: Column) -> Column:
-        return F.when(matched & ts.isNotNull(), c)
+        return F.when(ok, c)
 
-    return lines.select(
-        "*",
-        when_ok(F.get(parts, 0)).alias("ip"),
+    return staged.select(
+        *[F.col(c) for c in lines.columns],
+        when_ok(F.get(p, 0)).alias("ip"),
         when_ok(F.when(user != "-", user)).alias("remote_user"),
-        when_ok(ts).alias("ts"),
-        when_ok(F.substring(F.get(parts, 5), 2, 1 << 20)).alias("method"),
-        when_ok(F.get(parts, 6)).alias("path"),
-        when_ok(_drop_last(F.get(parts, 7))).alias("protocol"),
-        when_ok(F.get(parts, 8).cast("int")).alias("status"),
+        F.col("_ts").alias("ts"),
+        when_ok(F.substring(F.get(p, 5), 2, 1 << 20)).alias("method"),
+        when_ok(F.get(p, 6)).alias("path"),
+        when_ok(_drop_last(F.get(p, 7))).alias("protocol"),
+        when_ok(F.get(p, 8).cast("int")).alias("status"),
         when_ok(F.when(size != "-", size.try_cast("bigint"))).alias("bytes"),
         when_ok(F.substring(F.substring_index(tail, '" "', 1), 2, 1 << 30)).alias("referer"),
         when_ok(_drop_last(F.substring_index(tail, '" "', -1))).alias("agent"),
-        (matched & ts.isNotNull()).alias("is_valid"))
+        ok.alias("is_valid"))
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

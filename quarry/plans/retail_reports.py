@@ -136,17 +136,22 @@ def city_totals(joined: DataFrame) -> DataFrame:
 
 
 def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City sales job. Joins curated orders to customers once, then from those
-    rows: writes the orders partitioned by city, writes segment averages and
-    the top three customers, and returns sales per city read back."""
+    """City sales job. Joins curated orders to customers once and writes the
+    joined rows to the run folder, which cuts the lineage: the four outputs
+    (orders partitioned by city, segment averages, top three customers,
+    sales per city) are all derived from that one stored table instead of
+    re-running the curation four times. Returns sales per city read back."""
     tables = retail.curated_tables(spark, data_dir)
-    joined = (_orders_with_customer(tables, ["first_name", "last_name", "city", "segment"])
-              .dropDuplicates(["order_id"]).na.drop(subset=retail.ORDER_COLUMNS))
     base = fresh_path(spark, "city_sales")
+    (_orders_with_customer(tables, ["first_name", "last_name", "city", "segment"])
+     .dropDuplicates(["order_id"]).na.drop(subset=retail.ORDER_COLUMNS)
+     .write.parquet(f"{base}/joined_orders"))
+    joined = spark.read.parquet(f"{base}/joined_orders")
     (joined.where(F.col("city").isNotNull() & (F.col("city") != ""))
      .repartition("city").write.partitionBy("city").parquet(f"{base}/orders_by_city"))
     segment_averages(joined).write.parquet(f"{base}/segment_averages")
-    top_customers(joined, tables["customers"], 3).write.parquet(f"{base}/top_customers")
+    names = joined.select("customer_id", "first_name", "last_name").distinct()
+    top_customers(joined, names, 3).write.parquet(f"{base}/top_customers")
     city_totals(joined).write.parquet(f"{base}/city_totals")
     return spark.read.parquet(f"{base}/city_totals")
 

@@ -8,6 +8,7 @@ a machine-local location on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Read from the running context (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Raises if neither is set, because a
-    machine-local fallback would break on a cluster.
+    ``spark.checkpoint.dir`` setting). When neither is set, a local-mode
+    session (one machine, so local disk is shared) gets a new temporary
+    folder; any other master raises, because a machine-local folder would
+    break on a cluster.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -51,6 +54,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-local-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to storage all executors can reach.")
