@@ -1,0 +1,36 @@
+"""Aggregation patterns for skewed keys and star schemas."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+_PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+
+
+def salted_aggregate(df: DataFrame, keys: list[str], measures: dict[str, tuple[str, str]],
+                     salts: int = 32) -> DataFrame:
+    """Two-stage aggregate: first per (keys, salt), then per keys.
+
+    ``measures`` maps an output name to ``(function, column)`` with function
+    in sum, count, min, max. Spark already combines these map-side; the
+    explicit salt additionally spreads a hot key's first stage over
+    ``salts`` reduce tasks, which matters when map-side combining is weak
+    (many distinct keys per task, each hot key arriving from every task).
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+    first = salted.groupBy(*keys, "_salt").agg(
+        *[_PARTIAL[fn](F.col(col) if col != "*" else F.lit(1)).alias(out)
+          for out, (fn, col) in measures.items()])
+    return first.groupBy(*keys).agg(*[_MERGE[fn](out).alias(out) for out, (fn, _) in measures.items()])
+
+
+def count_by_attribute(fact: DataFrame, dim: DataFrame, key: str, attribute: str,
+                       name: str = "count") -> DataFrame:
+    """Fact rows per dimension attribute with little shuffle: facts are
+    counted per key first, so the join sees one row per key, then the
+    counts are summed per attribute."""
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_key.join(dim.select(key, attribute), key)
+            .groupBy(attribute).agg(F.sum("_n").cast("bigint").alias(name)))

@@ -38,3 +38,22 @@ def duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
 def singletons(df: DataFrame, columns: list[str]) -> DataFrame:
     """Values seen exactly once (not the same as ``distinct``)."""
     return value_counts(df, columns).where(F.col("count") == 1).select(*columns)
+
+
+def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Replace struct columns by their fields, named ``parent_child``,
+    recursively; other columns stay."""
+    from pyspark.sql.types import StructType
+
+    def expand(prefix: str, path: str, dtype):
+        if isinstance(dtype, StructType):
+            out = []
+            for field in dtype.fields:
+                out += expand(f"{prefix}{sep}{field.name}", f"{path}.`{field.name}`", field.dataType)
+            return out
+        return [F.col(path).alias(prefix)]
+
+    cols = []
+    for field in df.schema.fields:
+        cols += expand(field.name, f"`{field.name}`", field.dataType)
+    return df.select(*cols)

@@ -225,14 +225,16 @@ def neighbours_of(pairs: DataFrame, titles: DataFrame, target: DataFrame,
 
 def similar_movies(spark: SparkSession, data_dir: str, movie_id: int | None = None,
                    min_score: float = 0.97, min_pairs: int = 50, k: int = 10,
-                   block_size: int = 2048) -> DataFrame:
+                   block_size: int = 2048, pairs_path: str | None = None) -> DataFrame:
     """The ``k`` best neighbours of ``movie_id``, with titles.
 
     Computes and saves the full pair table first (``movie_similarity``), reads
-    it back, then thresholds strictly on score and co-rating count. Without a
+    it back, then thresholds strictly on score and co-rating count; a pair
+    table saved earlier can be reused through ``pairs_path``. Without a
     ``movie_id`` the target is the movie with the most qualifying neighbours.
     """
-    pairs = movie_similarity(spark, data_dir, block_size)
+    pairs = (spark.read.parquet(pairs_path) if pairs_path
+             else movie_similarity(spark, data_dir, block_size))
     if movie_id is None:
         target = best_connected_movie(pairs, min_score, min_pairs)
     else:

@@ -106,7 +106,8 @@ FROM t LEFT JOIN clean_customers c ON t.customer_id = c.customer_id
 
 def _orders_with_customer(tables: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     cust = tables["customers"].select("customer_id", *columns)
-    return skew_safe_join(tables["orders"], cust, ["customer_id"], "inner", retail.ROWS_PER_TASK)
+    return skew_safe_join(tables["orders"], cust, ["customer_id"], "inner",
+                          hot=tables["hot_customers"])
 
 
 def segment_averages(joined: DataFrame) -> DataFrame:
@@ -170,7 +171,9 @@ def orders_with_customer_segment(spark: SparkSession, data_dir: str,
     many tasks; the rows equal those of a plain join."""
     tables = retail.curated_tables(spark, data_dir)
     cust = tables["customers"].select("customer_id", "segment", "city")
-    return (skew_safe_join(tables["orders"], cust, ["customer_id"], "inner", rows_per_task)
+    hot = (retail.hot_order_keys(retail.raw_orders(spark, data_dir), rows_per_task)[0]
+           if rows_per_task != retail.ROWS_PER_TASK else tables["hot_customers"])
+    return (skew_safe_join(tables["orders"], cust, ["customer_id"], "inner", hot=hot)
             .select("order_id", "customer_id", "segment", "city", "total_amount"))
 
 

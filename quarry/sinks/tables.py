@@ -41,6 +41,12 @@ def publish_table(df: DataFrame, namespace: str, table: str,
     return name
 
 
+def create_table(spark: SparkSession, namespace: str, table: str, schema: str,
+                 partition_by: list[str] | None = None) -> str:
+    """Create or replace an empty typed table."""
+    return publish_table(spark.createDataFrame([], schema), namespace, table, partition_by)
+
+
 def publish_bucketed(df: DataFrame, namespace: str, table: str, key: str, buckets: int) -> str:
     """Replace the table with ``df`` hash-bucketed on ``key`` into ``buckets``
     buckets, sorted by ``key`` within each bucket. Two tables bucketed the

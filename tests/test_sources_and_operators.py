@@ -71,3 +71,46 @@ def test_extremes_and_counts(spark):
     assert sorted(r.k for r in rows_at_extreme(df, "v").collect()) == ["b", "c"]
     assert [r.k for r in duplicates(df, ["k"]).collect()] == ["a"]
     assert sorted(r.k for r in singletons(df, ["k"]).collect()) == ["b", "c"]
+
+
+def test_sql_over_named_frames(spark):
+    from quarry.sources.sql import sql
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, name string")
+    b = spark.createDataFrame([(1, 10), (1, 5)], "customer_id int, amount int")
+    got = sql(spark, "SELECT name, sum(amount) AS s FROM Cust JOIN ords ON id = customer_id GROUP BY name",
+              cust=a, ords=b).collect()
+    assert [tuple(r) for r in got] == [("x", 15)]
+
+
+def test_salted_aggregate_equals_plain(spark):
+    from quarry.operators.aggregates import count_by_attribute, salted_aggregate
+    # Made-up facts: key 1 is hot.
+    rows = [(1, i % 7) for i in range(300)] + [(2, 4), (3, None)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    measures = {"n": ("count", "*"), "s": ("sum", "v"), "lo": ("min", "v"), "hi": ("max", "v"),
+                "nv": ("count", "v")}
+    got = sorted(tuple(r) for r in salted_aggregate(df, ["k"], measures, salts=8)
+                 .select("k", "n", "s", "lo", "hi", "nv").collect())
+    plain = sorted(tuple(r) for r in df.groupBy("k").agg(
+        F.count(F.lit(1)), F.sum("v"), F.min("v"), F.max("v"), F.count("v")).collect())
+    assert got == plain
+    dim = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "k int, attr string")
+    assert sorted(tuple(r) for r in count_by_attribute(df, dim, "k", "attr").collect()) == [("a", 301), ("b", 1)]
+
+
+def test_flatten_nested(spark):
+    from quarry.operators.relational import flatten
+    df = spark.createDataFrame([((1, ("NY", "10001")),)],
+                               "customer struct<id: int, home: struct<city: string, zip: string>>")
+    out = flatten(df)
+    assert out.columns == ["customer_id", "customer_home_city", "customer_home_zip"]
+    assert tuple(out.first()) == (1, "NY", "10001")
+
+
+def test_create_empty_table(spark):
+    from quarry.sinks.tables import append_rows, create_table
+    name = create_table(spark, "scratch_tests", "passengers",
+                        "passenger_id int, survived int, fare double")
+    assert spark.table(name).count() == 0
+    append_rows(spark, name, spark.createDataFrame([(90.0, 1, 1001)], "fare double, survived int, passenger_id int"))
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1001, 1, 90.0)]
