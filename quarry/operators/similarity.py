@@ -16,9 +16,10 @@ Scale notes
   ``ceil(n / block_size)`` blocks and the self-join runs per block pair
   (a, b) with a <= b. Every unordered pair of distinct items is produced
   exactly once and no task sees more than ``block_size**2`` pairs of one user.
-* The per-(user, item) table is checkpointed once into the shared folder:
-  both sides of the self-join and the per-user block counts read it, so the
-  raw ratings are scanned and aggregated once, not once per branch.
+* The per-(user, item) table is written once as Parquet below the shared
+  folder: both sides of the self-join and the per-user block counts read
+  it, so the raw ratings are scanned and aggregated once, not once per
+  branch, and a lost executor re-reads it instead of re-aggregating.
 * The final aggregate is keyed by the item pair and partially aggregated
   before the shuffle.
 """
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import fresh_path
 
 
 def _item_stats(ratings: DataFrame, user: str, item: str, value: str) -> DataFrame:
@@ -52,9 +53,10 @@ def co_rating_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie
                    value: str = "rating", block_size: int = 2048) -> DataFrame:
     """Per unordered item pair (``item_1 < item_2``): co-rating count and the
     three sums ``sxy``, ``sxx``, ``syy``. Rows with a null value are ignored."""
-    ensure_checkpoint_dir(ratings.sparkSession)
-    stats = _item_stats(ratings, user, item, value).checkpoint()
-    blocked = _blocked(stats, block_size)
+    spark = ratings.sparkSession
+    path = fresh_path(spark, "co_rating_stats")
+    _item_stats(ratings, user, item, value).write.parquet(path)
+    blocked = _blocked(spark.read.parquet(path), block_size)
     # Left copy of a row in block a goes to every block pair (a, b >= a);
     # right copy of a row in block b goes to every block pair (a <= b, b).
     left = (blocked
