@@ -79,10 +79,11 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int | None
     if target is None:
         target = character_degrees(spark, data_dir).agg(F.max("node_id")).first()[0]
     dist = character_hop_distances(spark, data_dir, source, max_hops)
-    pair = spark.range(1).select(F.lit(source).cast("bigint").alias("source"),
-                                 F.lit(target).cast("bigint").alias("target"))
-    return (pair.join(dist, pair["target"] == dist["node_id"], "left")
-            .select("source", "target", F.col("hops").cast("int").alias("hops")))
+    # A global aggregate always yields one row: the hop count, or null.
+    return (dist.where(F.col("node_id") == F.lit(target).cast("bigint"))
+            .agg(F.min("hops").cast("int").alias("hops"))
+            .select(F.lit(source).cast("bigint").alias("source"),
+                    F.lit(target).cast("bigint").alias("target"), "hops"))
 
 
 _EDGES_SQL = """WITH RECURSIVE t AS (SELECT regexp_extract_all(value, '[^ ]+') AS tok FROM character_links),
