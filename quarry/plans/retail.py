@@ -307,7 +307,9 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ reference statements
-# The same curation in plain SQL over the raw exports, used by the tests.
+# The same curation in plain SQL over the raw exports, used by the tests. Where
+# the stated preference order ties, both sides fall back to the whole row in
+# column order (nulls first), so the chosen row is the same.
 
 _TITLE = "array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
 _DEC = ("CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
@@ -343,7 +345,8 @@ c_typed AS (
   FROM shop_customers),
 clean_customers AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY exported_at DESC, email) AS rn
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY exported_at DESC, email,
+                                  customer_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, signup_date NULLS FIRST, country NULLS FIRST, state NULLS FIRST, postal_code NULLS FIRST, is_active NULLS FIRST, loyalty_points NULLS FIRST, city NULLS FIRST, segment NULLS FIRST, exported_at NULLS FIRST) AS rn
     FROM c_typed
     WHERE customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
       AND email IS NOT NULL AND phone IS NOT NULL AND signup_date IS NOT NULL
@@ -374,7 +377,8 @@ p_typed AS (
   FROM p_trim),
 clean_products AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY price, product_name, cost) AS rn
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY price, product_name, cost,
+                                  product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST, brand NULLS FIRST, price NULLS FIRST, cost NULLS FIRST, stock_quantity NULLS FIRST, weight_kg NULLS FIRST, created_date NULLS FIRST, is_active NULLS FIRST) AS rn
     FROM p_typed
     WHERE regexp_full_match(product_id, 'P[0-9]{{4}}') AND product_name IS NOT NULL
       AND category IS NOT NULL AND brand IS NOT NULL AND price IS NOT NULL AND cost IS NOT NULL
@@ -422,7 +426,8 @@ o_total AS (
   FROM o_rules),
 o_field_ok AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status, payment_method) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status, payment_method,
+                                  order_id NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, order_date NULLS FIRST, ship_date NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST, discount_pct NULLS FIRST, total_amount NULLS FIRST, payment_method NULLS FIRST, order_status NULLS FIRST) AS rn
     FROM o_total
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
       AND order_date IS NOT NULL AND ship_date IS NOT NULL AND quantity IS NOT NULL

@@ -70,3 +70,18 @@ def test_customer_upsert_equals_full_curation(spark, odd_dir):
     merged = sorted(tuple(r) for r in publishing.customer_upsert(spark, odd_dir).collect())
     full = sorted(tuple(r) for r in retail.clean_customers(spark, odd_dir).collect())
     assert merged == full
+
+
+@pytest.mark.parametrize("name", ["clean_customers", "clean_products", "clean_orders",
+                                  "orphan_orders", "sales_fact"])
+def test_curation_matches_sql_on_odd_tables(spark, odd_dir, name):
+    from tests.oracle import assert_matches
+    assert_matches(getattr(retail, name)(spark, odd_dir), odd_dir, getattr(retail, name.upper() + "_SQL"))
+
+
+def test_movies_and_logs_match_sql_on_odd_tables(spark, odd_dir):
+    from tests.oracle import assert_matches
+    for job, sql in ((movies.movie_similarity, movies.MOVIE_SIMILARITY_SQL),
+                     (access_logs.access_sessions, access_logs.ACCESS_SESSIONS_SQL),
+                     (app_logs.error_messages, app_logs.ERROR_MESSAGES_SQL)):
+        assert_matches(job(spark, odd_dir), odd_dir, sql)
