@@ -226,3 +226,52 @@ def response_bytes_quantiles_approx(spark: SparkSession, data_dir: str,
                     F.col("q")[0].cast("bigint").alias("p50_bytes"),
                     F.col("q")[1].cast("bigint").alias("p90_bytes"),
                     F.col("q")[2].cast("bigint").alias("p99_bytes")))
+
+
+# ------------------------------------------------------------ traffic profiles
+
+def hourly_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests per UTC hour of day (0-23) and status, with the share
+    of that hour's requests. Counts are aggregated first; the share window
+    then runs over at most 24 x (number of statuses) rows."""
+    from pyspark.sql import Window
+    hour = F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 3600).cast("int")
+    counts = (valid_requests(spark, data_dir).groupBy(hour.alias("hour"), "status")
+              .agg(F.count(F.lit(1)).alias("num_requests")))
+    total = F.sum("num_requests").over(Window.partitionBy("hour"))
+    return counts.withColumn("share", F.round(F.col("num_requests") / total, 6))
+
+
+HOURLY_STATUS_PROFILE_SQL = "WITH v AS (" + VALID_REQUESTS_SQL + """),
+c AS (SELECT CAST(hour(ts) AS INTEGER) AS hour, status, count(*) AS num_requests FROM v GROUP BY 1, 2)
+SELECT hour, status, num_requests,
+       round(num_requests / sum(num_requests) OVER (PARTITION BY hour), 6) AS share FROM c
+"""
+
+# Upper bounds (seconds, exclusive) of the session-length classes; the last
+# class is open-ended.
+SESSION_LENGTH_BOUNDS = [1, 60, 300, 900, 1800, 3600, 7200]
+
+
+def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many access sessions (30-minute gap) fall in each length class,
+    with the requests they hold. ``min_seconds`` is the class's inclusive
+    lower bound; a single-request session has length 0."""
+    sessions = access_sessions(spark, data_dir)
+    seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    lower = F.lit(0)
+    for bound in SESSION_LENGTH_BOUNDS:
+        lower = F.when(seconds >= bound, F.lit(bound)).otherwise(lower)
+    return (sessions.groupBy(lower.cast("bigint").alias("min_seconds"))
+            .agg(F.count(F.lit(1)).alias("num_sessions"),
+                 F.sum("num_requests").cast("bigint").alias("num_requests")))
+
+
+SESSION_LENGTH_HISTOGRAM_SQL = "WITH s AS (" + ACCESS_SESSIONS_SQL + """),
+l AS (SELECT *, epoch(session_end) - epoch(session_start) AS secs FROM s)
+SELECT CAST(CASE WHEN secs >= 7200 THEN 7200 WHEN secs >= 3600 THEN 3600 WHEN secs >= 1800 THEN 1800
+                 WHEN secs >= 900 THEN 900 WHEN secs >= 300 THEN 300 WHEN secs >= 60 THEN 60
+                 WHEN secs >= 1 THEN 1 ELSE 0 END AS BIGINT) AS min_seconds,
+       count(*) AS num_sessions, CAST(sum(num_requests) AS BIGINT) AS num_requests
+FROM l GROUP BY 1
+"""

@@ -408,3 +408,28 @@ UNION ALL SELECT 'orders', (SELECT count(*) FROM shop_orders), (SELECT count(*)
        (SELECT count(*) FROM o_field_ok WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)
                                            OR product_id NOT IN (SELECT product_id FROM clean_products))
 """
+
+
+# ------------------------------------------------------------ repeat purchases
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated order with the date of the same customer's previous order
+    (by order date, then order id) and the days in between; null for a
+    customer's first order. The previous order is found per (customer, day)
+    with a per-day summary carried across days, so a wholesale customer's
+    history is spread over many tasks instead of one window."""
+    from quarry.operators.windows import neighbour_values
+    orders = retail.clean_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
+    prev = neighbour_values(orders.withColumn("_day", F.col("order_date")), "customer_id", "_day",
+                            "order_id", "order_date", prev_name="prev_order_date", next_name=None)
+    return prev.select("order_id", "customer_id", "order_date", "prev_order_date",
+                       F.datediff("order_date", "prev_order_date").alias("days_since_prev"))
+
+
+CUSTOMER_ORDER_GAPS_SQL = f"""WITH {_CURATED_CTES},
+g AS (SELECT order_id, customer_id, order_date,
+             lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS prev_order_date
+      FROM clean_orders)
+SELECT order_id, customer_id, order_date, prev_order_date,
+       CAST(date_diff('day', prev_order_date, order_date) AS INTEGER) AS days_since_prev FROM g
+"""
