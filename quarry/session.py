@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (partition
-# coalescing, skew-join splitting), UTC so that dates derived from
+# coalescing to the advisory size rather than to a fixed parallelism,
+# skew-join splitting), UTC so that dates derived from
 # timestamps do not depend on the machine's zone, and RocksDB for streaming
 # state so that large state spills to local disk instead of the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
