@@ -1,6 +1,12 @@
 """Catalog tables on plain Parquet: publish, bucket, insert, update, delete,
 upsert, and audit.
 
+Every publish writes the table's files into a new folder below the shared
+folder and points the catalog entry at it (an external table). Replacing a
+table therefore swaps the catalog entry and deletes nothing; earlier
+versions stay on storage for the retention policy to remove, and a new
+session never trips over folders left by an earlier one.
+
 Row-level changes on Parquet tables are copy-on-write: the new content is
 written to a staging table of this run, the old table is dropped and the
 staging table renamed into its place. A table being read cannot be
@@ -17,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.dedupe import first_per_key
+from quarry.session import fresh_path
 
 
 def qualified(namespace: str, table: str) -> str:
@@ -34,7 +41,8 @@ def publish_table(df: DataFrame, namespace: str, table: str,
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = (df.write.mode("overwrite").format("parquet")
+              .option("path", fresh_path(spark, f"tables/{namespace}.{table}")))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -55,6 +63,7 @@ def publish_bucketed(df: DataFrame, namespace: str, table: str, key: str, bucket
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
     (df.write.mode("overwrite").format("parquet")
+     .option("path", fresh_path(spark, f"tables/{namespace}.{table}"))
      .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
     return name
 
@@ -68,7 +77,8 @@ def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
 def _swap(spark: SparkSession, name: str, new_content: DataFrame) -> None:
     namespace, table = [p.strip("`") for p in name.split(".", 1)]
     staging = qualified(namespace, f"{table}__staging_{uuid.uuid4().hex[:12]}")
-    new_content.write.mode("errorifexists").format("parquet").saveAsTable(staging)
+    (new_content.write.mode("errorifexists").format("parquet")
+     .option("path", fresh_path(spark, f"tables/{namespace}.{table}")).saveAsTable(staging))
     spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 
