@@ -20,7 +20,7 @@ def difference_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def rows_at_extreme(df: DataFrame, column: str, lowest: bool = True) -> DataFrame:
     """Every row tied at the minimum (or maximum) of ``column``; the extreme
-    is a scalar subquery, not a value fetched to the driver."""
+    is a scalar subquery, not a value collected to the Spark driver."""
     extreme = df.agg(F.min(column) if lowest else F.max(column)).scalar()
     return df.where(F.col(column) == extreme)
 

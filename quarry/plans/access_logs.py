@@ -91,7 +91,7 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/requests")
 
 
-# A DuckDB statement of the same parse, shared by the reference statements below.
+# The same parse as a DuckDB statement, shared by the SQL statements below.
 _PARSED_SQL = r"""
 WITH m AS (
   SELECT log_file, value,

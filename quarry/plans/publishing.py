@@ -129,26 +129,26 @@ def customer_spend_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path)
 
 
-# ---------------------------------------------------------- reference statements
+# ------------------------------------------------- results stated in SQL
 
 RETAIL_CURATION_SQL = retail.SALES_FACT_SQL
-PUBLISH_PARTITIONED_SALES_SQL = f"""WITH {retail._CURATED_CTES}
+PUBLISH_PARTITIONED_SALES_SQL = f"""WITH {retail.CURATED_CTES}
 SELECT order_id, customer_id, order_date, total_amount, profit,
        CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month
 FROM sales_fact WHERE year(order_date) = 2026 AND month(order_date) = 3
 """
-BUCKETED_SALES_JOIN_SQL = f"""WITH {retail._CURATED_CTES}
+BUCKETED_SALES_JOIN_SQL = f"""WITH {retail.CURATED_CTES}
 SELECT o.order_id, o.customer_id, c.last_name, c.state, o.total_amount
 FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
 """
-PRODUCT_TABLE_CHANGES_SQL = f"""WITH {retail._CURATED_CTES},
+PRODUCT_TABLE_CHANGES_SQL = f"""WITH {retail.CURATED_CTES},
 t AS (SELECT * FROM clean_products
       UNION ALL SELECT 'P0001', 'Sample Item', 'Misc', 'Generic', 1.00, 0.50, 0, NULL, DATE '2026-03-01', true),
 u AS (SELECT * REPLACE (CASE WHEN stock_quantity = 0 THEN false ELSE is_active END AS is_active) FROM t)
 SELECT * FROM u WHERE NOT coalesce(price < cost, false)
 """
 CUSTOMER_UPSERT_SQL = retail.CLEAN_CUSTOMERS_SQL
-CUSTOMER_SPEND_TEXT_EXPORT_SQL = f"""WITH {retail._CURATED_CTES}
+CUSTOMER_SPEND_TEXT_EXPORT_SQL = f"""WITH {retail.CURATED_CTES}
 SELECT CAST(customer_id AS VARCHAR) || ',' || CAST(CAST(sum(total_amount) AS DECIMAL(22,2)) AS VARCHAR) AS value
 FROM clean_orders GROUP BY customer_id
 """

@@ -306,7 +306,7 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_tables(spark, data_dir)["sales"]
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------- results stated in SQL
 # The same curation in plain SQL over the raw exports, used by the tests. Where
 # the stated preference order ties, both sides fall back to the whole row in
 # column order (nulls first), so the chosen row is the same.
@@ -328,7 +328,7 @@ def _f(template: str, **kw: str) -> str:
     return template.replace("{x}", kw["x"]).replace("{t}", kw.get("t", "BIGINT")).replace("{{", "{").replace("}}", "}")
 
 
-_CURATED_CTES = f"""
+CURATED_CTES = f"""
 c_typed AS (
   SELECT {_f(_INT, x="nullif(customer_id, '')")} AS customer_id,
          nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
@@ -447,11 +447,11 @@ sales_fact AS (
   JOIN clean_products p ON o.product_id = p.product_id)
 """
 
-CLEAN_CUSTOMERS_SQL = f"WITH {_CURATED_CTES} SELECT * FROM clean_customers"
-CLEAN_PRODUCTS_SQL = f"WITH {_CURATED_CTES} SELECT * FROM clean_products"
-CLEAN_ORDERS_SQL = f"WITH {_CURATED_CTES} SELECT * FROM clean_orders"
-SALES_FACT_SQL = f"WITH {_CURATED_CTES} SELECT * FROM sales_fact"
-ORPHAN_ORDERS_SQL = f"""WITH {_CURATED_CTES}
+CLEAN_CUSTOMERS_SQL = f"WITH {CURATED_CTES} SELECT * FROM clean_customers"
+CLEAN_PRODUCTS_SQL = f"WITH {CURATED_CTES} SELECT * FROM clean_products"
+CLEAN_ORDERS_SQL = f"WITH {CURATED_CTES} SELECT * FROM clean_orders"
+SALES_FACT_SQL = f"WITH {CURATED_CTES} SELECT * FROM sales_fact"
+ORPHAN_ORDERS_SQL = f"""WITH {CURATED_CTES}
 SELECT order_id, customer_id, product_id,
        CASE WHEN c_miss AND p_miss THEN 'both' WHEN c_miss THEN 'customer' ELSE 'product' END AS reason
 FROM (SELECT *, customer_id NOT IN (SELECT customer_id FROM clean_customers) AS c_miss,

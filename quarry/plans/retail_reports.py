@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import skew_safe_join
 from quarry.operators.ordering import with_positions
 from quarry.plans import retail
-from quarry.plans.retail import _CURATED_CTES
+from quarry.plans.retail import CURATED_CTES
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.desc("total_spent"), F.asc("customer_id")))
 
 
-CUSTOMER_SPEND_SQL = f"""WITH {_CURATED_CTES}
+CUSTOMER_SPEND_SQL = f"""WITH {CURATED_CTES}
 SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent, count(*) AS num_orders
 FROM clean_orders GROUP BY customer_id
 """
@@ -55,7 +55,7 @@ def named_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "total_spent")
 
 
-NAMED_CUSTOMER_SPEND_SQL = f"""WITH {_CURATED_CTES}
+NAMED_CUSTOMER_SPEND_SQL = f"""WITH {CURATED_CTES}
 SELECT c.customer_id, c.first_name, c.last_name, CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS total_spent
 FROM clean_customers c JOIN clean_orders o ON c.customer_id = o.customer_id
 GROUP BY c.customer_id, c.first_name, c.last_name
@@ -69,10 +69,10 @@ def top_spending_customer(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "total_spent"))
 
 
-TOP_SPENDING_CUSTOMER_SQL = CUSTOMER_SPEND_SQL.replace(
-    "SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent, count(*) AS num_orders",
-    "SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent"
-) + "ORDER BY total_spent DESC, customer_id LIMIT 1\n"
+TOP_SPENDING_CUSTOMER_SQL = f"""WITH {CURATED_CTES}
+SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent
+FROM clean_orders GROUP BY customer_id ORDER BY total_spent DESC, customer_id LIMIT 1
+"""
 
 
 def top_customers(orders: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
@@ -93,7 +93,7 @@ def top3_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_customers(tables["orders"], tables["customers"], 3)
 
 
-TOP3_CUSTOMERS_BY_SPEND_SQL = f"""WITH {_CURATED_CTES},
+TOP3_CUSTOMERS_BY_SPEND_SQL = f"""WITH {CURATED_CTES},
 t AS (SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent
       FROM clean_orders GROUP BY customer_id ORDER BY total_spent DESC, customer_id LIMIT 3)
 SELECT CAST(row_number() OVER (ORDER BY t.total_spent DESC, t.customer_id) AS INTEGER) AS rank,
@@ -122,7 +122,7 @@ def segment_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_averages(_orders_with_customer(tables, ["segment"]))
 
 
-SEGMENT_AVG_ORDER_VALUE_SQL = f"""WITH {_CURATED_CTES}
+SEGMENT_AVG_ORDER_VALUE_SQL = f"""WITH {CURATED_CTES}
 SELECT c.segment, CAST(round(avg(o.total_amount), 2) AS DECIMAL(16,2)) AS avg_order_value,
        count(*) AS num_orders
 FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
@@ -157,7 +157,7 @@ def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/city_totals")
 
 
-CITY_SALES_TOTALS_SQL = f"""WITH {_CURATED_CTES}
+CITY_SALES_TOTALS_SQL = f"""WITH {CURATED_CTES}
 SELECT c.city, CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS total_sales, count(*) AS num_orders
 FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
 WHERE c.city IS NOT NULL AND c.city <> '' GROUP BY c.city
@@ -171,13 +171,12 @@ def orders_with_customer_segment(spark: SparkSession, data_dir: str,
     many tasks; the rows equal those of a plain join."""
     tables = retail.curated_tables(spark, data_dir)
     cust = tables["customers"].select("customer_id", "segment", "city")
-    hot = (retail.hot_order_keys(retail.raw_orders(spark, data_dir), rows_per_task)[0]
-           if rows_per_task != retail.ROWS_PER_TASK else tables["hot_customers"])
+    hot = retail.hot_order_keys(retail.raw_orders(spark, data_dir), rows_per_task)[0]
     return (skew_safe_join(tables["orders"], cust, ["customer_id"], "inner", hot=hot)
             .select("order_id", "customer_id", "segment", "city", "total_amount"))
 
 
-ORDERS_WITH_CUSTOMER_SEGMENT_SQL = f"""WITH {_CURATED_CTES}
+ORDERS_WITH_CUSTOMER_SEGMENT_SQL = f"""WITH {CURATED_CTES}
 SELECT o.order_id, o.customer_id, c.segment, c.city, o.total_amount
 FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
 """
@@ -198,7 +197,7 @@ def monthly_category_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFr
                                         for m in PIVOT_MONTHS])
 
 
-MONTHLY_CATEGORY_REVENUE_PIVOT_SQL = f"""WITH {_CURATED_CTES}
+MONTHLY_CATEGORY_REVENUE_PIVOT_SQL = f"""WITH {CURATED_CTES}
 SELECT category, """ + ", ".join(
     f"CAST(sum(total_amount) FILTER (WHERE strftime(order_date, '%Y-%m') = '{m}') AS DECIMAL(22,2)) "
     f"AS m_{m.replace('-', '_')}" for m in PIVOT_MONTHS) + f"""
@@ -218,7 +217,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) ->
     return ranked.where(F.col("rank") <= n)
 
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {_CURATED_CTES},
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {CURATED_CTES},
 r AS (SELECT category, product_id, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
       FROM sales_fact GROUP BY category, product_id),
 k AS (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS INTEGER) AS rank FROM r)
@@ -247,7 +246,7 @@ def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-ORDER_PROFILE_SQL = f"WITH {_CURATED_CTES} " + " UNION ALL ".join(
+ORDER_PROFILE_SQL = f"WITH {CURATED_CTES} " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
     f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
     f"CAST(max({c}) AS DOUBLE) AS max FROM sales_fact" for c in PROFILE_COLUMNS)
@@ -262,7 +261,7 @@ def products_in_both_years(spark: SparkSession, data_dir: str,
             .where(F.col("years") == 2).select("product_id"))
 
 
-PRODUCTS_IN_BOTH_YEARS_SQL = f"""WITH {_CURATED_CTES}
+PRODUCTS_IN_BOTH_YEARS_SQL = f"""WITH {CURATED_CTES}
 SELECT product_id FROM clean_orders WHERE year(order_date) IN (2025, 2026)
 GROUP BY product_id HAVING count(DISTINCT year(order_date)) = 2
 """
@@ -278,7 +277,7 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "first_name", "last_name", "email"))
 
 
-CUSTOMERS_WITHOUT_ORDERS_SQL = f"""WITH {_CURATED_CTES}
+CUSTOMERS_WITHOUT_ORDERS_SQL = f"""WITH {CURATED_CTES}
 SELECT customer_id, first_name, last_name, email FROM clean_customers c
 WHERE NOT EXISTS (SELECT 1 FROM clean_orders o WHERE o.customer_id = c.customer_id)
 """
@@ -298,7 +297,7 @@ def loyalty_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "loyalty_points", "rank"))
 
 
-LOYALTY_DENSE_RANK_SQL = f"""WITH {_CURATED_CTES}
+LOYALTY_DENSE_RANK_SQL = f"""WITH {CURATED_CTES}
 SELECT customer_id, loyalty_points,
        CAST(dense_rank() OVER (ORDER BY loyalty_points DESC) AS INTEGER) AS rank
 FROM clean_customers
@@ -365,7 +364,7 @@ def rejected_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*retail.ORDER_COLUMNS))
 
 
-REJECTED_ORDER_ROWS_SQL = f"""WITH {_CURATED_CTES}
+REJECTED_ORDER_ROWS_SQL = f"""WITH {CURATED_CTES}
 SELECT s.* FROM shop_orders s
 WHERE NOT EXISTS (SELECT 1 FROM clean_orders o
                   WHERE o.order_id = CASE WHEN regexp_full_match(trim(s.order_id), '[+-]?[0-9]+')
@@ -400,7 +399,7 @@ def retail_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.groupBy("entity").agg(pick("raw_rows"), pick("clean_rows"), pick("orphan_rows"))
 
 
-RETAIL_REJECTION_REPORT_SQL = f"""WITH {_CURATED_CTES}
+RETAIL_REJECTION_REPORT_SQL = f"""WITH {CURATED_CTES}
 SELECT 'customers' AS entity, (SELECT count(*) FROM shop_customers) AS raw_rows,
        (SELECT count(*) FROM clean_customers) AS clean_rows, 0 AS orphan_rows
 UNION ALL SELECT 'products', (SELECT count(*) FROM shop_products), (SELECT count(*) FROM clean_products), 0
@@ -426,7 +425,7 @@ def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.datediff("order_date", "prev_order_date").alias("days_since_prev"))
 
 
-CUSTOMER_ORDER_GAPS_SQL = f"""WITH {_CURATED_CTES},
+CUSTOMER_ORDER_GAPS_SQL = f"""WITH {CURATED_CTES},
 g AS (SELECT order_id, customer_id, order_date,
              lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS prev_order_date
       FROM clean_orders)

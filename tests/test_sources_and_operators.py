@@ -114,3 +114,19 @@ def test_create_empty_table(spark):
     assert spark.table(name).count() == 0
     append_rows(spark, name, spark.createDataFrame([(90.0, 1, 1001)], "fare double, survived int, passenger_id int"))
     assert [tuple(r) for r in spark.table(name).collect()] == [(1001, 1, 90.0)]
+
+
+def test_csv_folder_with_file_names_and_compacted_write(spark):
+    from quarry.sinks.files import materialize, write_compacted
+    folder = tempfile.mkdtemp(prefix="quarry-src-")
+    # Made-up order files in one folder.
+    _write(folder, "orders_1.csv", "order_id,amount\n1,10.5\n2,3.0\n")
+    _write(folder, "orders_2.csv", "order_id,amount\n3,7.25\n")
+    df = files.read_csv(spark, folder, "order_id int, amount double", with_file=True)
+    assert sorted((r.order_id, r.file_name) for r in df.collect()) == [
+        (1, "orders_1.csv"), (2, "orders_1.csv"), (3, "orders_2.csv")]
+    out = os.path.join(folder, "compacted")
+    write_compacted(df.repartition(3), out, files=1)
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
+    back = materialize(df, os.path.join(folder, "materialized"))
+    assert back.count() == 3
