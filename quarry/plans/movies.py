@@ -257,3 +257,30 @@ top AS (SELECT *, row_number() OVER (ORDER BY score DESC, num_pairs DESC, movie_
 SELECT CAST(rank AS INTEGER) AS rank, top.movie_id, t.title, top.score, top.num_pairs
 FROM top LEFT JOIN movie_titles t ON top.movie_id = t.movie_id WHERE rank <= 10
 """
+
+
+# --------------------------------------------------------------------- trends
+
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and UTC calendar month of ``rated_at``: rating rows, mean of
+    the non-null ratings, and the movie's running row count up to that month.
+    Rows are aggregated per (movie, month) first, so the running-total window
+    holds one row per month of a movie, however popular the movie is."""
+    utc_day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    month = F.date_format(utc_day, "yyyy-MM")
+    monthly = (_ratings(spark, data_dir).groupBy("movie_id", month.alias("month"))
+               .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating")))
+    running = Window.partitionBy("movie_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("cumulative_ratings", F.sum("num_ratings").over(running).cast("bigint"))
+
+
+MOVIE_RATING_TREND_SQL = """
+WITH m AS (SELECT movie_id, strftime(to_timestamp(rated_at), '%Y-%m') AS month, count(*) AS num_ratings,
+                  avg(rating) AS avg_rating
+           FROM movie_ratings GROUP BY 1, 2)
+SELECT movie_id, month, num_ratings, avg_rating,
+       CAST(sum(num_ratings) OVER (PARTITION BY movie_id ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS cumulative_ratings
+FROM m
+"""
