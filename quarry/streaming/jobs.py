@@ -1,7 +1,8 @@
 """Streaming jobs over the rating table, the application log and the access
 log. Each job takes ``checkpoint`` and ``output`` folders; by default a new
 pair below the shared folder is used. Calling a job again with the same
-folders restarts it from its checkpoint."""
+folders restarts it from its checkpoint and picks up only new files.
+``max_files_per_trigger`` bounds the files per micro-batch."""
 
 from __future__ import annotations
 
@@ -25,10 +26,11 @@ def _folders(spark: SparkSession, job: str, checkpoint: str | None, output: str
 
 
 def streaming_movie_popularity(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of rating rows per movie (every row counts)."""
     checkpoint, output = _folders(spark, "streaming_movie_popularity", checkpoint, output)
-    counts = (stream_table(spark, data_dir, "movie_ratings").groupBy("movie_id")
+    counts = (stream_table(spark, data_dir, "movie_ratings", max_files_per_trigger).groupBy("movie_id")
               .agg(F.count(F.lit(1)).alias("num_ratings")))
     run_available(counts.writeStream.outputMode("update").foreachBatch(append_change_log(output)),
                   checkpoint)
@@ -36,11 +38,12 @@ def streaming_movie_popularity(spark: SparkSession, data_dir: str, checkpoint: s
 
 
 def streaming_level_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                           output: str | None = None) -> DataFrame:
+                           output: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of lines per (service, level); lines without a level
     are not counted."""
     checkpoint, output = _folders(spark, "streaming_level_counts", checkpoint, output)
-    counts = (with_level(stream_table(spark, data_dir, "app_log"))
+    counts = (with_level(stream_table(spark, data_dir, "app_log", max_files_per_trigger))
               .where(F.col("level").isNotNull())
               .groupBy("service", "level").agg(F.count(F.lit(1)).alias("num_lines")))
     run_available(counts.writeStream.outputMode("update").foreachBatch(append_change_log(output)),
@@ -49,13 +52,14 @@ def streaming_level_counts(spark: SparkSession, data_dir: str, checkpoint: str |
 
 
 def streaming_status_windows(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                             output: str | None = None, minutes: int = 5) -> DataFrame:
+                             output: str | None = None, minutes: int = 5,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid requests per status in tumbling event-time windows aligned to
     UTC multiples of ``minutes``. No watermark is set: late lines must count
     in their own window, so window state is kept (one entry per window and
     status, which grows with the time span, not with the traffic)."""
     checkpoint, output = _folders(spark, "streaming_status_windows", checkpoint, output)
-    valid = parse_requests(stream_table(spark, data_dir, "access_log")).where("is_valid")
+    valid = parse_requests(stream_table(spark, data_dir, "access_log", max_files_per_trigger)).where("is_valid")
     counts = (valid.groupBy(F.window("ts", f"{minutes} minutes").alias("w"), "status")
               .agg(F.count(F.lit(1)).alias("num_requests"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -66,13 +70,14 @@ def streaming_status_windows(spark: SparkSession, data_dir: str, checkpoint: str
 
 
 def access_log_incremental_load(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                                output: str | None = None) -> DataFrame:
+                                output: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse the access log as it arrives: valid lines are appended to a
     typed request table, invalid lines to a quarantine table. Both use the
     file sink, which records each committed batch in its own log, so a
     restart neither loses nor repeats a line."""
     checkpoint, output = _folders(spark, "access_log_incremental_load", checkpoint, output)
-    parsed = parse_requests(stream_table(spark, data_dir, "access_log"))
+    parsed = parse_requests(stream_table(spark, data_dir, "access_log", max_files_per_trigger))
     run_available(parsed.where("is_valid").select(*REQUEST_COLUMNS).writeStream
                   .format("parquet").option("path", f"{output}/requests"), f"{checkpoint}/requests")
     run_available(parsed.where(~F.col("is_valid")).select("log_file", "value").writeStream
@@ -121,12 +126,13 @@ def merge_sessions(gap_us: int):
 
 
 def streaming_access_sessions(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                              output: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+                              output: str | None = None, gap_seconds: int = 1800,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-ip sessions (break after more than ``gap_seconds`` of silence)
     maintained continuously; late lines are never dropped and may merge
     sessions. Invalid lines are ignored."""
     checkpoint, output = _folders(spark, "streaming_access_sessions", checkpoint, output)
-    events = (parse_requests(stream_table(spark, data_dir, "access_log")).where("is_valid")
+    events = (parse_requests(stream_table(spark, data_dir, "access_log", max_files_per_trigger)).where("is_valid")
               .select("ip", F.unix_micros("ts").alias("ts_us")))
     sessions = events.groupBy("ip").applyInPandasWithState(
         merge_sessions(gap_seconds * 1_000_000), SESSION_ROWS, SESSION_STATE, "update",

@@ -51,3 +51,25 @@ def test_stream_equals_batch_and_restarts(spark, small_dir, name):
     assert ok, msg
     ok, msg = same_rows(again, want)
     assert ok, msg
+
+
+def test_sessions_stream_out_of_order_batches_and_restart(spark, mid_dir):
+    from pyspark.sql import functions as F
+    scratch = tempfile.mkdtemp(prefix="quarry-stream-")
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "access_log.parquet")
+    lines = spark.read.parquet(os.path.join(mid_dir, "access_log.parquet"))
+    # Test input built from the access log: lines in hash order, so files
+    # arrive out of time order and later files hold lines days earlier.
+    shuffled = lines.withColumn("_k", F.xxhash64("value", "log_file") % 8)
+    for part in range(4):
+        shuffled.where(F.col("_k").isin(part, -part)).drop("_k").write.mode("append").parquet(table)
+    cp, out = os.path.join(scratch, "cp"), os.path.join(scratch, "out")
+    jobs.streaming_access_sessions(spark, data, checkpoint=cp, output=out, max_files_per_trigger=2)
+    for part in range(4, 8):
+        shuffled.where(F.col("_k").isin(part, -part)).drop("_k").write.mode("append").parquet(table)
+    got = rows_of_spark(jobs.streaming_access_sessions(spark, data, checkpoint=cp, output=out,
+                                                       max_files_per_trigger=2))
+    want = rows_of_spark(access_logs.access_sessions(spark, mid_dir))
+    ok, msg = same_rows(got, want)
+    assert ok, msg
