@@ -73,3 +73,20 @@ def test_sessions_stream_out_of_order_batches_and_restart(spark, mid_dir):
     want = rows_of_spark(access_logs.access_sessions(spark, mid_dir))
     ok, msg = same_rows(got, want)
     assert ok, msg
+
+
+def test_counts_stream_in_many_batches(spark, small_dir):
+    from pyspark.sql import functions as F
+    scratch = tempfile.mkdtemp(prefix="quarry-stream-")
+    data = os.path.join(scratch, "data")
+    # Test input built from the tables: each table split into several files.
+    for name, key in (("access_log", "value"), ("movie_ratings", "rated_at")):
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        df.repartition(5, F.col(key)).write.parquet(os.path.join(data, f"{name}.parquet"))
+    for name in ("streaming_status_windows", "streaming_movie_popularity"):
+        cp, out = os.path.join(scratch, name, "cp"), os.path.join(scratch, name, "out")
+        got = rows_of_spark(getattr(jobs, name)(spark, data, checkpoint=cp, output=out,
+                                                 max_files_per_trigger=1))
+        want = rows_of_spark(_batch_equivalent(spark, small_dir, name))
+        ok, msg = same_rows(got, want)
+        assert ok, (name, msg)
