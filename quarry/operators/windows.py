@@ -21,7 +21,8 @@ def neighbour_values(df: DataFrame, key: str, bucket: str, order: str, value: st
                      next_name: str | None = "next_value") -> DataFrame:
     """Add the ``value`` of the previous and next row of the same ``key`` in
     the order (``bucket``, ``order``). ``order`` must be unique within a key
-    and never null; buckets must be sortable (dates, day numbers)."""
+    and never null; buckets must be sortable (dates, day numbers, or a
+    struct such as (date, id block) that follows the same order)."""
     inner = Window.partitionBy(key, bucket).orderBy(order)
     rows = (df.withColumn("_prev_in", F.lag(value).over(inner))
               .withColumn("_next_in", F.lead(value).over(inner))

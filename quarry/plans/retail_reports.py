@@ -414,12 +414,14 @@ UNION ALL SELECT 'orders', (SELECT count(*) FROM shop_orders), (SELECT count(*)
 def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curated order with the date of the same customer's previous order
     (by order date, then order id) and the days in between; null for a
-    customer's first order. The previous order is found per (customer, day)
-    with a per-day summary carried across days, so a wholesale customer's
-    history is spread over many tasks instead of one window."""
+    customer's first order. The previous order is found per (customer, day,
+    order-id block) with a per-bucket summary carried across buckets, so a
+    wholesale customer's history is spread over many tasks instead of one
+    window."""
     from quarry.operators.windows import neighbour_values
     orders = retail.clean_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
-    prev = neighbour_values(orders.withColumn("_day", F.col("order_date")), "customer_id", "_day",
+    bucket = F.struct(F.col("order_date").alias("d"), F.floor(F.col("order_id") / 1_000_000).alias("b"))
+    prev = neighbour_values(orders.withColumn("_bucket", bucket), "customer_id", "_bucket",
                             "order_id", "order_date", prev_name="prev_order_date", next_name=None)
     return prev.select("order_id", "customer_id", "order_date", "prev_order_date",
                        F.datediff("order_date", "prev_order_date").alias("days_since_prev"))

@@ -56,18 +56,28 @@ def wallet_rolling_mean_7d(spark: SparkSession, data_dir: str, days: int = 7) ->
                     exact_mean(F.col("_range_sum"), F.col("_range_count")).alias("rolling_mean")))
 
 
+# Transactions per id block: buckets are (date, id block), which follows the
+# (date, id) order, so even one account's busiest day is split into blocks.
+ID_BLOCK = 1_000_000
+
+
+def _with_bucket(txns: DataFrame) -> DataFrame:
+    return txns.withColumn("_bucket", F.struct(F.col("txn_date").alias("d"),
+                                               F.floor(F.col("txn_id") / ID_BLOCK).alias("b")))
+
+
 def wallet_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous amount of the account (by date, then id) and the change."""
-    out = neighbour_values(_txns(spark, data_dir), "account", "txn_date", "txn_id", "amount",
-                           prev_name="prev_amount", next_name=None)
+    out = neighbour_values(_with_bucket(_txns(spark, data_dir)), "account", "_bucket", "txn_id",
+                           "amount", prev_name="prev_amount", next_name=None)
     return out.select("txn_id", "account", "txn_date", "amount", "prev_amount",
                       (F.col("amount") - F.col("prev_amount")).alias("delta"))
 
 
 def wallet_next_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next amount of the account (by date, then id); null for the last row."""
-    out = neighbour_values(_txns(spark, data_dir), "account", "txn_date", "txn_id", "amount",
-                           prev_name=None, next_name="next_amount")
+    out = neighbour_values(_with_bucket(_txns(spark, data_dir)), "account", "_bucket", "txn_id",
+                           "amount", prev_name=None, next_name="next_amount")
     return out.select("txn_id", "account", "txn_date", "amount", "next_amount")
 
 

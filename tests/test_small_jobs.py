@@ -56,3 +56,16 @@ def test_neighbour_values_cross_day_borders(spark):
     got = {r.txn_id: (r.prev_value, r.next_value) for r in
            neighbour_values(df, "account", "txn_date", "txn_id", "amount").collect()}
     assert got == {1: (None, None), 2: (5, 7), 3: (None, 1), 4: (7, None), 5: (None, None)}
+
+
+def test_neighbour_values_with_block_buckets(spark):
+    from pyspark.sql import functions as F
+    d = dt.date(2026, 1, 1)
+    # Made-up transactions: one account, one day, ids spread over three blocks.
+    rows = [(i, "a", d, i * 10) for i in (1, 2, 5, 6, 9)]
+    df = spark.createDataFrame(rows, "txn_id long, account string, txn_date date, amount int")
+    df = df.withColumn("_bucket", F.struct(F.col("txn_date").alias("d"),
+                                           F.floor(F.col("txn_id") / 4).alias("b")))
+    got = {r.txn_id: (r.prev_value, r.next_value) for r in
+           neighbour_values(df, "account", "_bucket", "txn_id", "amount").collect()}
+    assert got == {1: (None, 20), 2: (10, 50), 5: (20, 60), 6: (50, 90), 9: (60, None)}
