@@ -373,24 +373,31 @@ WHERE NOT EXISTS (SELECT 1 FROM clean_orders o
 
 
 def retail_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in and out of each curation step, one row per entity. Each count
-    is a one-row aggregate; they are stacked as (entity, measure, value) and
+    """Rows in and out of each curation step, one row per entity. Clean and
+    orphan orders are counted in one pass over the key-checked orders; each
+    count is a one-row aggregate, stacked as (entity, measure, value) and
     folded into columns by one small grouping."""
-    tables = retail.curated_tables(spark, data_dir)
-    counted = [
-        ("customers", "raw_rows", read_table(spark, data_dir, "shop_customers")),
-        ("customers", "clean_rows", tables["customers"]),
-        ("products", "raw_rows", read_table(spark, data_dir, "shop_products")),
-        ("products", "clean_rows", tables["products"]),
-        ("orders", "raw_rows", read_table(spark, data_dir, "shop_orders")),
-        ("orders", "clean_rows", tables["orders"]),
-        ("orders", "orphan_rows", retail.orphan_orders(spark, data_dir)),
-    ]
-    stacked = None
-    for entity, measure, df in counted:
-        part = df.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(entity).alias("entity"), F.lit(measure).alias("measure"), "value")
-        stacked = part if stacked is None else stacked.unionByName(part)
+    customers = retail.clean_customers(spark, data_dir)
+    products = retail.clean_products(spark, data_dir)
+    raw = retail.raw_orders(spark, data_dir)
+    checked = retail.orders_with_key_checks(retail.orders_passing_field_rules(raw), customers,
+                                            products, retail.hot_order_keys(raw))
+    resolved = F.col("customer_ok") & F.col("product_ok")
+    order_counts = checked.agg(F.count(F.when(resolved, 1)).alias("clean_rows"),
+                               F.count(F.when(~resolved, 1)).alias("orphan_rows"))
+    parts = [order_counts.select(F.inline(F.array(*[
+        F.struct(F.lit("orders").alias("entity"), F.lit(m).alias("measure"), F.col(m).alias("value"))
+        for m in ("clean_rows", "orphan_rows")])))]
+    for entity, measure, df in (("customers", "raw_rows", read_table(spark, data_dir, "shop_customers")),
+                                ("customers", "clean_rows", customers),
+                                ("products", "raw_rows", read_table(spark, data_dir, "shop_products")),
+                                ("products", "clean_rows", products),
+                                ("orders", "raw_rows", raw)):
+        parts.append(df.agg(F.count(F.lit(1)).alias("value")).select(
+            F.lit(entity).alias("entity"), F.lit(measure).alias("measure"), "value"))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
 
     def pick(measure: str):
         return F.coalesce(F.sum(F.when(F.col("measure") == measure, F.col("value"))),
