@@ -28,10 +28,20 @@ CURATED_TABLES = ["customers", "products", "orders", "sales"]
 def retail_curation(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Raw exports (all text) to four published tables -- customers,
     products, orders, sales -- each created or replaced; returns the
-    published sales table read back."""
-    tables = retail.curated_tables(spark, data_dir)
-    for name in CURATED_TABLES:
-        publish_table(tables[name], namespace, name)
+    published sales table read back.
+
+    Dimensions are published first and the orders and sales are built from
+    the published tables, so each curation step runs once and every later
+    step starts from stored data rather than from the raw exports."""
+    customers = spark.table(publish_table(retail.clean_customers(spark, data_dir), namespace,
+                                          "customers"))
+    products = spark.table(publish_table(retail.clean_products(spark, data_dir), namespace,
+                                         "products"))
+    raw = retail.raw_orders(spark, data_dir)
+    hot = retail.hot_order_keys(raw)
+    orders = spark.table(publish_table(retail.curate_orders(raw, customers, products), namespace,
+                                       "orders"))
+    publish_table(retail.build_sales_fact(orders, customers, products, hot), namespace, "sales")
     return spark.table(qualified(namespace, "sales"))
 
 
