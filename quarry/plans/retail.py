@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import (canonicalize, empty_to_null, nullify_tokens, parse_date,
-                                       parse_decimal, parse_flag, parse_integer, parse_money,
-                                       title_case, trim_spaces)
+                                       parse_decimal, parse_flag, parse_integer, title_case,
+                                       trim_spaces)
 from quarry.operators.dedupe import first_per_key
 from quarry.operators.joins import hot_keys, skew_safe_join
 from quarry.sources.tables import read_table

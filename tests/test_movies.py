@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.similarity import pair_similarity
 from quarry.plans import movies

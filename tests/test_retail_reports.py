@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.joins import skew_safe_join
 from quarry.plans import retail, retail_reports as rr
