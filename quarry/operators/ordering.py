@@ -58,13 +58,19 @@ def with_positions(df: DataFrame, order: list[Column], position: str = "position
 
 def with_group_numbers(df: DataFrame, group: list[str], order: list[Column],
                        number: str = "number", partitions: int | None = None) -> DataFrame:
-    """Add the 1-based number of each row within its ``group`` by ``order``."""
+    """Add the 1-based number of each row within its ``group`` by ``order``.
+    A null group value is a group of its own (joins compare null-safely)."""
     group_cols = [F.col(g) for g in group]
     positioned = with_positions(df, group_cols + list(order), "_pos", partitions,
                                 keep_range_id=True)
     partial = positioned.groupBy(_PID, *group).agg(F.min("_pos").alias("_pmin"))
     firsts = partial.groupBy(*group).agg(F.min("_pmin").alias("_first"))
-    starts = partial.join(firsts, group).select(_PID, *group, "_first")
-    return (positioned.join(starts, [_PID, *group])
+    f = firsts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_first")
+    starts = partial.join(f, [partial[g].eqNullSafe(f[f"_g{i}"]) for i, g in enumerate(group)])
+    starts = starts.select(F.col(_PID).alias("_spid"),
+                           *[F.col(g).alias(f"_s{i}") for i, g in enumerate(group)], "_first")
+    cond = [positioned[_PID] == starts["_spid"]] + [
+        positioned[g].eqNullSafe(starts[f"_s{i}"]) for i, g in enumerate(group)]
+    return (positioned.join(starts, cond)
             .withColumn(number, (F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-            .drop("_pos", "_first", _PID))
+            .drop("_pos", "_first", "_spid", _PID, *[f"_s{i}" for i in range(len(group))]))

@@ -31,10 +31,12 @@ def neighbour_values(df: DataFrame, key: str, bucket: str, order: str, value: st
     days = (df.groupBy(key, bucket)
             .agg(F.min_by(value, order).alias("_first_v"), F.max_by(value, order).alias("_last_v")))
     across = Window.partitionBy(key).orderBy(bucket)
-    days = days.select(key, bucket,
+    days = days.select(F.col(key).alias("_dk"), F.col(bucket).alias("_db"),
                        F.lag("_last_v").over(across).alias("_prev_bucket_last"),
                        F.lead("_first_v").over(across).alias("_next_bucket_first"))
-    joined = rows.join(days, [key, bucket])
+    # Null-safe, so rows with a null key keep their own (null-key) neighbours.
+    joined = (rows.join(days, rows[key].eqNullSafe(days["_dk"]) & rows[bucket].eqNullSafe(days["_db"]))
+              .drop("_dk", "_db"))
     if prev_name:
         joined = joined.withColumn(prev_name, F.when(F.col("_is_first"), F.col("_prev_bucket_last"))
                                    .otherwise(F.col("_prev_in")))

@@ -46,3 +46,15 @@ def test_holdout_cap(spark):
     got = rs.assign_holdout(df, 1, 2, max_test=3).collect()
     test = sorted((r.user_id, r.movie_id) for r in got if r.split == "test")
     assert test == [(1, 0), (1, 1), (2, 0)] and len(got) == 9
+
+
+def test_positions_on_empty_and_null_keys(spark):
+    empty = spark.createDataFrame([], "a int")
+    assert with_positions(empty, [F.asc("a")], "p", total="n").count() == 0
+    # Made-up rows with null keys.
+    df = spark.createDataFrame([(None,), (2,), (None,), (1,)], "a int")
+    got = [(r.a, r.p, r.n) for r in with_positions(df, [F.asc_nulls_first("a")], "p", total="n")
+           .orderBy("p").collect()]
+    assert got == [(None, 0, 4), (None, 1, 4), (1, 2, 4), (2, 3, 4)]
+    numbered = with_group_numbers(df, ["a"], [F.lit("same")], "k").collect()
+    assert sorted((r.a is None, r.k) for r in numbered) == [(False, 1), (False, 1), (True, 1), (True, 2)]

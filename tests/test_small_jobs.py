@@ -69,3 +69,13 @@ def test_neighbour_values_with_block_buckets(spark):
     got = {r.txn_id: (r.prev_value, r.next_value) for r in
            neighbour_values(df, "account", "_bucket", "txn_id", "amount").collect()}
     assert got == {1: (None, 20), 2: (10, 50), 5: (20, 60), 6: (50, 90), 9: (60, None)}
+
+
+def test_neighbour_values_keep_null_keys(spark):
+    d = dt.date(2026, 1, 1)
+    # Made-up rows: two rows with no account.
+    rows = [(1, None, d, 4), (2, None, d, 6), (3, "a", d, 1)]
+    df = spark.createDataFrame(rows, "txn_id long, account string, txn_date date, amount int")
+    got = {r.txn_id: (r.prev_value, r.next_value) for r in
+           neighbour_values(df, "account", "txn_date", "txn_id", "amount").collect()}
+    assert got == {1: (None, 6), 2: (4, None), 3: (None, None)}
