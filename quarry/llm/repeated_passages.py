@@ -5,7 +5,10 @@ by hashes of what they stand for. Equal passages thus get equal names inside,
 whatever surrounds them; only a margin at each end depends on the surroundings.
 Every window of words picks one phrase of such names from its inner part. Two
 equal windows pick the same phrase, so windows whose phrase occurs once are
-unique. The others are compared by 128-bit hashes of all their words.
+unique. Neighbouring windows with the same phrase are one stretch. Stretches that
+occur again as a whole are settled; only where a phrase stands in different
+stretches, as at the ends of a repeated passage, single windows are compared, by
+128-bit hashes of all their words.
 """
 
 from __future__ import annotations
@@ -17,12 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from quarry.llm.batches import map_batches, slices, utf8
 from quarry.llm.word_hashes import SequenceHasher, mix, word_hashes
 
 WINDOW_WORDS = 35
-OCCURRENCE = "a long, b long, doc long, at int, n int"
+# ``n`` is how often the stretch is known to occur, 2 standing for more.
+STRETCH = "phrase long, words long, doc long, start int, windows int, n int"
+WINDOW = "a long, b long, doc long, start int, n int"
 
 
 @dataclass(frozen=True)
@@ -84,11 +91,13 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def windows_with_phrases(words: np.ndarray, firsts: np.ndarray, plan: Plan, hasher: SequenceHasher,
-                         ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts of all windows within a text, the place of the phrase that each picks, and
-    the phrases' hashes by place."""
+def stretches(words: np.ndarray, firsts: np.ndarray, plan: Plan, hasher: SequenceHasher,
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each stretch's phrase hash, first window and number of windows."""
     counts = np.diff(firsts)
+    n = np.maximum(counts - plan.window + 1, 0)
+    if not n.any():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     text_of = np.repeat(np.arange(len(counts)), counts)
     starts = name_starts(words, text_of, plan.rounds)
     bound = np.zeros(len(words) + 1, np.int64)
@@ -99,41 +108,61 @@ def windows_with_phrases(words: np.ndarray, firsts: np.ndarray, plan: Plan, hash
     phrases = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
     phrases[starts] = hasher.ranges(words, starts, ends)
 
-    n = np.maximum(counts - plan.window + 1, 0)
     windows = np.arange(n.sum()) + np.repeat(firsts[:-1] - np.cumsum(n) + n, n)
-    if not len(windows):
-        return windows, windows, phrases
     inner = plan.window - 2 * plan.margin - plan.longest + 1
-    return windows, sliding_argmin(phrases, inner)[windows + plan.margin], phrases
+    picked = sliding_argmin(phrases, inner)[windows + plan.margin]
+    texts = text_of[windows]
+    new = np.flatnonzero(np.concatenate(
+        [[True], (picked[1:] != picked[:-1]) | (texts[1:] != texts[:-1])]))
+    return phrases[picked[new]], windows[new], np.diff(new, append=len(windows))
 
 
-def occurrences(a: np.ndarray, b: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Rows of keys and their places. Of a key that a batch holds more than once, one row
-    goes on as a known repeat; the others need no further company and get keys of their
-    own, so a very common key is not gathered in one task."""
+def settled_here(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """An order of the rows, and their keys and counts in it. Of a key that a batch holds
+    more than once, one row goes on as a known repeat; the others need no further company
+    and get keys of their own, so a very common key is not gathered in one task."""
     order = np.lexsort((b, a))
-    a, b, doc, at = a[order], b[order], doc[order], at[order]
-    again = np.concatenate([[False], (a[1:] == a[:-1]) & (b[1:] == b[:-1])])
-    n = 1 + (again | np.concatenate([again[1:], [False]]))
-    own = mix(doc[again].view(np.uint64) + mix(at[again].astype(np.uint64)))
+    a, b, n = a[order], b[order], n[order]
+    again = np.zeros(len(a), bool)
+    again[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+    n[again] = 2
+    n[np.flatnonzero(again) - 1] = 2
+    own = mix(a[again] + mix(np.flatnonzero(again).astype(np.uint64) + b[again]))
     a[again], b[again] = own, mix(own)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(doc),
-         pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], ["a", "b", "doc", "at", "n"])
+    return order, a.view(np.int64), b.view(np.int64), n
 
 
-def map_occurrences(docs: DataFrame, text_col: str, start: Callable) -> DataFrame:
+def map_rows(docs: DataFrame, text_col: str, schema: str, start: Callable) -> DataFrame:
+    fields = StructType.fromDDL(schema).fields
+    names, types = [f.name for f in fields], [to_arrow_type(f.dataType) for f in fields]
+
     def run(batches):
         apply = start()
         for part in slices(batches, text_col):
-            yield apply(part)
-    return docs.mapInArrow(run, OCCURRENCE)
+            yield pa.RecordBatch.from_arrays([pa.array(values).cast(kind) for values, kind in zip(apply(part), types)],
+                                             names)
+    return docs.mapInArrow(run, schema)
+
 
+def places(found: DataFrame) -> DataFrame:
+    """Per document its stretches that occur again (``again``) and those that stand for all
+    equal ones where their phrase has other stretches too (``compare``)."""
+    by_phrase = Window.partitionBy("phrase").orderBy("words", "doc", "start")
+    by_words = Window.partitionBy("phrase", "words").orderBy("doc", "start")
+    every = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return (found.withColumn("of_phrase", F.sum("n").over(by_phrase.rowsBetween(*every)))
+            .where("of_phrase > 1")
+            .withColumn("equal", F.sum("n").over(by_words.rowsBetween(*every)))
+            .withColumn("place", F.row_number().over(by_words))
+            .select("doc", F.struct("start", "windows", (F.col("equal") > 1).alias("again"), (
+                (F.col("of_phrase") > F.col("equal")) & (F.col("place") == 1)).alias("compare")).alias("stretch"))
+            .where("stretch.again or stretch.compare")
+            .groupBy("doc").agg(F.collect_list("stretch").alias("stretches")))
 
-def repeated_places(found: DataFrame) -> DataFrame:
-    """For each document, the places whose key occurs at least twice."""
-    return (found.withColumn("total", F.sum("n").over(Window.partitionBy("a", "b"))).where("total > 1")
-            .groupBy("doc").agg(F.collect_list("at").alias("places")))
+
+def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as counted."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_col: str = "text",
@@ -149,44 +178,52 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_c
     plan = Plan.of(window)
     docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_doc", F.xxhash64(id_col, text_col))
 
-    def phrases():
+    def find_stretches():
         hasher = SequenceHasher()
 
         def apply(batch):
             words, firsts = word_hashes(utf8(batch, text_col), hasher)
-            _, picked, values = windows_with_phrases(words, firsts, plan, hasher)
-            picked = np.unique(picked)
-            text = np.searchsorted(firsts, picked, "right") - 1
-            doc = batch.column("_doc").to_numpy()[text]
-            return occurrences(values[picked], np.zeros(len(picked), np.uint64), doc, picked - firsts[text])
+            phrases, starts, counts = stretches(words, firsts, plan, hasher)
+            spans = hasher.ranges(words, starts, starts + counts + window - 1)
+            order, a, b, n = settled_here(phrases, spans, np.ones(len(starts), np.int64))
+            starts, counts = starts[order], counts[order]
+            text = np.searchsorted(firsts, starts, "right") - 1
+            return a, b, batch.column("_doc").to_numpy()[text], starts - firsts[text], counts, n
         return apply
 
-    def candidates():
+    def find_windows():
         hasher = SequenceHasher()
 
         def apply(batch):
             words, firsts = word_hashes(utf8(batch, text_col), hasher)
-            windows, picked, _ = windows_with_phrases(words, firsts, plan, hasher)
-            shared = np.zeros(len(words) + 1, bool)
-            places = batch.column("places")
-            shared[places.flatten().to_numpy() + np.repeat(firsts[:-1], places.value_lengths())] = True
-            starts = windows[shared[picked]]
-            text = np.searchsorted(firsts, starts, "right") - 1
-            ends = starts + window
-            return occurrences(hasher.ranges(words, starts, ends), hasher.ranges(mix(words), starts, ends),
-                               batch.column("_doc").to_numpy()[text], starts - firsts[text])
+            lists = batch.column("stretches")
+            own = lists.flatten()
+            text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            start, count = own.field("start").to_numpy(), own.field("windows").to_numpy().astype(np.int64)
+            again, compare = (own.field(c).to_numpy(zero_copy_only=False) for c in ("again", "compare"))
+            count = np.where(compare, count, 0)
+            starts = expand(firsts[text] + start, count)
+            order, a, b, n = settled_here(hasher.ranges(words, starts, starts + window),
+                                          hasher.ranges(mix(words), starts, starts + window),
+                                          np.repeat(1 + again, count))
+            text = np.repeat(text, count)[order]
+            return a, b, batch.column("_doc").to_numpy()[text], starts[order] - firsts[text], n
         return apply
 
-    def removal():
+    def remove():
         def apply(batch):
             n_words, n_removed, kept = [], [], []
-            for text, places in zip(utf8(batch, text_col), batch.column("places")):
+            for text, whole, single in zip(utf8(batch, text_col), batch.column("stretches"), batch.column("starts")):
                 words = text.split()
                 edges = np.zeros(len(words) + 1, np.int64)
-                if places.is_valid:
-                    starts = np.unique(places.values.to_numpy())
-                    edges[starts] += 1
-                    np.subtract.at(edges, starts + window, 1)
+                if whole.is_valid:
+                    again = whole.values.filter(whole.values.field("again"))
+                    start = again.field("start").to_numpy()
+                    np.add.at(edges, start, 1)
+                    np.subtract.at(edges, start + again.field("windows").to_numpy() + window - 1, 1)
+                if single.is_valid:
+                    np.add.at(edges, single.values.to_numpy(), 1)
+                    np.subtract.at(edges, single.values.to_numpy() + window, 1)
                 stay = np.cumsum(edges[:-1]) == 0
                 n_words.append(len(words))
                 n_removed.append(len(words) - int(stay.sum()))
@@ -194,14 +231,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_c
             return [n_words, n_removed, kept]
         return apply
 
-    shared = repeated_places(map_occurrences(docs.select("_doc", text_col), text_col, phrases))
+    found = places(map_rows(docs.select("_doc", text_col), text_col, STRETCH, find_stretches))
     # Both joins need the texts by ``_doc``; with the same columns they share one shuffle.
-    suspects = docs.join(shared.withColumnRenamed("doc", "_place_doc"), F.col("_doc") == F.col("_place_doc"))
-    repeated = repeated_places(map_occurrences(suspects, text_col, candidates))
-    return map_batches(
-        docs.join(repeated.withColumnRenamed("doc", "_place_doc"), F.col("_doc") == F.col("_place_doc"), "left"),
-        text_col, "n_words long, n_removed long, kept_text string", removal,
-        (*drop, "_doc", "_place_doc", "places"))
+    suspects = docs.join(found, F.col("_doc") == F.col("doc")).where(F.exists("stretches", lambda s: s["compare"]))
+    single = (map_rows(suspects, text_col, WINDOW, find_windows)
+              .withColumn("total", F.sum("n").over(Window.partitionBy("a", "b"))).where("total > 1")
+              .groupBy(F.col("doc").alias("_single")).agg(F.collect_list("start").alias("starts")))
+    marked = (docs.join(found, F.col("_doc") == F.col("doc"), "left")
+              .join(single, F.col("_doc") == F.col("_single"), "left"))
+    return map_batches(marked, text_col, "n_words long, n_removed long, kept_text string", remove,
+                       (*drop, "_doc", "doc", "stretches", "_single", "starts"))
 
 
 def document_repeats(spark, data_dir: str) -> DataFrame:
