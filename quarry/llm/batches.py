@@ -20,12 +20,14 @@ from quarry.session import fresh_path
 SLICE_BYTES = 2 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str,
+def slices(batches: Iterator[pa.RecordBatch], text_cols: str | Sequence[str],
            slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds at most ``slice_bytes`` of text, or one row."""
+    columns = [text_cols] if isinstance(text_cols, str) else text_cols
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0)
-        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
+        sizes = [pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False)
+                 for c in columns]
+        ends = np.cumsum(np.sum(sizes, axis=0, dtype=np.int64))
         start = 0
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
@@ -34,7 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str,
             start = stop
 
 
-def map_batches(df: DataFrame, text_col: str, added: str,
+def map_batches(df: DataFrame, text_col: str | Sequence[str], added: str,
                 start: Callable[[], Callable[[pa.RecordBatch], Sequence]],
                 drop: Sequence[str] = (), slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Append the columns of the DDL string ``added``, computed from whole rows.

@@ -67,12 +67,12 @@ class WindowScanner:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text",
-                       width: int = WINDOW_WORDS, least_share: float = 0.05,
+                       width: int = WINDOW_WORDS, words_per_hit: int = 20,
                        drop: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` (sorted ids as strings) and ``contaminated``.
 
-    A document is contaminated if test windows cover at least ``least_share`` of its
-    words. Null and empty texts have no words and are clean; so is everything
+    A document is contaminated if test windows cover at least one in ``words_per_hit`` of
+    its words. Null and empty texts have no words and are clean; so is everything
     against an empty test set. A null item id counts as the empty string. Repeated
     rows are judged each; existing columns with the added names are replaced.
     """
@@ -115,7 +115,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         if not last:  # frees this block's broadcast before the next one
             scanned = stored(scanned, "decontamination-block")
             sent.destroy()
-    contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(least_share))
+    contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))
     return scanned.drop("_hit").withColumn("contaminated", contaminated)
 
 

@@ -179,6 +179,9 @@ def learn_field(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         spans = pattern_spans(row[0])
         labels += [next((1 + KINDS.index(k) for k, a, b in spans if a < end and start < b), 0)
                    for start, end in graph.spans[first:]]
+    # A repeat that the patterns miss is still what its other occurrences are.
+    for a, b in graph.skip + graph.skip[::-1]:
+        labels[a] = labels[b] = labels[a] or labels[b]
     return SkipChainField.learn(graph, np.array(labels, int))
 
 

@@ -19,28 +19,28 @@ WIDTH = 5
 HASHES = float(1 << 63)
 
 
-def with_sketch(df: DataFrame, text_col: str = "text", sketch: str = "sketch", k: int = K,
-                width: int = WIDTH, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add the bottom-``k`` sketch of each text's ``width``-word shingles, repeats once.
+def with_sketches(df: DataFrame, sketches: dict[str, str], k: int = K, width: int = WIDTH,
+                  drop: tuple[str, ...] = ()) -> DataFrame:
+    """Add bottom-``k`` sketches of texts' ``width``-word shingles, repeats counting once;
+    ``sketches`` maps text columns to the names of their sketches.
 
     A shorter text is one shingle; null texts and those without words have an empty
-    sketch. Equal texts have equal sketches in every run.
+    sketch. Equal texts have equal sketches in every run. Existing columns with the
+    added names are replaced.
     """
     def start():
         hasher = SequenceHasher()
 
-        def apply(batch):
-            words, firsts = word_hashes(utf8(batch, text_col), hasher)
+        def sketch(texts):
+            words, firsts = word_hashes(texts, hasher)
             hashes, at = shingle_hashes(words, firsts, width, hasher)
             hashes = (hashes >> np.uint64(1)).astype(np.int64)
-            out = []
-            for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-                own = np.unique(hashes[a:b])
-                out.append(own[:k])
-            return [out]
-        return apply
-
-    return map_batches(df, text_col, f"`{sketch}` array<bigint>", start, drop)
+            return [np.unique(hashes[a:b])[:k] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+
+        return lambda batch: [sketch(utf8(batch, column)) for column in sketches]
+
+    return map_batches(df, list(sketches), ", ".join(f"`{name}` array<bigint>" for name in sketches.values()),
+                       start, drop)
 
 
 def merged(a: Column, b: Column, k: int = K) -> Column:

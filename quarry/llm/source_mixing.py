@@ -26,7 +26,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """Share of letters and spaces in the text, at least 0.1: prose is drawn before junk."""
     rest = F.length(F.regexp_replace(text, r"[\p{L} ]+", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(1 - rest / F.length(text), F.lit(0.1)))
+    return F.greatest(F.lit(0.1), F.coalesce(1 - F.try_divide(rest, F.length(text)), F.lit(0.1)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     ranges = keys.groupBy("source", "_range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
                              weights, most)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = (targets.withColumn("epochs", epochs)
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
 
