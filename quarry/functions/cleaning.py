@@ -17,13 +17,13 @@ NULL_TOKENS = ["N/A", "NA", "NULL", "NONE"]
 # Date layouts tried in order; each is guarded by a shape test so that
 # unpadded or partial dates never parse.
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
 ]
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -69,7 +69,7 @@ def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Drop one leading ``$``, read every ``,`` as a decimal point, then
     :func:`parse_decimal`. ``1,234.99`` therefore gives null."""
     c = col_of(c)
-    unsigned = F.when(c.startswith("$"), F.substring(c, 2, 1 << 30)).otherwise(c)
+    unsigned = F.when(c.startswith("$"), F.substr(c, F.lit(2))).otherwise(c)
     return parse_decimal(F.translate(unsigned, ",", "."), precision, scale)
 
 
@@ -89,7 +89,7 @@ def title_case(c: Column | str) -> Column:
     words = F.split(col_of(c), " ", -1)
     return F.array_join(
         F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
-                                              F.lower(F.substring(w, 2, 1 << 30)))), " ")
+                                              F.lower(F.substr(w, F.lit(2))))), " ")
 
 
 def canonicalize(c: Column | str, aliases: dict[str, str], keep_others: bool,

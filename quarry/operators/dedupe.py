@@ -1,6 +1,6 @@
 """Keeping one row per key by a preference order.
 
-``first_per_key`` is an aggregate (``min_by`` over a struct of sort keys), not
+``first_per_key`` is an aggregate (the least struct of sort keys and row), not
 a ``row_number`` window: it is combined map-side, so a key with a very large
 number of copies never has to be buffered in one task. The complete row is
 the final tie-breaker, which makes the choice deterministic.
@@ -18,5 +18,5 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     row = F.struct(*[F.col(c) for c in df.columns])
     rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], row.alias("_row"))
     return (df.groupBy(*[F.col(k) for k in keys])
-            .agg(F.min_by(row, rank).alias("_keep"))
-            .select("_keep.*"))
+            .agg(F.min(rank).alias("_first"))
+            .select("_first._row.*"))

@@ -1,9 +1,8 @@
 """Graph operators: degrees from adjacency lines and breadth-first search.
 
-Search runs one join per hop. After each hop the new frontier is written
-through ``DataFrame.checkpoint()`` (reliable, into the shared checkpoint
-folder) so the plan never grows with the hop count and a lost executor
-re-reads the last hop instead of recomputing all earlier ones. The search
+Search runs one join per hop. The edges are written once and each new frontier
+is written beside them in the shared folder, so the links are parsed once and a
+lost executor re-reads the last hop instead of recomputing all earlier ones. The search
 stops at an empty frontier or the hop limit; visited nodes are removed with
 an anti join, so cycles cannot loop.
 """
@@ -13,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
-
-# Largest frontier that is broadcast into the next hop's join; its size is
-# known from the count taken after each hop. Larger frontiers are shuffled.
-BROADCAST_FRONTIER_ROWS = 200_000
+from quarry.session import fresh_path
+from quarry.sinks.files import materialize
 
 
 def adjacency_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -51,19 +47,16 @@ def undirected_edges(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def hop_distances(spark: SparkSession, edges: DataFrame, source: int, max_hops: int) -> DataFrame:
     """``node_id, hops`` for every node within ``max_hops`` of ``source``."""
-    ensure_checkpoint_dir(spark)
-    visited = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"),
-                                    F.lit(0).alias("hops")).checkpoint()
-    frontier = visited.select("node_id")
-    size = 1
+    base = fresh_path(spark, "hop_distances")
+    edges = materialize(edges.repartition("src"), f"{base}/edges")
+    start = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"), F.lit(0).alias("hops"))
+    visited = frontier = materialize(start, f"{base}/hop-0")
     for hop in range(1, max_hops + 1):
-        step = frontier if size > BROADCAST_FRONTIER_ROWS else F.broadcast(frontier)
-        reached = (edges.join(step, edges["src"] == step["node_id"])
+        reached = (edges.join(frontier, edges["src"] == frontier["node_id"])
                    .select(F.col("dst").alias("node_id")).distinct()
                    .join(visited.select("node_id"), "node_id", "left_anti"))
-        frontier = reached.checkpoint()
-        size = frontier.count()
-        if size == 0:
+        frontier = materialize(reached.withColumn("hops", F.lit(hop)), f"{base}/hop-{hop}")
+        if frontier.isEmpty():
             break
-        visited = visited.unionByName(frontier.select("node_id", F.lit(hop).alias("hops"))).checkpoint()
+        visited = visited.unionByName(frontier)
     return visited

@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import fresh_path
+from quarry.sinks.files import materialize
+
 _PID = "_range_id"
 _LOCAL = "_local_id"
 
@@ -43,6 +46,9 @@ def with_positions(df: DataFrame, order: list[Column], position: str = "position
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()))
+    # Counts and rows must see the same ranges: their borders come from a sample, so
+    # two evaluations could cut the rows differently.
+    ranged = materialize(ranged, fresh_path(df.sparkSession, "row_positions"))
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"),

@@ -91,9 +91,10 @@ def co_rating_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie
 
 
 def cosine_score(sxy: str = "sxy", sxx: str = "sxx", syy: str = "syy") -> Column:
-    """Cosine from the three sums; 0 when the divisor is 0."""
+    """Cosine from the three sums, at most 1; 0 when the divisor is 0."""
     divisor = F.sqrt(F.col(sxx).cast("double")) * F.sqrt(F.col(syy).cast("double"))
-    return F.when(divisor == 0, F.lit(0.0)).otherwise(F.col(sxy).cast("double") / divisor)
+    return F.when(divisor == 0, F.lit(0.0)).otherwise(
+        F.least(F.lit(1.0), F.col(sxy).cast("double") / divisor))
 
 
 def pair_similarity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",

@@ -12,6 +12,8 @@ of its buckets.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,17 @@ def day_range_aggregates(df: DataFrame, key: str, day: str, value: str,
                         F.sum("_c").over(frame).alias("_range_count"))
 
 
+def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
+    """``total / count`` rounded half-up to ``scale`` places, as a decimal; null when
+    ``count`` is 0. The quotient is rounded once, from whole numbers; ``total`` has at
+    most ``scale`` places."""
+    units = (total * 10 ** scale).cast("decimal(36,0)")
+    count = F.when(count > 0, count).cast("decimal(19,0)")
+    size = F.call_function("div", F.abs(units) * 2 + count, count * 2)
+    signed = F.when(units < 0, -size).otherwise(size)
+    return signed.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))
+
+
 def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
-    """``total / count`` rounded half-up to ``scale`` places in decimal
-    arithmetic, as a double; null when ``count`` is 0."""
-    ratio = total.cast("decimal(30,0)") / F.when(count > 0, count).cast("decimal(20,0)")
-    return F.round(ratio, scale).cast("double")
+    """:func:`rounded_mean` as a double."""
+    return rounded_mean(total, count, scale).cast("double")

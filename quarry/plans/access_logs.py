@@ -19,7 +19,8 @@ from quarry.sources.tables import read_table
 # A whole line in combined log format; SP is exactly one space.
 ACCESS_LINE_PATTERN = (
     r'^[^ ]+ [^ ]+ [^ ]+ \[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] '
-    r'"[A-Z]+ [^ ]+ [^ ]+" [0-9]{3} ([0-9]+|-) "[^"]*" "[^"]*"$')
+    r'"[A-Z]+ [^ ]+ [^ ]+" [0-9]{3} ([0-9]+|-) "[^"]*" "[^"]*"\z')
+QUOTED_TAIL = r'^"([^"]*)" "([^"]*)"\z'
 
 REQUEST_COLUMNS = ["log_file", "ip", "remote_user", "ts", "method", "path", "protocol",
                    "status", "bytes", "referer", "agent"]
@@ -66,13 +67,13 @@ def parse_requests(lines: DataFrame, value: str = "value") -> DataFrame:
         when_ok(F.get(p, 0)).alias("ip"),
         when_ok(F.when(user != "-", user)).alias("remote_user"),
         F.col("_ts").alias("ts"),
-        when_ok(F.substring(F.get(p, 5), 2, 1 << 20)).alias("method"),
+        when_ok(F.substr(F.get(p, 5), F.lit(2))).alias("method"),
         when_ok(F.get(p, 6)).alias("path"),
         when_ok(_drop_last(F.get(p, 7))).alias("protocol"),
         when_ok(F.get(p, 8).cast("int")).alias("status"),
         when_ok(F.when(size != "-", size.try_cast("bigint"))).alias("bytes"),
-        when_ok(F.substring(F.substring_index(tail, '" "', 1), 2, 1 << 30)).alias("referer"),
-        when_ok(_drop_last(F.substring_index(tail, '" "', -1))).alias("agent"),
+        when_ok(F.regexp_extract(tail, QUOTED_TAIL, 1)).alias("referer"),
+        when_ok(F.regexp_extract(tail, QUOTED_TAIL, 2)).alias("agent"),
         ok.alias("is_valid"))
 
 

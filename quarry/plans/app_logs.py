@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quarry.functions.text import join_from, tokens
 from quarry.sources.tables import read_table
 
-DATE_TOKEN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TOKEN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TAG_TOKEN = r"^\p{L}+:$"
+DATE_TOKEN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TOKEN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TAG_TOKEN = r"^\p{L}+:\z"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

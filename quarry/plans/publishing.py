@@ -68,7 +68,7 @@ def publish_partitioned_sales(spark: SparkSession, data_dir: str, year: int = 20
     sales = retail.sales_fact(spark, data_dir).select(
         "order_id", "customer_id", "order_date", "total_amount", "profit",
         F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
-    name = publish_table(sales.repartition("order_year", "order_month"), namespace,
+    name = publish_table(sales.hint("rebalance", "order_year", "order_month"), namespace,
                          "sales_by_month", partition_by=["order_year", "order_month"])
     return spark.table(name).where((F.col("order_year") == year) & (F.col("order_month") == month))
 

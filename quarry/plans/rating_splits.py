@@ -75,9 +75,7 @@ def ratings_holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1,
     split = assign_holdout(_ratings(spark, data_dir), start, stop, max_test)
     base = fresh_path(spark, "ratings_holdout")
     split.write.partitionBy("split").parquet(base)
-    test = spark.read.parquet(f"{base}/split=test").withColumn("split", F.lit("test"))
-    train = spark.read.parquet(f"{base}/split=train").withColumn("split", F.lit("train"))
-    return test.unionByName(train).select(*RATING_COLUMNS, "split")
+    return spark.read.schema(split.schema).parquet(base).select(*RATING_COLUMNS, "split")
 
 
 RATINGS_HOLDOUT_PER_USER_SQL = """

@@ -48,11 +48,11 @@ SALES_COLUMNS = ORDER_COLUMNS + ["first_name", "last_name", "country", "state",
 USA_SPELLINGS = ["U.S.A.", "United States", "United States of America", "US"]
 
 # Well-formed contact fields, kept unchanged when they match.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
-PHONE_PATTERN = r"^\+?1?[-.\s]?\(?\d{3}\)?[-.\s]?\d{3}[-.\s]?\d{4}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
+PHONE_PATTERN = r"^\+?1?[-.\s]?\(?\d{3}\)?[-.\s]?\d{3}[-.\s]?\d{4}\z"
 
 # Default product id shape: P and four digits.
-PRODUCT_ID_PATTERN = r"^P[0-9]{4}$"
+PRODUCT_ID_PATTERN = r"^P[0-9]{4}\z"
 
 # Order statuses that are kept, after title-casing.
 ORDER_STATUSES = ["Pending", "Delivered", "Cancelled", "Returned", "Shipped"]
@@ -85,7 +85,7 @@ def curate_customers(raw: DataFrame) -> DataFrame:
     typed = text.select(
         parse_integer("customer_id").alias("customer_id"),
         "first_name", "last_name", "email", "phone",
-        F.when(F.col("signup_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.when(F.col("signup_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date("signup_date", "yyyy-MM-dd")).alias("signup_date"),
         canonicalize("country", {s: "USA" for s in USA_SPELLINGS}, keep_others=True).alias("country"),
         F.when(F.lower("state") == "minnesota", F.lit("MN")).otherwise(F.upper("state")).alias("state"),
@@ -117,7 +117,7 @@ def _non_negative(c):
 def _money_text(c: str):
     """Money text with one leading ``$`` dropped and commas read as points."""
     col = F.col(c)
-    return F.translate(F.when(col.startswith("$"), F.substring(col, 2, 1 << 30)).otherwise(col), ",", ".")
+    return F.translate(F.when(col.startswith("$"), F.substr(col, F.lit(2))).otherwise(col), ",", ".")
 
 
 def curate_products(raw: DataFrame, id_pattern: str = PRODUCT_ID_PATTERN) -> DataFrame:

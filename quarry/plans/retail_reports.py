@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import skew_safe_join
 from quarry.operators.ordering import with_positions
+from quarry.operators.windows import rounded_mean
 from quarry.plans import retail
 from quarry.plans.retail import CURATED_CTES
 from quarry.session import fresh_path
@@ -112,7 +113,7 @@ def _orders_with_customer(tables: dict[str, DataFrame], columns: list[str]) -> D
 
 def segment_averages(joined: DataFrame) -> DataFrame:
     return (joined.where(F.col("segment").isNotNull()).groupBy("segment").agg(
-        F.round(F.avg("total_amount"), 2).cast("decimal(16,2)").alias("avg_order_value"),
+        rounded_mean(F.sum("total_amount"), F.count("total_amount")).cast("decimal(16,2)").alias("avg_order_value"),
         F.count(F.lit(1)).alias("num_orders")))
 
 
@@ -149,7 +150,7 @@ def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
      .write.parquet(f"{base}/joined_orders"))
     joined = spark.read.parquet(f"{base}/joined_orders")
     (joined.where(F.col("city").isNotNull() & (F.col("city") != ""))
-     .repartition("city").write.partitionBy("city").parquet(f"{base}/orders_by_city"))
+     .hint("rebalance", "city").write.partitionBy("city").parquet(f"{base}/orders_by_city"))
     segment_averages(joined).write.parquet(f"{base}/segment_averages")
     names = joined.select("customer_id", "first_name", "last_name").distinct()
     top_customers(joined, names, 3).write.parquet(f"{base}/top_customers")
@@ -272,8 +273,8 @@ GROUP BY product_id HAVING count(DISTINCT year(order_date)) = 2
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated customers with no curated order (a true anti join on id)."""
     tables = retail.curated_tables(spark, data_dir)
-    return (tables["customers"].join(tables["orders"].select("customer_id"), "customer_id",
-                                     "left_anti")
+    return (tables["customers"].join(tables["orders"].select("customer_id").distinct(),
+                                     "customer_id", "left_anti")
             .select("customer_id", "first_name", "last_name", "email"))
 
 
@@ -358,7 +359,7 @@ def rejected_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     integer equal to a curated order id."""
     raw = retail.raw_orders(spark, data_dir)
     kept = retail.clean_orders(spark, data_dir).select(F.col("order_id").alias("_kept_id"))
-    parsed = raw.withColumn("_id", F.when(F.trim("order_id").rlike(r"^[+-]?[0-9]+$"),
+    parsed = raw.withColumn("_id", F.when(F.trim("order_id").rlike(r"^[+-]?[0-9]+\z"),
                                           F.trim("order_id").try_cast("bigint")))
     return (parsed.join(kept, parsed["_id"] == kept["_kept_id"], "left_anti")
             .select(*retail.ORDER_COLUMNS))

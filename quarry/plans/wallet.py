@@ -17,7 +17,7 @@ from quarry.sources.tables import read_table
 # Month abbreviations in calendar order (matched in any letter case).
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 YEAR = 2026
-DAY_TEXT = r"^([A-Za-z]{3})([0-9]{1,2})$"
+DAY_TEXT = r"^([A-Za-z]{3})([0-9]{1,2})\z"
 
 
 def with_txn_date(txns: DataFrame, year: int = YEAR) -> DataFrame:

@@ -17,6 +17,7 @@ format with transactions (Delta, Iceberg) would make these single commits.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,10 +76,20 @@ def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
 
 
 def _swap(spark: SparkSession, name: str, new_content: DataFrame) -> None:
+    """Replace the table's rows; its partition, bucket and sort columns stay."""
     namespace, table = [p.strip("`") for p in name.split(".", 1)]
     staging = qualified(namespace, f"{table}__staging_{uuid.uuid4().hex[:12]}")
-    (new_content.write.mode("errorifexists").format("parquet")
-     .option("path", fresh_path(spark, f"tables/{namespace}.{table}")).saveAsTable(staging))
+    writer = (new_content.write.mode("errorifexists").format("parquet")
+              .option("path", fresh_path(spark, f"tables/{namespace}.{table}")))
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    layout = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if "Num Buckets" in layout:
+        buckets, order = (re.findall("`([^`]+)`", layout.get(k, "")) for k in ("Bucket Columns", "Sort Columns"))
+        writer = writer.bucketBy(int(layout["Num Buckets"]), *buckets)
+        writer = writer.sortBy(*order) if order else writer
+    writer.saveAsTable(staging)
     spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 
