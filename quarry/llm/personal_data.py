@@ -151,6 +151,8 @@ class SkipChainField:
     def beliefs(self, graph: Graph) -> np.ndarray:
         """Probability of each label for each token, by ``ROUNDS`` rounds of messages."""
         n = len(graph.spans)
+        if not n:
+            return np.zeros((0, len(KINDS) + 1))
         unary = self.unary[np.array(graph.features, int).reshape(n, -1)].sum(axis=1)
         one_way = np.array(graph.chain + graph.skip, int).reshape(-1, 2)
         source, target = np.concatenate([one_way, one_way[:, ::-1]]).T
@@ -204,9 +206,9 @@ def field_spans(text: str, tokens: list[tuple[int, int]], beliefs: np.ndarray,
             found.append([KINDS[label - 1], start, end])
     out = []
     for kind, start, end in found:
-        while not (text[start].isalnum() or text[start] in "+("):
+        while start < end and not (text[start].isalnum() or text[start] in "+("):
             start += 1
-        while not text[end - 1].isalnum():
+        while start < end and not text[end - 1].isalnum():
             end -= 1
         if "@" in text[start:end] or len(_DIGIT.findall(text[start:end])) > 6:
             out.append((kind, start, end))

@@ -222,6 +222,8 @@ def test_personal_data_patterns_and_repeats(spark):
     assert len(got[910].base_spans) < len(got[910].spans)  # the first number runs into the address
     assert got[0].redacted_text == "call [phone] or write to [email] now, version 3."
     assert got[900].redacted_text is None and got[901].redacted_text == "" and not got[905].spans
+    plain = table(spark, [(1, "no numbers here"), (2, None)])
+    assert personal_data.find_personal_data(plain, personal_data.learn_field(plain)).where("size(spans) = 0").count() == 2
 
 
 def test_sketches_estimate_sets(spark):
