@@ -13,6 +13,7 @@ from quarry.operators.windows import rounded_mean
 from quarry.plans import retail
 from quarry.plans.retail import CURATED_CTES
 from quarry.session import fresh_path
+from quarry.sinks.files import materialize
 from quarry.sources.tables import read_table
 
 # Order months reported by the category pivot, first to last.
@@ -442,3 +443,50 @@ g AS (SELECT order_id, customer_id, order_date,
 SELECT order_id, customer_id, order_date, prev_order_date,
        CAST(date_diff('day', prev_order_date, order_date) AS INTEGER) AS days_since_prev FROM g
 """
+
+
+# ------------------------------------------------ skewed customers, slow stock
+
+def salted_key_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and different products per customer. Rows are first counted per customer and
+    product, which spreads a dominant customer over its products; the second stage sees one
+    row per pair. Raises ``ValueError`` if the plain aggregate differs."""
+    orders = materialize(retail.clean_orders(spark, data_dir).select("customer_id", "product_id"),
+                         fresh_path(spark, "salted_key_aggregate"))
+    pairs = orders.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    staged = pairs.groupBy("customer_id").agg(F.sum("n").alias("num_orders"),
+                                              F.count("product_id").alias("num_products"))
+    plain = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("num_orders"),
+                                              F.count_distinct("product_id").alias("num_products"))
+    if not staged.exceptAll(plain).unionByName(plain.exceptAll(staged)).isEmpty():
+        raise ValueError("the staged aggregate differs from the plain one")
+    return staged
+
+
+SALTED_KEY_AGGREGATE_SQL = f"""WITH {CURATED_CTES}
+SELECT customer_id, count(*) AS num_orders, count(DISTINCT product_id) AS num_products
+FROM clean_orders GROUP BY customer_id
+"""
+
+
+def slow_moving_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` catalog products with the fewest units sold, unsold ones included, ties by
+    product id, with the stock still held."""
+    tables = retail.curated_tables(spark, data_dir)
+    sold = tables["orders"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    slowest = (tables["products"].select("product_id", "product_name", "stock_quantity")
+               .join(sold, "product_id", "left")
+               .withColumn("units_sold", F.coalesce("units", F.lit(0)).cast("bigint"))
+               .orderBy("units_sold", "product_id").limit(k))
+    rank = F.row_number().over(Window.orderBy("units_sold", "product_id"))  # over k rows
+    return slowest.select(rank.alias("rank"), "product_id", "product_name", "stock_quantity", "units_sold")
+
+
+SLOW_MOVING_PRODUCTS_SQL = f"""WITH {CURATED_CTES},
+sold AS (SELECT product_id, sum(quantity) AS units FROM clean_orders GROUP BY product_id),
+ranked AS (SELECT p.product_id, p.product_name, p.stock_quantity,
+                  CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold
+           FROM clean_products p LEFT JOIN sold s ON p.product_id = s.product_id)
+SELECT CAST(row_number() OVER (ORDER BY units_sold, product_id) AS INTEGER) AS rank, *
+FROM ranked ORDER BY units_sold, product_id LIMIT 10
+"""
