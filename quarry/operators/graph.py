@@ -60,3 +60,48 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: int, max_hops:
             break
         visited = visited.unionByName(frontier)
     return visited
+
+
+def node_ids(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Distinct ``node_id`` of all ids in adjacency lines, with or without neighbours."""
+    tokens = adjacency_tokens(lines, value).select(F.explode("tokens").alias("token"))
+    return (tokens.select(F.col("token").try_cast("bigint").alias("node_id"))
+            .where(F.col("node_id").isNotNull()).distinct())
+
+
+def influence(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 5e-4,
+              steps: int = 4) -> DataFrame:
+    """``node_id, score``: the share of time a walker spends at each node that follows a
+    random edge with probability ``follow`` and otherwise, or at a node without edges, jumps
+    to any node. ``edges`` holds each undirected edge in both directions.
+
+    Every node without edges has the same score, known from their number alone. For the
+    others the search refines score / degree: a step averages it over the neighbours, which
+    shrinks the largest error by ``follow`` at least. That bounds the error left after the last
+    change, and the search ends once it is below ``tolerance`` of the smallest value.
+    ``steps`` are run between two writes.
+    """
+    spark = edges.sparkSession
+    base = fresh_path(spark, "influence")
+    edges = materialize(edges, f"{base}/edges")
+    degree = materialize(edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("degree")),
+                         f"{base}/degree")
+    n, linked, n_edges = nodes.count(), degree.count(), edges.count()
+    jump = (1 - follow) / n / (1 - follow * (n - linked) / n) if n else 0.0
+    alone = nodes.join(degree, "node_id", "left_anti").select("node_id", F.lit(jump).alias("score"))
+    if not n_edges:
+        return alone
+    start = (1 - (n - linked) * jump) / n_edges
+    values = degree.withColumns({"value": F.lit(start), "change": F.lit(0.0)})
+    left, least, turn = 1.0, 0.0, 0
+    while left > tolerance * least:
+        for _ in range(steps):
+            around = (edges.join(values.select(F.col("node_id").alias("dst"), "value"), "dst")
+                      .groupBy(F.col("src").alias("node_id")).agg(F.sum("value").alias("around")))
+            value = (F.lit(jump) + follow * F.col("around")) / F.col("degree")
+            values = values.join(around, "node_id").select(
+                "node_id", "degree", value.alias("value"), F.abs(value - F.col("value")).alias("change"))
+        values = materialize(values, f"{base}/values-{turn}")
+        change, least = values.agg(F.max("change"), F.min("value")).first()
+        left, turn = change * follow / (1 - follow), turn + 1
+    return values.select("node_id", (F.col("value") * F.col("degree")).alias("score")).unionByName(alone)

@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-               count_col: str | None = None, bucket_seconds: int = 86400) -> DataFrame:
-    """``(key, session_start, session_end, num_requests)`` per session.
+def session_points(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
+                   count_col: str | None = None, bucket_seconds: int = 86400,
+                   marks: tuple[str, ...] = ()) -> DataFrame:
+    """``k`` (key), ``t`` (timestamp), ``n`` (events) and ``session_us`` (start of its session)
+    per key and distinct timestamp, and the boolean columns ``marks``: true if any event there
+    has them.
 
     ``events`` holds one row per event, or pre-counted rows when
     ``count_col`` names the per-row event count. Events with a null key or
@@ -38,7 +41,7 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     weight = F.col(count_col) if count_col else F.lit(1)
     points = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
               .groupBy(F.col(key).alias("k"), F.col(ts).alias("t"))
-              .agg(F.sum(weight).cast("bigint").alias("n"))
+              .agg(F.sum(weight).cast("bigint").alias("n"), *[F.max(m).alias(m) for m in marks])
               .withColumn("us", F.unix_micros("t"))
               .withColumn("b", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000))))
 
@@ -65,10 +68,15 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     starts = points.join(summary, ["k", "b"])
     is_start = F.when(F.col("prev_us").isNull(), F.col("first_is_start")).otherwise(inner_start)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn(
-        "session_us",
-        F.coalesce(F.max(F.when(is_start, F.col("us"))).over(running), F.col("carry")))
-    return (starts.groupBy(F.col("k").alias(key), "session_us")
+    session = F.coalesce(F.max(F.when(is_start, F.col("us"))).over(running), F.col("carry"))
+    return starts.select("k", "t", "n", session.alias("session_us"), *marks)
+
+
+def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
+               count_col: str | None = None, bucket_seconds: int = 86400) -> DataFrame:
+    """``(key, session_start, session_end, num_requests)`` per session (see ``session_points``)."""
+    points = session_points(events, key, ts, gap_seconds, count_col, bucket_seconds)
+    return (points.groupBy(F.col("k").alias(key), "session_us")
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
                  F.sum("n").cast("bigint").alias("num_requests"))
             .drop("session_us"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import field_at, fields
-from quarry.operators.sessions import sessionize
+from quarry.operators.sessions import session_points, sessionize
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
@@ -276,3 +276,40 @@ SELECT CAST(CASE WHEN secs >= 7200 THEN 7200 WHEN secs >= 3600 THEN 3600 WHEN se
        count(*) AS num_sessions, CAST(sum(num_requests) AS BIGINT) AS num_requests
 FROM l GROUP BY 1
 """
+
+
+# -------------------------------------------------------------------- funnel
+
+def purchase_funnel(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per UTC day of session start: sessions, and those that saw a product page, then the
+    cart, then the checkout. A step at the same second as the one before it counts."""
+    page = F.substring_index("path", "?", 1)
+    marked = valid_requests(spark, data_dir).select(
+        "ip", "ts", page.startswith("/products/").alias("product"), (page == "/cart").alias("cart"),
+        (page == "/checkout").alias("checkout"))
+    points = session_points(marked, "ip", "ts", gap_seconds, marks=("product", "cart", "checkout"))
+    session = ["k", "session_us"]
+    sessions = points.groupBy(*session).agg(
+        F.min(F.when(F.col("product"), F.col("t"))).alias("first_product"),
+        F.max(F.when(F.col("checkout"), F.col("t"))).alias("last_checkout"))
+    carts = (points.where("cart").join(sessions.select(*session, "first_product"), session)
+             .where(F.col("t") >= F.col("first_product")).groupBy(*session).agg(F.min("t").alias("first_cart")))
+    return (sessions.join(carts, session, "left")
+            .groupBy(_utc_day(F.timestamp_micros("session_us")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("first_product").alias("with_product"),
+                 F.count("first_cart").alias("with_cart"),
+                 F.count_if(F.col("last_checkout") >= F.col("first_cart")).alias("with_checkout")))
+
+
+PURCHASE_FUNNEL_SQL = "WITH v AS (" + VALID_REQUESTS_SQL + r"""),
+o AS (SELECT ip, ts, string_split(path, '?')[1] AS page, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS prev FROM v),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+p AS (SELECT ip, sid, min(ts) AS started, min(ts) FILTER (WHERE starts_with(page, '/products/')) AS product
+      FROM s GROUP BY 1, 2),
+c AS (SELECT ip, sid, min(ts) AS cart FROM s JOIN p USING (ip, sid) WHERE page = '/cart' AND ts >= product GROUP BY 1, 2),
+k AS (SELECT DISTINCT ip, sid, true AS bought FROM s JOIN c USING (ip, sid) WHERE page = '/checkout' AND ts >= cart)
+SELECT CAST(started AS DATE) AS day, count(*) AS sessions, count(product) AS with_product,
+       count(cart) AS with_cart, count(bought) AS with_checkout
+FROM p LEFT JOIN c USING (ip, sid) LEFT JOIN k USING (ip, sid) GROUP BY 1
+"""

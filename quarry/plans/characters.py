@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import degrees, hop_distances, undirected_edges
+from quarry.operators.graph import degrees, hop_distances, influence, node_ids, undirected_edges
 from quarry.sources.tables import read_table
 
 
@@ -99,3 +99,12 @@ CHARACTER_HOP_DISTANCES_SQL = _EDGES_SQL + "SELECT node_id, hops FROM dist"
 DEGREES_OF_SEPARATION_SQL = _EDGES_SQL + """
 SELECT src.s AS source, src.g AS target, dist.hops FROM src LEFT JOIN dist ON dist.node_id = src.g
 """
+
+
+def character_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every character, in which links from influential ones weigh more. The
+    scores sum to 1; characters without a known name have a null one."""
+    links = _links(spark, data_dir)
+    names = read_table(spark, data_dir, "character_names").select("node_id", "name")
+    return (influence(node_ids(links), undirected_edges(links)).join(names, "node_id", "left")
+            .select("node_id", "name", "score"))

@@ -74,8 +74,8 @@ ROWS_PER_TASK = 1_000_000
 
 # ----------------------------------------------------------------- customers
 
-def curate_customers(raw: DataFrame) -> DataFrame:
-    """Typed, normalised, contactable customers, one row per customer_id.
+def valid_customers(raw: DataFrame) -> DataFrame:
+    """Typed, normalised, contactable customer rows of every export.
 
     Built in stages (text, then typed values) so that each parsed value is
     one column that later expressions reference, never a copied expression.
@@ -93,9 +93,13 @@ def curate_customers(raw: DataFrame) -> DataFrame:
         parse_flag("is_active").alias("is_active"),
         parse_decimal("loyalty_points").alias("loyalty_points"),
         "city", "segment", "exported_at")
-    valid = (typed.na.drop(subset=CUSTOMER_REQUIRED)
-             .where(F.col("email").rlike(EMAIL_PATTERN) & F.col("phone").rlike(PHONE_PATTERN)))
-    return first_per_key(valid, ["customer_id"],
+    return (typed.na.drop(subset=CUSTOMER_REQUIRED)
+            .where(F.col("email").rlike(EMAIL_PATTERN) & F.col("phone").rlike(PHONE_PATTERN)))
+
+
+def curate_customers(raw: DataFrame) -> DataFrame:
+    """Valid customers, one row per customer_id: that of the latest export."""
+    return first_per_key(valid_customers(raw), ["customer_id"],
                          [F.negative(F.unix_micros("exported_at")), F.col("email")])
 
 

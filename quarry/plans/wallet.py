@@ -8,10 +8,12 @@ Window work is split by calendar day (see ``quarry.operators.windows``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import day_range_aggregates, exact_mean, neighbour_values
+from quarry.session import fresh_path
+from quarry.sinks.tables import append_rows, create_table
 from quarry.sources.tables import read_table
 
 # Month abbreviations in calendar order (matched in any letter case).
@@ -20,15 +22,19 @@ YEAR = 2026
 DAY_TEXT = r"^([A-Za-z]{3})([0-9]{1,2})\z"
 
 
-def with_txn_date(txns: DataFrame, year: int = YEAR) -> DataFrame:
-    """Add ``txn_date``; rows whose day is empty or not a real date drop."""
+def txn_date(year: int = YEAR) -> Column:
+    """The date that ``day`` names; null if it is empty or not a real date."""
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]),
                                 F.lower(F.regexp_extract("day", DAY_TEXT, 1)))
     day_no = F.regexp_extract("day", DAY_TEXT, 2)
     iso = F.format_string("%04d-%02d-%02d", F.lit(year), month_no.cast("int"),
                           day_no.try_cast("int"))
-    parsed = F.when(F.col("day").rlike(DAY_TEXT) & (month_no > 0), F.try_to_date(iso, "yyyy-MM-dd"))
-    return txns.withColumn("txn_date", parsed).where(F.col("txn_date").isNotNull())
+    return F.when(F.col("day").rlike(DAY_TEXT) & (month_no > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def with_txn_date(txns: DataFrame, year: int = YEAR) -> DataFrame:
+    """Add ``txn_date``; rows whose day is empty or not a real date drop."""
+    return txns.withColumn("txn_date", txn_date(year)).where(F.col("txn_date").isNotNull())
 
 
 def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +124,45 @@ SELECT txn_id, account, txn_date, amount,
        lead(amount) OVER (PARTITION BY account ORDER BY txn_date, txn_id) AS next_amount
 FROM t WHERE txn_date IS NOT NULL
 """
+
+
+# -------------------------------------------------------------------- ledger
+
+LEDGER_SCHEMA = "txn_id bigint, account string, txn_date date, amount int"
+
+
+def load_month(spark: SparkSession, ledger: str, txns: DataFrame, month: int, year: int = YEAR) -> None:
+    """Append the month's transactions that the table ``ledger`` does not hold yet, so a
+    month can be loaded again. ``txns`` has the columns of the ledger."""
+    first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+    in_month = F.col("txn_date").between(first, F.last_day(first))
+    held = spark.table(ledger).where(in_month).select("txn_id")
+    append_rows(spark, ledger, txns.where(in_month).join(held, "txn_id", "left_anti"))
+
+
+def wallet_ledger_load(spark: SparkSession, data_dir: str, output: str | None = None,
+                       namespace: str = "wallet") -> DataFrame:
+    """Load the year's transactions month by month into a new ledger table; read it back.
+
+    Transactions are dated once and stored by month below ``output`` (default: a new
+    folder), so that a month's load reads that month only. Those without a real date are
+    in ``quarantine`` there, unchanged.
+    """
+    base = output or fresh_path(spark, "wallet_ledger_load")
+    raw = read_table(spark, data_dir, "wallet_txns")
+    raw.where(txn_date().isNull()).write.parquet(f"{base}/quarantine")
+    (with_txn_date(raw).select("txn_id", "account", "txn_date", "amount", F.month("txn_date").alias("month"))
+     .write.partitionBy("month").parquet(f"{base}/dated"))
+    dated = spark.read.schema(f"{LEDGER_SCHEMA}, month int").parquet(f"{base}/dated")
+    ledger = create_table(spark, namespace, "ledger", LEDGER_SCHEMA)
+    for month in range(1, 13):
+        load_month(spark, ledger, dated.where(F.col("month") == month), month)
+    load_month(spark, ledger, dated.where(F.col("month") == 12), 12)  # as a retry of the last step would
+    return spark.table(ledger)
+
+
+WALLET_LEDGER_SQL = """
+SELECT txn_id, account, txn_date, amount FROM (
+  SELECT *, CAST(try_strptime('2026 ' || day, '%Y %b%d') AS DATE) AS txn_date FROM wallet_txns)
+WHERE txn_date IS NOT NULL
+"""

@@ -6,18 +6,14 @@ folders restarts it from its checkpoint and picks up only new files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quarry.operators.sessions import sessionize
 from quarry.plans.access_logs import REQUEST_COLUMNS, parse_requests
 from quarry.plans.app_logs import with_level
 from quarry.session import fresh_path
-from quarry.streaming.runner import (append_change_log, latest_group_rows, latest_per_key,
-                                     run_available, stream_table)
+from quarry.streaming.runner import append_change_log, latest_per_key, run_available, stream_table
 
 
 def _folders(spark: SparkSession, job: str, checkpoint: str | None, output: str | None):
@@ -86,59 +82,16 @@ def access_log_incremental_load(spark: SparkSession, data_dir: str, checkpoint:
     return spark.read.parquet(f"{output}/requests")
 
 
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-SESSION_ROWS = "ip string, start_us bigint, end_us bigint, num_requests bigint"
-
-
-def merge_sessions(gap_us: int):
-    """State function: merge a batch of event times into an ip's sessions.
-
-    Stored sessions are intervals more than ``gap_us`` apart. New events,
-    including very late ones, are added as points and one sweep in start
-    order merges any interval within ``gap_us`` of the previous one, so a
-    late event can join or bridge sessions. The ip's full session list is
-    emitted whenever it changes.
-    """
-    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            starts, ends, counts = state.get
-            intervals = pd.DataFrame({"s": list(starts), "e": list(ends), "n": list(counts)})
-        else:
-            intervals = pd.DataFrame({"s": [], "e": [], "n": []}, dtype="int64")
-        points = [b.groupby("ts_us").size().rename("n").reset_index() for b in batches]
-        new = pd.concat(points) if points else pd.DataFrame({"ts_us": [], "n": []})
-        new = pd.DataFrame({"s": new["ts_us"], "e": new["ts_us"], "n": new["n"]})
-        allv = pd.concat([intervals, new]).astype("int64").sort_values(["s", "e"]).to_numpy()
-        merged = []
-        for s, e, n in allv:
-            if merged and s - merged[-1][1] <= gap_us:
-                merged[-1][1] = max(merged[-1][1], e)
-                merged[-1][2] += n
-            else:
-                merged.append([s, e, n])
-        state.update(([int(m[0]) for m in merged], [int(m[1]) for m in merged],
-                      [int(m[2]) for m in merged]))
-        yield pd.DataFrame({"ip": [key[0]] * len(merged),
-                            "start_us": [int(m[0]) for m in merged],
-                            "end_us": [int(m[1]) for m in merged],
-                            "num_requests": [int(m[2]) for m in merged]})
-    return merge
-
-
 def streaming_access_sessions(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                               output: str | None = None, gap_seconds: int = 1800,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-ip sessions (break after more than ``gap_seconds`` of silence)
-    maintained continuously; late lines are never dropped and may merge
-    sessions. Invalid lines are ignored."""
+    """Per-ip sessions (break after more than ``gap_seconds`` of silence) of all lines so far.
+
+    The stream keeps request counts per ip and second; sessions are cut from these when
+    they are read, so late lines are never dropped and may join two sessions. Invalid
+    lines are ignored."""
     checkpoint, output = _folders(spark, "streaming_access_sessions", checkpoint, output)
-    events = (parse_requests(stream_table(spark, data_dir, "access_log", max_files_per_trigger)).where("is_valid")
-              .select("ip", F.unix_micros("ts").alias("ts_us")))
-    sessions = events.groupBy("ip").applyInPandasWithState(
-        merge_sessions(gap_seconds * 1_000_000), SESSION_ROWS, SESSION_STATE, "update",
-        GroupStateTimeout.NoTimeout)
-    run_available(sessions.writeStream.outputMode("update").foreachBatch(append_change_log(output)),
-                  checkpoint)
-    return (latest_group_rows(spark, output, ["ip"])
-            .select("ip", F.timestamp_micros("start_us").alias("session_start"),
-                    F.timestamp_micros("end_us").alias("session_end"), "num_requests"))
+    counts = (parse_requests(stream_table(spark, data_dir, "access_log", max_files_per_trigger)).where("is_valid")
+              .groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("num_requests")))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(append_change_log(output)), checkpoint)
+    return sessionize(latest_per_key(spark, output, ["ip", "ts"]), "ip", "ts", gap_seconds, "num_requests")

@@ -56,11 +56,3 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     log = spark.read.parquet(path)
     latest = first_per_key(log, keys, [F.negative(F.col(BATCH_ID))])
     return latest.drop(BATCH_ID)
-
-
-def latest_group_rows(spark: SparkSession, path: str, group: list[str]) -> DataFrame:
-    """Current result of a change log that re-emits whole groups: every row
-    of each group's latest batch (one row per distinct row)."""
-    log = spark.read.parquet(path)
-    newest = log.groupBy(*group).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return log.join(newest, [*group, BATCH_ID]).drop(BATCH_ID).distinct()
