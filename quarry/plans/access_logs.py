@@ -82,11 +82,12 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_requests(_lines(spark, data_dir)).where("is_valid").select(*REQUEST_COLUMNS)
 
 
-def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write valid lines as a typed request table and the other lines,
-    unchanged, to a quarantine table; return the typed table read back."""
+    unchanged, to a quarantine table; return the typed table read back.
+    Files go to ``output`` (default: a new folder)."""
     parsed = parse_requests(_lines(spark, data_dir))
-    base = fresh_path(spark, "access_log_parse")
+    base = output or fresh_path(spark, "access_log_parse")
     parsed.where("is_valid").select(*REQUEST_COLUMNS).write.parquet(f"{base}/requests")
     parsed.where(~F.col("is_valid")).select("log_file", "value").write.parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/requests")

@@ -161,10 +161,12 @@ def compute_movie_pairs(ratings: DataFrame, block_size: int = 2048) -> DataFrame
             .withColumnRenamed("item_2", "movie_2"))
 
 
-def movie_similarity(spark: SparkSession, data_dir: str, block_size: int = 2048) -> DataFrame:
+def movie_similarity(spark: SparkSession, data_dir: str, block_size: int = 2048,
+                     output: str | None = None) -> DataFrame:
     """Score every co-rated pair of movies and persist the full pair table,
-    before any threshold, below the shared folder; return it read back."""
-    path = fresh_path(spark, "movie_pairs")
+    before any threshold; return it read back.
+    Files go to ``output`` (default: a new folder)."""
+    path = output or fresh_path(spark, "movie_pairs")
     compute_movie_pairs(_ratings(spark, data_dir), block_size).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -126,15 +126,16 @@ def customer_upsert(spark: SparkSession, data_dir: str,
     return spark.table(name)
 
 
-def customer_spend_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Customer totals as ``customer_id,total_spent`` lines (two decimals, no
     thousands separator), largest total first, in one text file; returns
-    the lines read back."""
+    the lines read back.
+    Files go to ``output`` (default: a new folder)."""
     totals = spend_per_customer(retail.clean_orders(spark, data_dir))
     lines = totals.select(F.concat_ws(",", F.col("customer_id").cast("string"),
                                       F.col("total_spent").cast("string")).alias("value"),
                           "total_spent", "customer_id")
-    path = fresh_path(spark, "customer_spend_text")
+    path = output or fresh_path(spark, "customer_spend_text")
     write_single_text(lines, path, [F.desc("total_spent"), F.asc("customer_id")])
     return spark.read.text(path)
 

@@ -34,10 +34,11 @@ def assign_folds(ratings: DataFrame, k: int = 5) -> DataFrame:
                              (F.floor(F.col("_p") * k / F.col("_n")) + 1).cast("int").alias("fold"))
 
 
-def ratings_kfold_split(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def ratings_kfold_split(spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
     """Every rating row with its fold (1..k), written partitioned by fold;
-    fold i is the test set of split i. Returns the rows read back."""
-    path = fresh_path(spark, "ratings_kfold")
+    fold i is the test set of split i. Returns the rows read back.
+    Files go to ``output`` (default: a new folder)."""
+    path = output or fresh_path(spark, "ratings_kfold")
     assign_folds(_ratings(spark, data_dir), k).write.partitionBy("fold").parquet(path)
     return spark.read.parquet(path).select(*RATING_COLUMNS, "fold")
 
@@ -69,11 +70,12 @@ def assign_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test:
 
 
 def ratings_holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
-                             max_test: int = 0) -> DataFrame:
+                             max_test: int = 0, output: str | None = None) -> DataFrame:
     """Per-user holdout: test and train rows written as separate outputs;
-    returns every row once with its split."""
+    returns every row once with its split.
+    Files go to ``output`` (default: a new folder)."""
     split = assign_holdout(_ratings(spark, data_dir), start, stop, max_test)
-    base = fresh_path(spark, "ratings_holdout")
+    base = output or fresh_path(spark, "ratings_holdout")
     split.write.partitionBy("split").parquet(base)
     return spark.read.schema(split.schema).parquet(base).select(*RATING_COLUMNS, "split")
 
@@ -97,12 +99,13 @@ def classify_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     return joined.select(*RATING_COLUMNS, reason.alias("reason"))
 
 
-def ratings_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_quality_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Usable rating rows (rating 1..5, known movie), each distinct row once,
     written as a table; rejected rows written with their reason to a
-    quarantine table. Returns the usable rows read back."""
+    quarantine table. Returns the usable rows read back.
+    Files go to ``output`` (default: a new folder)."""
     classified = classify_ratings(_ratings(spark, data_dir), read_table(spark, data_dir, "movie_titles"))
-    base = fresh_path(spark, "ratings_quality")
+    base = output or fresh_path(spark, "ratings_quality")
     classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct() \
         .write.parquet(f"{base}/usable")
     classified.where(F.col("reason").isNotNull()).write.parquet(f"{base}/quarantine")

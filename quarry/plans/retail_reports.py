@@ -138,14 +138,15 @@ def city_totals(joined: DataFrame) -> DataFrame:
                                  F.count(F.lit(1)).alias("num_orders")))
 
 
-def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_sales_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """City sales job. Joins curated orders to customers once and writes the
     joined rows to the run folder, which cuts the lineage: the four outputs
     (orders partitioned by city, segment averages, top three customers,
     sales per city) are all derived from that one stored table instead of
-    re-running the curation four times. Returns sales per city read back."""
+    re-running the curation four times. Returns sales per city read back.
+    Files go to ``output`` (default: a new folder)."""
     tables = retail.curated_tables(spark, data_dir)
-    base = fresh_path(spark, "city_sales")
+    base = output or fresh_path(spark, "city_sales")
     (_orders_with_customer(tables, ["first_name", "last_name", "city", "segment"])
      .dropDuplicates(["order_id"]).na.drop(subset=retail.ORDER_COLUMNS)
      .write.parquet(f"{base}/joined_orders"))
