@@ -29,18 +29,20 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("low < high").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either is a root or has one link, to a root."""
+    ends = (links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(links.select("low", F.lit(0), F.lit(1))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").count() == 0
+
+
 def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is
     not itself a root. Loops and repeated links are harmless; null ends are ignored."""
     links = stored(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
                    .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("low < high").distinct(),
                    "links")
-
-    def state(table: DataFrame):
-        return table.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first()
-
-    before, after = None, state(links)
-    while before != after:
+    while not _all_stars(links):
         links = stored(_star(_star(links, large=True), large=False), "links")
-        before, after = after, state(links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

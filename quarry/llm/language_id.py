@@ -11,6 +11,7 @@ own training text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ DISCOUNT = 0.75
 HELD_SEQUENCES = 1 << 20
 
 
+@cache
 def letter_codes() -> np.ndarray:
-    """The code of each code point: 0 unless it is a letter, equal for both cases."""
+    """The code of each code point: 0 unless it is a letter, equal for both cases. Built
+    once per Python worker."""
     codes = np.zeros(0x110000, np.uint16)
     for point in range(0x110000):
         char = chr(point)
