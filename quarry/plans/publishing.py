@@ -38,10 +38,9 @@ def retail_curation(spark: SparkSession, data_dir: str, namespace: str = NAMESPA
     products = spark.table(publish_table(retail.clean_products(spark, data_dir), namespace,
                                          "products"))
     raw = retail.raw_orders(spark, data_dir)
-    hot = retail.hot_order_keys(raw)
     orders = spark.table(publish_table(retail.curate_orders(raw, customers, products), namespace,
                                        "orders"))
-    publish_table(retail.build_sales_fact(orders, customers, products, hot), namespace, "sales")
+    publish_table(retail.build_sales_fact(orders, customers, products), namespace, "sales")
     return spark.table(qualified(namespace, "sales"))
 
 

@@ -17,8 +17,9 @@ Rules, in order of application:
   ship-date rules; line total recomputed exactly; one row per id; customer
   and product must resolve in the cleaned tables.
 
-Joins on customer id go through ``skew_safe_join`` because one wholesale
-customer can place a large share of all orders.
+One wholesale customer can place a large share of all orders. Orders are on
+the left side of every join here, where adaptive execution splits such a key
+over several tasks, so each raw export is read once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from quarry.functions.cleaning import (canonicalize, empty_to_null, nullify_toke
                                        parse_decimal, parse_flag, parse_integer, title_case,
                                        trim_spaces)
 from quarry.operators.dedupe import first_per_key
-from quarry.operators.joins import hot_keys, skew_safe_join
 from quarry.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "phone", "signup_date",
@@ -68,9 +68,6 @@ PAYMENT_METHODS = {
 CUSTOMER_REQUIRED = ["customer_id", "first_name", "last_name", "email", "phone", "signup_date",
                      "country", "state", "postal_code", "loyalty_points"]
 
-# Rows per key above which a join key is salted (see ``skew_safe_join``).
-ROWS_PER_TASK = 1_000_000
-
 
 # ----------------------------------------------------------------- customers
 
@@ -201,41 +198,22 @@ def orders_passing_field_rules(raw: DataFrame) -> DataFrame:
     return first_per_key(complete, ["order_id"], [F.col("order_status"), F.col("payment_method")])
 
 
-def hot_order_keys(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
-    """Hot customer and product keys of the raw orders, read from the two key
-    columns only. Counting raw rows over-approximates the cleaned counts,
-    and salting any superset of the hot keys leaves join results unchanged,
-    so the full cleaning never has to run just to find them."""
-    keys = raw.select(parse_integer(trim_spaces("customer_id")).alias("customer_id"),
-                      F.upper(trim_spaces("product_id")).alias("product_id"))
-    return (hot_keys(keys.select("customer_id"), ["customer_id"], rows_per_task),
-            hot_keys(keys.select("product_id"), ["product_id"], rows_per_task))
+def orders_with_key_checks(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``customer_ok`` and ``product_ok``: whether each key resolves.
+    Customers and products are unique per key, so no order is repeated."""
+    cust = customers.select("customer_id", F.lit(True).alias("customer_ok"))
+    prod = products.select("product_id", F.lit(True).alias("product_ok"))
+    return (orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+            .select(*ORDER_COLUMNS, F.coalesce("customer_ok", F.lit(False)).alias("customer_ok"),
+                    F.coalesce("product_ok", F.lit(False)).alias("product_ok")))
 
 
-def orders_with_key_checks(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                           hot: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``customer_ok`` and ``product_ok``: whether each key resolves.
-    ``hot`` holds the hot customer and product keys (``hot_order_keys``)."""
-    cust = customers.select("customer_id").distinct().withColumn("customer_ok", F.lit(True))
-    prod = products.select("product_id").distinct().withColumn("product_ok", F.lit(True))
-    hot_c, hot_p = hot
-    checked = skew_safe_join(orders, cust, ["customer_id"], "left", hot=hot_c)
-    checked = skew_safe_join(checked, prod, ["product_id"], "left", hot=hot_p)
-    return checked.select(*ORDER_COLUMNS,
-                          F.coalesce("customer_ok", F.lit(False)).alias("customer_ok"),
-                          F.coalesce("product_ok", F.lit(False)).alias("product_ok"))
-
-
-def curate_orders(raw: DataFrame, customers: DataFrame, products: DataFrame,
-                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Valid orders whose customer and product both resolve (two semi joins
-    against the curated keys, salted on hot keys)."""
-    orders = orders_passing_field_rules(raw)
-    hot_c, hot_p = hot_order_keys(raw, rows_per_task)
-    kept = skew_safe_join(orders, customers.select("customer_id"), ["customer_id"], "left_semi",
-                          hot=hot_c)
-    return skew_safe_join(kept, products.select("product_id"), ["product_id"], "left_semi",
-                          hot=hot_p)
+def curate_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Valid orders whose customer and product both resolve."""
+    return (orders_passing_field_rules(raw)
+            .join(customers.select("customer_id"), "customer_id", "left_semi")
+            .join(products.select("product_id"), "product_id", "left_semi")
+            .select(*ORDER_COLUMNS))
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,10 +229,8 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders passing every field rule whose customer or product does not
     resolve, with the reason: ``customer``, ``product`` or ``both``."""
-    raw = raw_orders(spark, data_dir)
-    checked = orders_with_key_checks(orders_passing_field_rules(raw),
-                                     clean_customers(spark, data_dir),
-                                     clean_products(spark, data_dir), hot_order_keys(raw))
+    checked = orders_with_key_checks(orders_passing_field_rules(raw_orders(spark, data_dir)),
+                                     clean_customers(spark, data_dir), clean_products(spark, data_dir))
     reason = (F.when(~F.col("customer_ok") & ~F.col("product_ok"), "both")
               .when(~F.col("customer_ok"), "customer").otherwise("product"))
     return (checked.where(~(F.col("customer_ok") & F.col("product_ok")))
@@ -263,9 +239,7 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- sales
 
-def build_sales_fact(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                     hot: tuple[DataFrame, DataFrame] | None = None,
-                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def build_sales_fact(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with customer and product attributes, full name and profit
     (exact decimals, half-up to 2 places).
 
@@ -277,12 +251,7 @@ def build_sales_fact(orders: DataFrame, customers: DataFrame, products: DataFram
     cust = customers.select("customer_id", "first_name", "last_name", "country", "state",
                             "loyalty_points")
     prod = products.select("product_id", "product_name", "category", "brand", "cost")
-    if hot is None:
-        hot = (hot_keys(orders, ["customer_id"], rows_per_task),
-               hot_keys(orders, ["product_id"], rows_per_task))
-    hot_c, hot_p = hot
-    wide = skew_safe_join(orders, cust, ["customer_id"], "inner", hot=hot_c)
-    wide = skew_safe_join(wide, prod, ["product_id"], "inner", hot=hot_p)
+    wide = orders.join(cust, "customer_id").join(prod, "product_id")
     profit = F.round(F.col("total_amount") - F.col("quantity").cast("decimal(10,0)") * F.col("cost"), 2)
     return wide.select(
         *ORDER_COLUMNS, "first_name", "last_name", "country", "state", "loyalty_points",
@@ -292,17 +261,13 @@ def build_sales_fact(orders: DataFrame, customers: DataFrame, products: DataFram
 
 
 def curated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four curated tables, as lazy plans over the raw exports, plus the
-    hot customer and product keys of the orders (``hot_customers``,
-    ``hot_products``) for later joins on those keys."""
+    """The four curated tables, as lazy plans over the raw exports."""
     customers = clean_customers(spark, data_dir)
     products = clean_products(spark, data_dir)
     raw = raw_orders(spark, data_dir)
-    hot = hot_order_keys(raw)
     return {"customers": customers, "products": products,
             "orders": curate_orders(raw, customers, products),
-            "sales": build_sales_fact(orders_passing_field_rules(raw), customers, products, hot),
-            "hot_customers": hot[0], "hot_products": hot[1]}
+            "sales": build_sales_fact(orders_passing_field_rules(raw), customers, products)}
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import skew_safe_join
+from quarry.functions.cleaning import parse_integer, trim_spaces
+from quarry.operators.joins import hot_keys, skew_safe_join
 from quarry.operators.ordering import with_positions
 from quarry.operators.windows import rounded_mean
 from quarry.plans import retail
@@ -108,8 +109,7 @@ FROM t LEFT JOIN clean_customers c ON t.customer_id = c.customer_id
 
 def _orders_with_customer(tables: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     cust = tables["customers"].select("customer_id", *columns)
-    return skew_safe_join(tables["orders"], cust, ["customer_id"], "inner",
-                          hot=tables["hot_customers"])
+    return tables["orders"].join(cust, "customer_id")
 
 
 def segment_averages(joined: DataFrame) -> DataFrame:
@@ -168,13 +168,16 @@ WHERE c.city IS NOT NULL AND c.city <> '' GROUP BY c.city
 
 
 def orders_with_customer_segment(spark: SparkSession, data_dir: str,
-                                 rows_per_task: int = retail.ROWS_PER_TASK) -> DataFrame:
+                                 rows_per_task: int = 1_000_000) -> DataFrame:
     """Each curated order with its customer's segment and city. The join is
     salted on hot customer ids, so a wholesale customer's orders spread over
     many tasks; the rows equal those of a plain join."""
     tables = retail.curated_tables(spark, data_dir)
     cust = tables["customers"].select("customer_id", "segment", "city")
-    hot = retail.hot_order_keys(retail.raw_orders(spark, data_dir), rows_per_task)[0]
+    # Counted on the raw key column: no clean order is missing there, and no order is cleaned twice.
+    raw_ids = retail.raw_orders(spark, data_dir).select(
+        parse_integer(trim_spaces("customer_id")).alias("customer_id"))
+    hot = hot_keys(raw_ids, ["customer_id"], rows_per_task)
     return (skew_safe_join(tables["orders"], cust, ["customer_id"], "inner", hot=hot)
             .select("order_id", "customer_id", "segment", "city", "total_amount"))
 
@@ -296,7 +299,7 @@ def loyalty_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     values = customers.select("loyalty_points").distinct()
     ranks = with_positions(values, [F.desc("loyalty_points")], "pos").select(
         "loyalty_points", (F.col("pos") + 1).cast("int").alias("rank"))
-    return (skew_safe_join(customers, ranks, ["loyalty_points"], "inner", retail.ROWS_PER_TASK)
+    return (skew_safe_join(customers, ranks, ["loyalty_points"])
             .select("customer_id", "loyalty_points", "rank"))
 
 
@@ -383,8 +386,7 @@ def retail_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = retail.clean_customers(spark, data_dir)
     products = retail.clean_products(spark, data_dir)
     raw = retail.raw_orders(spark, data_dir)
-    checked = retail.orders_with_key_checks(retail.orders_passing_field_rules(raw), customers,
-                                            products, retail.hot_order_keys(raw))
+    checked = retail.orders_with_key_checks(retail.orders_passing_field_rules(raw), customers, products)
     resolved = F.col("customer_ok") & F.col("product_ok")
     order_counts = checked.agg(F.count(F.when(resolved, 1)).alias("clean_rows"),
                                F.count(F.when(~resolved, 1)).alias("orphan_rows"))
