@@ -1,28 +1,34 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Spark counts the four-character sequences of each language over all training
-text. From these counts the driver derives the models: for every known sequence
-one row of log probabilities, a column per language, in arrays sorted by packed
-sequence. A text gets the language whose model gives it the lowest cross-entropy
+text. From these counts come the models: for every known sequence one row of log
+probabilities, a column per language, in arrays sorted by packed sequence. If
+there are too many sequences for one machine's memory, only the frequent ones'
+rows are held there. The counts stay in shared storage and are read in blocks of
+sequences with the same two middle letters, which hold all that the probabilities
+of such sequences need besides the models of single letters and pairs; texts get
+the rows of their other sequences by joins. A text gets the language whose model gives it the lowest cross-entropy
 per character, and is rejected if even that is far above what the model gives its
 own training text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import SLICE_BYTES, map_batches, slices, texts
+from quarry.llm.batches import SLICE_BYTES, map_batches, slices, stored, texts
 
 ORDER = 4
 SYMBOLS = 1024  # letters are folded to this many codes; Latin letters keep codes of their own
-MAX_SEQUENCES = 4_000_000
+MAX_SEQUENCES = 4_000_000  # held in memory
+BLOCK_ROWS = 1 << 20
 DISCOUNT = 0.75
 HELD_SEQUENCES = 1 << 20
 
@@ -97,7 +103,11 @@ def count_sequences(labelled: DataFrame, text_col: str, lang_col: str) -> DataFr
 @dataclass
 class LanguageModels:
     """Per order, sorted sequences with log probabilities and sorted contexts with the
-    log weights that pass on to the next lower order; one column per language."""
+    log weights that pass on to the next lower order; one column per language.
+
+    Models of too many sequences have only the orders 1 and 2 like this. ``frequent`` then
+    has the sequences held in memory, after a first row that stands for all others, and
+    ``counts`` the stored counts of all sequences."""
 
     languages: list[str]
     known: list[tuple[np.ndarray, np.ndarray]]
@@ -105,12 +115,16 @@ class LanguageModels:
     floor: float
     mean: np.ndarray
     spread: np.ndarray
+    frequent: tuple[np.ndarray, np.ndarray] | None = None
+    counts: DataFrame | None = None
 
     def log_probabilities(self, packed: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Interpolated log probability of each sequence's last letter in each language."""
         if order == 0:
             return np.full((len(packed), len(self.languages)), self.floor, np.float32)
         keys, values = self.known[order - 1]
+        if not len(keys):
+            return self.log_probabilities(packed & ((1 << 10 * (order - 1)) - 1), order - 1)
         at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
         out = values[at]
         missing = np.flatnonzero(keys[at] != packed)
@@ -123,34 +137,60 @@ class LanguageModels:
             out[missing] = lower
         return out
 
-    def cross_entropy(self, packed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean negative log probability of each text per language, and its characters."""
+    def frequent_rows(self, packed: np.ndarray) -> np.ndarray:
+        """Each sequence's row in ``frequent``, 0 if it has none."""
+        keys = self.frequent[0]
+        at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
+        return np.where(keys[at] == packed, at, 0)
+
+    def cross_entropy(self, packed: np.ndarray, bounds: np.ndarray,
+                      others: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Mean negative log probability of each text per language, and its characters.
+        ``others`` has what ``other_sequences`` found for the texts."""
         n = np.diff(bounds)
         sums = np.zeros((len(n), len(self.languages)))
         full = np.flatnonzero(n)
-        if len(full):
+        if len(full) and self.frequent is None:
             sums[full] = np.add.reduceat(self.log_probabilities(packed), bounds[:-1][full], axis=0,
                                          dtype=np.float64)
+        elif len(full):
+            rows = self.frequent_rows(packed)
+            sums[full] = np.add.reduceat(self.frequent[1][rows], bounds[:-1][full], axis=0, dtype=np.float64)
+            there = np.flatnonzero(others.is_valid())
+            found = others.drop_null().flatten().to_numpy().reshape(len(there), -1)
+            # Equal texts share one entry, which is summed over all of them.
+            absent = np.concatenate([[0], np.cumsum(rows == 0)])
+            own = (absent[bounds[1:]] - absent[bounds[:-1]])[there]
+            sums[there] += found[:, :-1] * (own / found[:, -1])[:, None]
         return -sums / np.maximum(n, 1)[:, None], n
 
 
-def build_models(counts: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModels:
-    """Models from each language's sorted sequences and their counts."""
-    languages = [lang for lang, _, _ in counts]
-    if not languages:
-        return LanguageModels([], [], [], 0.0, np.zeros(0), np.zeros(0))
-    tables = [(keys, n.astype(np.float64)) for _, keys, n in counts]
+def by_language(counts: pa.Table, languages: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each language's sorted sequences and their counts."""
+    lang = pc.index_in(counts.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    keys, n = (counts.column(c).to_numpy() for c in ("sequence", "n"))
+    out = []
+    for i in range(len(languages)):
+        own = np.flatnonzero(lang == i)
+        own = own[np.argsort(keys[own])]
+        out.append((keys[own], n[own].astype(np.float64)))
+    return out
+
+
+def extended(base: LanguageModels, tables: list[tuple[np.ndarray, np.ndarray]],
+             order: int = ORDER) -> LanguageModels:
+    """The models with all orders up to ``order``, from each language's sorted sequences of
+    that length and their counts."""
     levels = [tables]  # highest order first; lower orders count distinct letters in front
-    for order in range(ORDER - 1, 0, -1):
-        levels.append([tuple(np.unique(keys & ((1 << 10 * order) - 1), return_counts=True))
+    for below in range(order - 1, len(base.known), -1):
+        levels.append([tuple(np.unique(keys & ((1 << 10 * below) - 1), return_counts=True))
                        for keys, _ in levels[-1]])
-    floor = -np.log(SYMBOLS)
-    models = LanguageModels(languages, [], [], floor, np.zeros(0), np.zeros(0))
-    for order, level in enumerate(reversed(levels), 1):
+    models = replace(base, known=[*base.known], contexts=[*base.contexts])
+    for order, level in enumerate(reversed(levels), len(base.known) + 1):
         known = np.unique(np.concatenate([keys for keys, _ in level]))
         contexts = np.unique(known >> 10)
-        weights = np.ones((len(contexts), len(languages)))
-        seen = np.zeros((len(known), len(languages)))
+        weights = np.ones((len(contexts), len(models.languages)))
+        seen = np.zeros((len(known), len(models.languages)))
         for column, (keys, n) in enumerate(level):
             own, at, kinds = np.unique(keys >> 10, return_inverse=True, return_counts=True)
             totals = np.bincount(at, weights=n)
@@ -160,36 +200,124 @@ def build_models(counts: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageMo
         whole = seen + weights[np.searchsorted(contexts, known >> 10)] * lower
         models.known.append((known, np.log(whole).astype(np.float32)))
         models.contexts.append((contexts, np.log(weights).astype(np.float32)))
-    own = [-models.log_probabilities(keys)[:, i].astype(np.float64) for i, (keys, _) in enumerate(tables)]
-    models.mean = np.array([np.average(x, weights=n) for x, (_, n) in zip(own, tables)])
-    models.spread = np.array([np.sqrt(np.average((x - m) ** 2, weights=n))
-                              for x, m, (_, n) in zip(own, models.mean, tables)])
     return models
 
 
+def own_sums(models: LanguageModels, tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Per language the characters of its own text and the sums of their negative log
+    probabilities and of the squares."""
+    own = [-models.log_probabilities(keys)[:, i].astype(np.float64) for i, (keys, _) in enumerate(tables)]
+    return np.array([(n.sum(), n @ x, n @ x ** 2) for x, (_, n) in zip(own, tables)])
+
+
+def with_limits(models: LanguageModels, sums: np.ndarray) -> LanguageModels:
+    """The models with mean and spread from ``own_sums``."""
+    mean = sums[:, 1] / sums[:, 0]
+    return replace(models, mean=mean, spread=np.sqrt(np.maximum(sums[:, 2] / sums[:, 0] - mean ** 2, 0)))
+
+
+def in_blocks(rows: DataFrame, blocks: int, column: str = "sequence"):
+    """Rows grouped by the two middle letters of their sequence, in ``blocks`` groups."""
+    middle = F.shiftright(column, 10).bitwiseAND((1 << 20) - 1)
+    return rows.withColumn("block", F.pmod(F.hash(middle), F.lit(blocks))).groupBy("block")
+
+
+def block_count(rows: int, languages: int) -> int:
+    return 1 + rows * max(languages // 8, 1) // BLOCK_ROWS
+
+
+def sequence_rows(wanted: DataFrame, counts: DataFrame, lower: LanguageModels, blocks: int) -> DataFrame:
+    """``sequence`` and ``logs``, its log probability in each language, for distinct sequences."""
+    sent = counts.sparkSession.sparkContext.broadcast(lower)
+
+    def score(known: pa.Table, asked: pa.Table) -> pa.Table:
+        keys, logs = asked.column("asked").to_numpy(), np.zeros(0, np.float32)
+        if len(keys):
+            tables = by_language(known, sent.value.languages)
+            logs = extended(sent.value, tables).log_probabilities(keys).ravel()
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * len(sent.value.languages)
+        return pa.table({"sequence": keys, "logs": pa.ListArray.from_arrays(ends, logs)})
+
+    wanted = wanted.select(F.col("sequence").alias("asked"))
+    return in_blocks(counts, blocks).cogroup(in_blocks(wanted, blocks, "asked")).applyInArrow(
+        score, "sequence long, logs array<float>")
+
+
 def train_models(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                  max_sequences: int = MAX_SEQUENCES) -> LanguageModels:
-    """Count all labelled text and build the models.
+    """Count all labelled text and build the models from all its sequences.
 
-    A language keeps the sequences that make up at least one part in
-    ``max_sequences / languages`` of its text, so that all languages together keep at
-    most ``max_sequences``, however much text there is. Without labelled text there are no
+    ``max_sequences`` says how many of them memory may hold, over all languages; it changes
+    where probabilities are looked up, not what they are. Without labelled text there are no
     languages, and every text is ``und``.
     """
-    counts = count_sequences(labelled, text_col, lang_col).persist()
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    share = max_sequences / max(totals.count(), 1)
-    kept = counts.join(totals, "lang").where(F.col("n") * share >= F.col("total")).select("lang", "sequence", "n")
-    table = kept.toArrow()
-    counts.unpersist()
-    lang = np.array(table.column("lang").to_pylist(), object)
-    keys, n = (table.column(c).to_numpy() for c in ("sequence", "n"))
-    out = []
-    for name in sorted(set(lang)):
-        own = np.flatnonzero(lang == name)
-        own = own[np.argsort(keys[own])]
-        out.append((name, keys[own], n[own]))
-    return build_models(out)
+    counts = stored(count_sequences(labelled, text_col, lang_col), "language-counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).persist()
+    sizes = totals.collect()
+    languages, size = sorted(r.lang for r in sizes), sum(r.kinds for r in sizes)
+    empty = LanguageModels(languages, [], [], -np.log(SYMBOLS), np.zeros(0), np.zeros(0))
+    if not languages:
+        return empty
+    if size <= max_sequences:
+        tables = by_language(counts.toArrow(), languages)
+        models = extended(empty, tables)
+        return with_limits(models, own_sums(models, tables))
+
+    def last(letters):
+        return F.col("sequence").bitwiseAND((1 << 10 * letters) - 1).alias("sequence")
+
+    pairs = counts.select("lang", last(3)).distinct().groupBy("lang", last(2)).agg(F.count("*").alias("n"))
+    lower = extended(empty, by_language(pairs.toArrow(), languages), 2)
+    blocks = block_count(size, len(languages))
+    sent = counts.sparkSession.sparkContext.broadcast(lower)
+
+    def measure(known: pa.Table) -> pa.Table:
+        tables = by_language(known, languages)
+        sums = own_sums(extended(sent.value, tables), tables)
+        return pa.table({"language": np.arange(len(languages)), **dict(zip(("n", "x", "xx"), sums.T))})
+
+    sums = (in_blocks(counts, blocks).applyInArrow(measure, "language long, n double, x double, xx double")
+            .groupBy("language").agg(F.sum("n"), F.sum("x"), F.sum("xx")).orderBy("language").collect())
+    # A language's sequences that make up at least one part in ``max_sequences / languages`` of its text.
+    often = (counts.join(F.broadcast(totals), "lang")
+             .where(F.col("n") * (max_sequences / len(languages)) >= F.col("total")).select("sequence").distinct())
+    table = sequence_rows(often, counts, lower, blocks).toArrow()
+    keys = table.column("sequence").to_numpy()
+    logs = table.column("logs").combine_chunks().flatten().to_numpy().reshape(len(keys), len(languages))
+    order = np.argsort(keys)
+    frequent = (np.concatenate([[-1], keys[order]]),
+                np.concatenate([np.zeros((1, len(languages)), np.float32), logs[order]]))
+    return replace(with_limits(lower, np.array(sums)[:, 1:]), frequent=frequent, counts=counts)
+
+
+def other_sequences(docs: DataFrame, models: LanguageModels, text_col: str) -> DataFrame:
+    """Add ``_others`` to each row: per language the summed log probabilities of the text's
+    sequences that memory doesn't hold, and last their number, over all equal texts."""
+    sent = docs.sparkSession.sparkContext.broadcast(replace(models, counts=None))
+
+    def run(batches):
+        codes = letter_codes()
+        for part in slices(batches, text_col):
+            packed, bounds = sequences(texts(part, text_col), codes)
+            absent = np.flatnonzero(sent.value.frequent_rows(packed) == 0)
+            text, packed = np.searchsorted(bounds, absent, "right") - 1, packed[absent]
+            order = np.lexsort((packed, text))
+            text, packed = text[order], packed[order]
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(packed, prepend=-1) != 0))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("_text").take(pa.array(text[new])), pa.array(packed[new]),
+                 pa.array(np.diff(new, append=len(text)))], ["_of", "sequence", "n"])
+
+    docs = docs.withColumn("_text", F.xxhash64(text_col))
+    found = stored(docs.select("_text", text_col).mapInArrow(run, "_of long, sequence long, n long"),
+                   "language-sequences")
+    blocks = block_count(found.count() + models.counts.count(), len(models.languages))
+    lower = replace(models, frequent=None, counts=None)
+    rows = sequence_rows(found.select("sequence").distinct(), models.counts, lower, blocks)
+    sums = [F.sum(F.col("n") * F.col("logs")[i].cast("double")) for i in range(len(models.languages))]
+    others = found.join(rows, "sequence").groupBy("_of").agg(
+        F.array(*sums, F.sum("n").cast("double")).alias("_others"))
+    return docs.join(others, F.col("_text") == F.col("_of"), "left")
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "text",
@@ -203,7 +331,10 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     its length. Null texts and those without a letter are ``und``, score 0, not
     accepted. Existing columns with the added names are replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
+    sent = docs.sparkSession.sparkContext.broadcast(replace(models, counts=None))
+    split = models.counts is not None
+    if split:
+        docs, drop = other_sequences(docs, models, text_col), (*drop, "_text", "_of", "_others")
 
     def start():
         codes, own = letter_codes(), sent.value
@@ -213,7 +344,8 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
             if not own.languages:
                 size = batch.num_rows
                 return [["und"] * size, np.zeros(size), np.zeros(size, bool)]
-            entropy, n = own.cross_entropy(*sequences(texts(batch, text_col), codes))
+            entropy, n = own.cross_entropy(*sequences(texts(batch, text_col), codes),
+                                           batch.column("_others") if split else None)
             best = entropy.argmin(axis=1)
             least = entropy[np.arange(len(best)), best]
             score = 1 / np.exp((least[:, None] - entropy) * np.minimum(n, 100)[:, None]).sum(axis=1)

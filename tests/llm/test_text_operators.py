@@ -197,6 +197,23 @@ def test_unknown_languages_and_texts_without_letters(spark):
     assert language_id.identify_language(odd, none).where("lang_pred = 'und'").count() == 5
 
 
+@pytest.mark.parametrize("held", [1, 300])
+def test_languages_do_not_depend_on_what_memory_holds(spark, held):
+    pick = random.Random(held)
+    letters = {"a": "abcdefgh", "b": "efghijkl", "c": [chr(0x4E00 + i) for i in range(400)]}
+    rows = [("".join(pick.choice([*letters[lang], " "]) for _ in range(pick.randint(1, 90))), lang)
+            for lang in "abc" for _ in range(80)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("Вж Щъ Юэ жщ" * 20,), ("abc",), ("abc",)], "text string")
+    asked = docs.select("text").limit(150).union(odd)
+    whole, split = (language_id.train_models(docs, max_sequences=n) for n in (10 ** 9, held))
+    assert split.mean == pytest.approx(whole.mean) and split.spread == pytest.approx(whole.spread)
+    expected, got = (sorted(map(tuple, language_id.identify_language(asked, m).collect()), key=key)
+                     for m in (whole, split))
+    assert [(r[0], r[1], r[3]) for r in got] == [(r[0], r[1], r[3]) for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected], abs=1e-4)
+
+
 def test_personal_data_patterns_and_repeats(spark):
     # Made-up contact data in the formats that the patterns describe.
     pick = random.Random(4)
