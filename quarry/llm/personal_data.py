@@ -2,16 +2,18 @@
 
 Patterns find well-formed emails, IP addresses, card numbers and phone numbers.
 The random field labels all tokens that hold a digit or an at sign; other tokens
-can't be part of such data. Neighbours share potentials, and so do distant tokens
-with the same digits or address, so that a number written once in full form
-marks its shorter or mistyped repeats. Loopy belief propagation runs over whole
-documents. Its potentials are learned from what the patterns find.
+can't be part of such data. Neighbours share potentials. All tokens of a text with
+the same address, or the same digit of the same number, hang on one hub, so that a
+number written once in full form marks its shorter or mistyped repeats anywhere in
+the text, also if it is written in groups. What the patterns find is certain. Loopy
+belief propagation runs over whole documents until the messages settle. Its
+potentials are learned from what the patterns find.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +27,10 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 FEATURES = 4096
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 20_000
-ROUNDS = 8
+NUMBER_DIGITS = 7  # that two numbers must share to be linked
+CERTAIN = 50.0
+SETTLED = 1e-4
+FREE_ROUNDS = 100  # messages that still swing then are damped more and more, so they come to rest
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -69,17 +74,36 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 @dataclass
 class Graph:
-    """Tokens of one or more texts with their features and links."""
-
-    spans: list[tuple[int, int]]
-    features: list[list[int]]
-    chain: list[tuple[int, int]]
-    skip: list[tuple[int, int]]
+    """Tokens of one or more texts with their features and links. ``chain`` links neighbours,
+    ``skip`` tokens and hubs; ``texts`` has the number of tokens and of hubs of each text."""
+
+    spans: list[tuple[int, int]] = field(default_factory=list)
+    features: list[list[int]] = field(default_factory=list)
+    chain: list[tuple[int, int]] = field(default_factory=list)
+    skip: list[tuple[int, int]] = field(default_factory=list)
+    texts: list[tuple[int, int]] = field(default_factory=list)
+    hubs: int = 0
+
+
+def add_number(places: dict[str, list[tuple[int, ...]]], run: list[tuple[int, str]]) -> None:
+    """Note which tokens of a run of neighbours hold each of the ``NUMBER_DIGITS`` digits that
+    start or end with a token."""
+    digits, owners = "".join(part for _, part in run), [node for node, part in run for _ in part]
+    starts, at = set(), 0
+    for _, part in run:
+        starts |= {at, at + len(part) - NUMBER_DIGITS}
+        at += len(part)
+    for start in starts:
+        if 0 <= start <= at - NUMBER_DIGITS:
+            end = start + NUMBER_DIGITS
+            places.setdefault(digits[start:end], []).append(tuple(owners[start:end]))
 
 
 def add_text(graph: Graph, text: str) -> None:
     """Add the text's tokens that hold a digit or at sign."""
-    last_of: dict[str, int] = {}
+    places: dict[str, list[tuple[int, ...]]] = {}
+    run: list[tuple[int, str]] = []
+    first, hubs = len(graph.spans), graph.hubs
     end, sign = 0, _SIGN.search(text)
     while sign:
         start, before = sign.start(), end
@@ -94,14 +118,45 @@ def add_text(graph: Graph, text: str) -> None:
             "bias", f"shape {shape[:12]}", f"first {token[0]}", f"digits {min(len(digits), 20)}",
             f"dots {min(token.count('.'), 4)}", f"at {'@' in token}", f"word {word[-1].lower() if word else ''}")])
         graph.spans.append((start, end))
-        if before and text[before:start].isspace():
+        near = before > 0 and text[before:start].isspace()
+        if near:
             graph.chain.append((node - 1, node))
-        key = digits[-7:] if len(digits) > 6 else token.lower().strip(".,;:!?") if "@" in token else None
-        if key:
-            if key in last_of:
-                graph.skip.append((last_of[key], node))
-            last_of[key] = node
+        if not near or "@" in token:
+            add_number(places, run)
+            run = []
+        if "@" in token:
+            places.setdefault(token.lower().strip(".,;:!?"), []).append((node,))
+        else:
+            run.append((node, digits))
         sign = _SIGN.search(text, end)
+    add_number(places, run)
+    shared = {tuple(sorted({*nodes})) for same in places.values() if len(same) > 1 for nodes in zip(*same)}
+    for nodes in sorted(shared):
+        if len(nodes) > 1:
+            graph.skip += [(node, graph.hubs) for node in nodes]
+            graph.hubs += 1
+    graph.texts.append((len(graph.spans) - first, graph.hubs - hubs))
+
+
+def token_labels(tokens: list[tuple[int, int]], spans: list[tuple[str, int, int]]) -> np.ndarray:
+    """The label of each token by the spans of one text that touch it, 0 without any."""
+    labels = np.zeros(len(tokens), int)
+    if len(tokens) and spans:
+        starts, ends = np.array(tokens).T
+        for label in range(len(KINDS), 0, -1):
+            own = np.array([(a, b) for kind, a, b in spans if kind == KINDS[label - 1]], int).reshape(-1, 2)
+            at = np.searchsorted(own[:, 1], starts, "right")
+            labels[np.append(own[:, 0], np.iinfo(int).max)[at] < ends] = label
+    return labels
+
+
+def with_hubs(graph: Graph, labels: np.ndarray) -> np.ndarray:
+    """The labels of tokens, then hubs. A hub is what any of its tokens is known to be."""
+    hubs = np.zeros(graph.hubs, int)
+    if graph.skip:
+        token, hub = np.array(graph.skip).T
+        np.maximum.at(hubs, hub, labels[token])
+    return np.concatenate([labels, hubs])
 
 
 def _sums(parts: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
@@ -123,23 +178,25 @@ class SkipChainField:
 
     @classmethod
     def learn(cls, graph: Graph, labels: np.ndarray, steps: int = 300, decay: float = 1e-3) -> SkipChainField:
-        """Maximise the pseudo-likelihood of the labels by adaptive gradient steps."""
+        """Maximise the pseudo-likelihood of the labels of tokens and hubs by adaptive gradient steps."""
         size = len(KINDS) + 1
         field = cls(np.zeros((FEATURES, size)), np.zeros((size, size)), np.zeros((size, size)))
         if not len(labels):
             return field
-        features, truth = np.array(graph.features), np.eye(size)[labels]
+        features, truth, tokens = np.array(graph.features), np.eye(size)[labels], len(graph.spans)
         links = []
         for pairs, table in ((graph.chain, field.chain), (graph.skip, field.skip)):
             ends = np.array(pairs, int).reshape(-1, 2)
+            ends[:, 1] += tokens * (table is field.skip)
             links.append((np.concatenate([ends, ends[:, ::-1]]), table))
         squares = [np.full_like(t, 1e-6) for t in (field.unary, field.chain, field.skip)]
         for _ in range(steps):
-            scores = field.unary[features].sum(axis=1)
+            scores = np.zeros(truth.shape)
+            scores[:tokens] = field.unary[features].sum(axis=1)
             for ends, table in links:
                 scores += _sums(table[labels[ends[:, 0]]], ends[:, 1], len(labels))
             error = (truth - _normal(scores)) / len(labels)
-            unary = _sums(np.repeat(error, features.shape[1], axis=0), features.ravel(), FEATURES)
+            unary = _sums(np.repeat(error[:tokens], features.shape[1], axis=0), features.ravel(), FEATURES)
             slopes = [unary] + [_sums(error[ends[:, 1]], labels[ends[:, 0]], size) for ends, _ in links]
             for i, (table, slope, square) in enumerate(zip((field.unary, field.chain, field.skip), slopes, squares)):
                 slope = slope - decay * table / len(labels)
@@ -148,23 +205,38 @@ class SkipChainField:
                 table += 0.3 * slope / np.sqrt(square)
         return field
 
-    def beliefs(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each token, by ``ROUNDS`` rounds of messages."""
-        n = len(graph.spans)
-        if not n:
+    def beliefs(self, graph: Graph, known: np.ndarray) -> np.ndarray:
+        """Probability of each label for each token, given the tokens' ``known`` labels. Each
+        text's messages pass until they settle, whatever other texts there are."""
+        tokens, n = len(graph.spans), len(graph.spans) + graph.hubs
+        if not tokens:
             return np.zeros((0, len(KINDS) + 1))
-        unary = self.unary[np.array(graph.features, int).reshape(n, -1)].sum(axis=1)
-        one_way = np.array(graph.chain + graph.skip, int).reshape(-1, 2)
+        unary = np.zeros((n, len(KINDS) + 1))
+        unary[:tokens] = self.unary[np.array(graph.features)].sum(axis=1)
+        known = with_hubs(graph, known)
+        sure = np.flatnonzero(known)
+        unary[sure, known[sure]] += CERTAIN
+        skip = np.array(graph.skip, int).reshape(-1, 2) + [0, tokens]
+        one_way = np.concatenate([np.array(graph.chain, int).reshape(-1, 2), skip])
         source, target = np.concatenate([one_way, one_way[:, ::-1]]).T
-        potential = np.exp(np.concatenate([np.repeat(self.chain[None], len(graph.chain), axis=0),
-                                           np.repeat(self.skip[None], len(graph.skip), axis=0)] * 2))
-        reverse = np.roll(np.arange(len(source)), len(one_way))
-        sent = np.zeros((len(source), unary.shape[1]))
-        for _ in range(ROUNDS if len(source) else 0):
-            total = unary + _sums(sent, target, n)
-            outgoing = _normal(total[source] - sent[reverse])
-            sent = np.log(_normal(np.log(np.einsum("ea,eab->eb", outgoing, potential))) + 1e-30)
-        return _normal(unary + _sums(sent, target, n)) if len(source) else _normal(unary)
+        kind = np.tile(np.repeat([0, 1], [len(graph.chain), len(skip)]), 2)
+        potential = np.exp(np.stack([self.chain, self.skip]))
+        counts = np.array(graph.texts)
+        text = np.concatenate([np.repeat(np.arange(len(counts)), counts[:, i]) for i in (0, 1)])[source]
+        sent, active, step, rounds = np.zeros((len(source), unary.shape[1])), np.arange(len(source)), 1.0, 0
+        while len(active):
+            half = len(active) // 2  # a link's two directions stay in the same places of both halves
+            old = sent[active]
+            total = unary + _sums(old, target[active], n)
+            outgoing = _normal(total[source[active]] - np.roll(old, half, axis=0))
+            new = np.log(_normal(np.log(np.einsum("ea,eab->eb", outgoing, potential[kind[active]]))) + 1e-30)
+            sent[active] = new = old + step * (new - old)
+            moving = np.zeros(len(counts), bool)
+            moving[text[active[np.abs(np.exp(new) - np.exp(old)).max(axis=1) > SETTLED]]] = True
+            active = active[moving[text[active]]]
+            rounds += 1
+            step *= 0.9 if rounds > FREE_ROUNDS else 1
+        return _normal(unary + _sums(sent, target, n))[:tokens]
 
 
 def learn_field(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -174,17 +246,16 @@ def learn_field(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     share = min(1.0, sample / max(docs.count(), 1))
     drawn = docs.where(F.length(text_col) <= SAMPLE_CHARS).where(
         F.shiftrightunsigned(F.xxhash64(F.lit("sample"), id_col, text_col), 11) < F.lit(share * (1 << 53)))
-    graph, labels = Graph([], [], [], []), []
+    graph, labels = Graph(), [np.zeros(0, int)]
     for row in sorted(drawn.select(text_col).collect()):
         first = len(graph.spans)
         add_text(graph, row[0])
-        spans = pattern_spans(row[0])
-        labels += [next((1 + KINDS.index(k) for k, a, b in spans if a < end and start < b), 0)
-                   for start, end in graph.spans[first:]]
+        labels.append(token_labels(graph.spans[first:], pattern_spans(row[0])))
     # A repeat that the patterns miss is still what its other occurrences are.
-    for a, b in graph.skip + graph.skip[::-1]:
-        labels[a] = labels[b] = labels[a] or labels[b]
-    return SkipChainField.learn(graph, np.array(labels, int))
+    labels = with_hubs(graph, np.concatenate(labels))
+    for token, hub in graph.skip:
+        labels[token] = labels[token] or labels[len(graph.spans) + hub]
+    return SkipChainField.learn(graph, labels)
 
 
 def field_spans(text: str, tokens: list[tuple[int, int]], beliefs: np.ndarray,
@@ -241,16 +312,16 @@ def find_personal_data(docs: DataFrame, field: SkipChainField, text_col: str = "
 
         def apply(batch):
             values = texts(batch, text_col)
-            graph, bounds = Graph([], [], [], []), [0]
-            for text in values:
+            graph, bounds, known = Graph(), [0], [np.zeros(0, int)]
+            base = [pattern_spans(text) for text in values]
+            for text, spans in zip(values, base):
                 add_text(graph, text)
+                known.append(token_labels(graph.spans[bounds[-1]:], spans))
                 bounds.append(len(graph.spans))
-            beliefs = model.beliefs(graph)
-            base, every, clean = [], [], []
-            for text, a, b in zip(values, bounds, bounds[1:]):
-                spans = pattern_spans(text)
+            beliefs = model.beliefs(graph, np.concatenate(known))
+            every, clean = [], []
+            for text, spans, a, b in zip(values, base, bounds, bounds[1:]):
                 more = field_spans(text, graph.spans[a:b], beliefs[a:b], spans, least_belief) if b > a else []
-                base.append(spans)
                 every.append(sorted(spans + more, key=lambda s: (KINDS.index(s[0]), s[1])))
                 clean.append(redacted(text, every[-1]) if every[-1] else text)
             there = batch.column(text_col).is_valid().to_pylist()

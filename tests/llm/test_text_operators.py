@@ -243,6 +243,27 @@ def test_personal_data_patterns_and_repeats(spark):
     assert personal_data.find_personal_data(plain, personal_data.learn_field(plain)).where("size(spans) = 0").count() == 2
 
 
+def test_numbers_in_groups_mark_their_repeats_anywhere(spark):
+    # Made-up numbers: the well-formed ones are found by pattern, the others run into more digits.
+    pick = random.Random(5)
+    rows = []
+    for i in range(300):
+        card = next(c for c in iter(lambda: f"{pick.randrange(10 ** 15, 10 ** 16)}", "") if personal_data.luhn(c))
+        card = " ".join(card[j:j + 4] for j in range(0, 16, 4))
+        phone = f"+49 {pick.randint(30, 99)} {pick.randint(100, 999)} {pick.randint(100, 999)}"
+        rows.append((i, f"paid with {card} and call {phone} in room {i}, " + (
+            f"card {card} 20250 {i} or {phone} 1234 5678 9" if i % 3 == 0 else "thanks")))
+    card, phone = "4111 1111 1111 1111", "+49 30 123 456"
+    far = f" then {card} 20250 and {phone} 1234 5678 9 came" * 40
+    rows += [(1000, far + f" with {card} or {phone} now"), (1001, "in 2019 2020 2021 2022 we had 12 of 30")]
+    docs = table(spark, rows)
+    out = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    got = {r.doc_id: r for r in out.where("doc_id >= 1000").collect()}
+    assert len(got[1000].base_spans) == 2
+    assert "1111" not in got[1000].redacted_text and "123 456" not in got[1000].redacted_text
+    assert not got[1001].spans
+
+
 def test_sketches_estimate_sets(spark):
     a, b = " ".join(f"w{i}" for i in range(3000)), " ".join(f"w{i}" for i in range(1500, 4500))
     rows = spark.createDataFrame([(a, b), (a, a), (None, "  "), ("x", "y")], "a string, b string")
