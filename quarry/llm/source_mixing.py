@@ -4,8 +4,9 @@ Each source gets a word budget. Whole epochs of the source come first; what is
 left of the budget is drawn by Efraimidis-Spirakis sampling: a document's key is
 an exponential variate divided by its quality weight, and the documents with the
 smallest keys are taken until their running size fills the budget. The running
-size is summed over key ranges first and over single documents only in the one
-range where the budget ends, so no task sorts a whole source.
+size is summed over key ranges first, then over the parts of the one range where
+the budget ends, and over single documents only in the part where it ends, so no
+task sorts a whole source.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import stored
 
-KEY_RANGES = 4096
+KEY_RANGES = 4096  # and parts of a range
+RATES = [2.0 ** i for i in range(-6, 4)]
 
 
 def word_count(text: Column) -> Column:
@@ -29,6 +31,26 @@ def quality_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.1), F.coalesce(1 - F.try_divide(rest, F.length(text)), F.lit(0.1)))
 
 
+def key_place(key: Column) -> Column:
+    """Where a key lies among the ranges, from 0 to ``KEY_RANGES``.
+
+    Keys are exponential variates whose rate is the quality weight. The mean of the
+    distribution functions for ``RATES`` spreads the keys of each weight between the least
+    and twice the greatest rate: at most ``2 * len(RATES)`` in ``KEY_RANGES`` fall into one range.
+    """
+    return sum((1 - F.exp(-key * rate) for rate in RATES), F.lit(0.0)) * (KEY_RANGES / len(RATES))
+
+
+def budget_end(sums: DataFrame, place: str) -> DataFrame:
+    """Of rows with ``_source``, ``rest``, ``_before``, ``place`` and its ``sum``, the one per
+    source in which the running sum, from ``_before`` on, passes ``rest``."""
+    end = F.col("_before") + F.sum("sum").over(Window.partitionBy("_source").orderBy(place))
+    return (sums.withColumn("_end", end)
+            .where((F.col("rest") > 0) & (F.col("_end") > F.col("rest"))
+                   & (F.col("_end") - F.col("sum") <= F.col("rest")))
+            .withColumn("_before", F.col("_end") - F.col("sum")).drop("_end", "sum"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """Budgets of sources with columns ``source`` and ``source_size``.
 
@@ -74,8 +96,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), text), 11) + 1)
                / F.lit(float(1 << 53)))
     sized = docs.withColumns({"size": word_count(text), "_key": -F.log(uniform) / quality}).withColumn(
-        "_range", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES).cast("int"))
-    keys = stored(sized.select(F.col(source_col).alias("source"), "size", "_key", "_range"), "mix-keys")
+        "_range", key_place(F.col("_key"))).withColumns({
+            "_range": F.floor("_range").cast("int"),
+            "_part": F.floor((F.col("_range") - F.floor("_range")) * KEY_RANGES).cast("int")})
+    keys = stored(sized.select(F.col(source_col).alias("source"), "size", "_key", "_range", "_part"), "mix-keys")
 
     ranges = keys.groupBy("source", "_range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
@@ -84,33 +108,35 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     targets = (targets.withColumn("epochs", epochs)
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
 
-    # The range of each source in which the rest of its budget ends.
+    # The range of each source in which the rest of its budget ends, and the part of that range.
     t = targets.withColumnRenamed("source", "_source")
-    running = F.sum("range_size").over(Window.partitionBy("source").orderBy("_range"))
-    last = (ranges.withColumn("_end", running)
-            .join(t, F.col("source").eqNullSafe(F.col("_source")))
-            .where((F.col("rest") > 0) & (F.col("_end") > F.col("rest"))
-                   & (F.col("_end") - F.col("range_size") <= F.col("rest")))
-            .select("_source", F.col("_range").alias("_last"), "rest",
-                    (F.col("_end") - F.col("range_size")).alias("_start")))
+    last = budget_end(ranges.join(t, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "_source", "rest", F.lit(0).alias("_before"), "_range", F.col("range_size").alias("sum")), "_range")
+    last = last.withColumnRenamed("_range", "_last")
+    within = keys.join(last, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_last")))
+    parts = within.groupBy("_source", "_last", "rest", "_before", "_part").agg(F.sum("size").alias("sum"))
+    last = stored(budget_end(parts, "_part").withColumnRenamed("_part", "_last_part"), "mix-ends")
     # Within it, the last document that brings the sum nearer to the budget.
-    before = F.col("_start") + F.sum("size").over(
+    before = F.col("_before") + F.sum("size").over(
         Window.partitionBy("source").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    cuts = (keys.join(last, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_last")))
+    cuts = (keys.join(last, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_last"))
+                      & (F.col("_part") == F.col("_last_part")))
             .withColumn("_fits", before + F.col("size") / 2 <= F.col("rest"))
-            .groupBy("_source", "_last").agg(F.max(F.when(F.col("_fits"), F.col("_key"))).alias("_cut"))
+            .groupBy("_source", "_last", "_last_part").agg(F.max(F.when(F.col("_fits"), F.col("_key"))).alias("_cut"))
             .withColumnRenamed("_source", "_cut_source"))
     plan = (t.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
             .select("_source", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-                    "epochs", "_last", "_cut"))
+                    "epochs", "_last", "_last_part", "_cut"))
     plan = stored(plan, "mix-plan")
 
     drawn = (F.col("_range") < F.col("_last")) | (
-        (F.col("_range") == F.col("_last")) & (F.col("_key") <= F.col("_cut")))
+        (F.col("_range") == F.col("_last")) & ((F.col("_part") < F.col("_last_part")) | (
+            (F.col("_part") == F.col("_last_part")) & (F.col("_key") <= F.col("_cut")))))
     return (sized.join(plan, sized[source_col].eqNullSafe(plan["_source"]), "left")
             .withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"),
                           "copies": F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("long")})
-            .drop("_key", "_range", "_source", "_source_size", "_target", "epochs", "_last", "_cut"))
+            .drop("_key", "_range", "_part", "_source", "_source_size", "_target", "epochs", "_last", "_last_part",
+                  "_cut"))
 
 
 def document_mix(spark, data_dir: str) -> DataFrame:

@@ -291,6 +291,15 @@ def plain_targets(sizes, weights, most):
     return target
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.3, 1.0, 9.0])
+def test_mix_key_ranges_spread_documents_of_any_weight(spark, weight):
+    keys = spark.range(100_000).select((-F.log((F.col("id") + 1) / 100_000) / weight).alias("key"))
+    places = keys.select("key", F.floor(source_mixing.key_place(F.col("key"))).alias("place"))
+    assert places.groupBy("place").count().agg(F.max("count")).first()[0] < 1000
+    ordered = [r.place for r in places.orderBy("key").collect()]
+    assert ordered == sorted(ordered)
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(8)
     sources = ["big"] * 3000 + ["b", "c", "tiny", None] * 100 + ["é"]
