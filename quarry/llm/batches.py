@@ -6,12 +6,13 @@ memory follows its longest text and not the number of rows in an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,14 @@ def filtered(docs: DataFrame, added: Sequence[str], operator: Callable[[DataFram
         *[f"`{aside.get(c, c)}` as `{c}`" for c in docs.columns])
 
 
+def set_aside(df: DataFrame, gone: Collection[str]) -> tuple[Column, list[Column]]:
+    """All columns of ``df`` but those in ``gone`` (lower case) as one column ``row``, so that no
+    name of theirs can clash with an operator's own, and the columns that restore them from it."""
+    names = [c for c in df.columns if c.lower() not in gone]
+    row = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
+    return row.alias("row"), [F.col(f"row.c{i}").alias(c) for i, c in enumerate(names)]
+
+
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The column's strings, null as empty."""
     return pc.fill_null(batch.column(column), "").to_pylist()
