@@ -65,14 +65,6 @@ def parse_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Colum
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f"decimal({precision},{scale})"))
 
 
-def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
-    """Drop one leading ``$``, read every ``,`` as a decimal point, then
-    :func:`parse_decimal`. ``1,234.99`` therefore gives null."""
-    c = col_of(c)
-    unsigned = F.when(c.startswith("$"), F.substr(c, F.lit(2))).otherwise(c)
-    return parse_decimal(F.translate(unsigned, ",", "."), precision, scale)
-
-
 def parse_date(c: Column | str, layouts: list[tuple[str, str]] = DATE_LAYOUTS) -> Column:
     """First layout whose shape matches and that names a real date."""
     c = col_of(c)

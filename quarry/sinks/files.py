@@ -15,11 +15,6 @@ def write_single_text(lines: DataFrame, path: str, order: list[Column] | None =
     out.select("value").coalesce(1).write.text(path)
 
 
-def write_compacted(df: DataFrame, path: str, files: int = 1, fmt: str = "parquet") -> None:
-    """Write at most ``files`` files (no extra shuffle: partitions are merged)."""
-    df.coalesce(files).write.format(fmt).save(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return it read back: a lineage cut that
     survives lost executors, unlike an executor-local cache."""

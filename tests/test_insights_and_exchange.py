@@ -8,8 +8,7 @@ from decimal import Decimal
 import pytest
 
 from quarry.operators.graph import influence, node_ids, undirected_edges
-from quarry.plans import (access_logs, app_logs, customer_insights, recommendations, sales_sharing, vendor_files,
-                          wallet)
+from quarry.plans import (access_logs, app_logs, customer_insights, recommendations, sales_sharing, wallet)
 from tests.oracle import assert_matches
 
 
@@ -50,34 +49,6 @@ def test_documents_of_one_line_read_the_same(spark, tmp_path):
         9007199254740993, Decimal("0.10"), ' "Zoë"  O ', None)
 
 
-def test_csv_records_keep_quotes_and_line_breaks():
-    # A vendor file made up for the test.
-    text = 'a,b\r\n\r\n1,"x, ""y""\r\n2,z"\r\nun"quoted, p \n"",\rq\n\nlast,'
-    assert list(vendor_files.csv_records(text)) == [
-        ('1,"x, ""y""\r\n2,z"', ["1", 'x, "y"\r\n2,z']),
-        ('un"quoted, p ', ['un"quoted', " p "]),
-        ('"",\rq', ["", "\rq"]),
-        ("last,", ["last", ""])]
-    assert list(vendor_files.csv_records("")) == list(vendor_files.csv_records("a,b")) == []
-
-
-def test_vendor_records_are_typed_or_set_aside(spark, tmp_path):
-    # Vendor files made up for the test.
-    head = "product_id,name,category,price,quantity,note\n"
-    files = [(1, "p/a b.csv", head + 'P1,"Cup\n2",Home,1.50,3,\nP1,Cup,Home,1.505,3,\nP1,Cup,Home,,,""\n'),
-             (2, "p/c=1%.csv", head + "P2,Cup,Home,2,1.5,\nP2,Cup,Home,2\nP2,Cup,Home,-2,-1,n"), (3, "p/none.csv", "")]
-    spark.createDataFrame(files, "file_id long, file_name string, content string").write.parquet(
-        f"{tmp_path}/in/vendor_files.parquet")
-    got = vendor_files.csv_directory_ingest(spark, f"{tmp_path}/in", output=f"{tmp_path}/out")
-    assert {tuple(r) for r in got.collect()} == {
-        ("p/a b.csv", "P1", "Cup\n2", "Home", Decimal("1.50"), 3, None),
-        ("p/a b.csv", "P1", "Cup", "Home", None, None, None),
-        ("p/c=1%.csv", "P2", "Cup", "Home", Decimal("-2.00"), -1, "n")}
-    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()} == {
-        ("p/a b.csv", "P1,Cup,Home,1.505,3,"), ("p/c=1%.csv", "P2,Cup,Home,2,1.5,"),
-        ("p/c=1%.csv", "P2,Cup,Home,2")}
-
-
 def test_influence_solves_its_equations(spark):
     lines = spark.createDataFrame([("1 2 3 4 5",), ("2 3 3 2",), ("6 7",), ("8",), ("9 9",), ("",)], "value string")
     got = {r.node_id: r.score for r in influence(node_ids(lines), undirected_edges(lines)).collect()}

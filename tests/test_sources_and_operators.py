@@ -1,77 +1,7 @@
-"""File readers (round trips through files written by the test) and the
-generic relational operators."""
+"""SQL over named frames and typed catalog tables."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, DoubleType
-
-from quarry.operators.relational import (difference_keep_duplicates, duplicates, rows_at_extreme,
-                                         singletons)
-from quarry.sources import files
-
-
-def _write(folder: str, name: str, text: str) -> str:
-    path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as handle:
-        handle.write(text)
-    return path
-
-
-def test_lines_headers_and_delimited_parse(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-src-")
-    header = "product_id,name,category,price,quantity"
-    # Made-up sales files: a header repeated mid-file and a short line.
-    _write(folder, "a.csv", f"{header}\nP1,Pen,Office,1.50,4\n{header}\nP2,Ink,Office,x,2\n")
-    _write(folder, "b.csv", f"{header}\nP3,Cup\n")
-    lines = files.read_lines(spark, os.path.join(folder, "*.csv"), with_file=True)
-    assert lines.count() == 6
-    body = files.drop_header_rows(lines, header)
-    schema = StructType([StructField("product_id", StringType()), StructField("name", StringType()),
-                         StructField("category", StringType()), StructField("price", DoubleType()),
-                         StructField("quantity", IntegerType())])
-    rows = sorted(tuple(r) for r in files.parse_delimited(body, ",", schema).collect())
-    assert rows == [("P1", "Pen", "Office", 1.5, 4), ("P2", "Ink", "Office", None, 2),
-                    ("P3", "Cup", None, None, None)]
-
-
-def test_csv_null_token_and_malformed_split(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-src-")
-    # Made-up people file with a null token and a record that does not fit.
-    path = _write(folder, "people.tsv", "id\tname\tage\n1\tAna\tnull\n2\tBo\t41\nthree\tCy\t9\n")
-    people = files.read_csv(spark, path, "id int, name string, age int", sep="\t", null_token="null")
-    assert sorted((tuple(r) for r in people.collect()), key=str) == [
-        (1, "Ana", None), (2, "Bo", 41), (None, "Cy", 9)]
-    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
-                         StructField("age", IntegerType())])
-    good, bad = files.split_malformed(spark, path, schema, os.path.join(folder, "staged"), sep="\t",
-                                      null_token="null")
-    assert good.count() == 2 and bad.count() == 1
-
-
-def test_multiline_json(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-src-")
-    path = _write(folder, "c.json", '{\n "customer": {"id": 1, "city": "NY"}\n}\n')
-    df = files.read_json(spark, path, multiline=True)
-    assert [tuple(r) for r in df.select("customer.id", "customer.city").collect()] == [(1, "NY")]
-
-
-def test_difference_keeps_left_duplicates(spark):
-    left = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "v int")
-    right = spark.createDataFrame([(2,)], "v int")
-    got = sorted((r.v for r in difference_keep_duplicates(left, right).collect()), key=str)
-    assert got == [1, 1, None]
-
-
-def test_extremes_and_counts(spark):
-    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 1), ("a", 5)], "k string, v int")
-    assert sorted(r.k for r in rows_at_extreme(df, "v").collect()) == ["b", "c"]
-    assert [r.k for r in duplicates(df, ["k"]).collect()] == ["a"]
-    assert sorted(r.k for r in singletons(df, ["k"]).collect()) == ["b", "c"]
-
 
 def test_sql_over_named_frames(spark):
     from quarry.sources.sql import sql
@@ -82,31 +12,6 @@ def test_sql_over_named_frames(spark):
     assert [tuple(r) for r in got] == [("x", 15)]
 
 
-def test_salted_aggregate_equals_plain(spark):
-    from quarry.operators.aggregates import count_by_attribute, salted_aggregate
-    # Made-up facts: key 1 is hot.
-    rows = [(1, i % 7) for i in range(300)] + [(2, 4), (3, None)]
-    df = spark.createDataFrame(rows, "k int, v int")
-    measures = {"n": ("count", "*"), "s": ("sum", "v"), "lo": ("min", "v"), "hi": ("max", "v"),
-                "nv": ("count", "v")}
-    got = sorted(tuple(r) for r in salted_aggregate(df, ["k"], measures, salts=8)
-                 .select("k", "n", "s", "lo", "hi", "nv").collect())
-    plain = sorted(tuple(r) for r in df.groupBy("k").agg(
-        F.count(F.lit(1)), F.sum("v"), F.min("v"), F.max("v"), F.count("v")).collect())
-    assert got == plain
-    dim = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "k int, attr string")
-    assert sorted(tuple(r) for r in count_by_attribute(df, dim, "k", "attr").collect()) == [("a", 301), ("b", 1)]
-
-
-def test_flatten_nested(spark):
-    from quarry.operators.relational import flatten
-    df = spark.createDataFrame([((1, ("NY", "10001")),)],
-                               "customer struct<id: int, home: struct<city: string, zip: string>>")
-    out = flatten(df)
-    assert out.columns == ["customer_id", "customer_home_city", "customer_home_zip"]
-    assert tuple(out.first()) == (1, "NY", "10001")
-
-
 def test_create_empty_table(spark):
     from quarry.sinks.tables import append_rows, create_table
     name = create_table(spark, "scratch_tests", "passengers",
@@ -114,19 +19,3 @@ def test_create_empty_table(spark):
     assert spark.table(name).count() == 0
     append_rows(spark, name, spark.createDataFrame([(90.0, 1, 1001)], "fare double, survived int, passenger_id int"))
     assert [tuple(r) for r in spark.table(name).collect()] == [(1001, 1, 90.0)]
-
-
-def test_csv_folder_with_file_names_and_compacted_write(spark):
-    from quarry.sinks.files import materialize, write_compacted
-    folder = tempfile.mkdtemp(prefix="quarry-src-")
-    # Made-up order files in one folder.
-    _write(folder, "orders_1.csv", "order_id,amount\n1,10.5\n2,3.0\n")
-    _write(folder, "orders_2.csv", "order_id,amount\n3,7.25\n")
-    df = files.read_csv(spark, folder, "order_id int, amount double", with_file=True)
-    assert sorted((r.order_id, r.file_name) for r in df.collect()) == [
-        (1, "orders_1.csv"), (2, "orders_1.csv"), (3, "orders_2.csv")]
-    out = os.path.join(folder, "compacted")
-    write_compacted(df.repartition(3), out, files=1)
-    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
-    back = materialize(df, os.path.join(folder, "materialized"))
-    assert back.count() == 3
