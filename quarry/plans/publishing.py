@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import retail
 from quarry.plans.retail_reports import spend_per_customer
 from quarry.session import fresh_path
-from quarry.sinks.files import write_single_text
+from quarry.sinks.files import materialize, write_single_text
 from quarry.sinks.tables import (append_rows, delete_where, publish_bucketed, publish_table,
-                                 qualified, table_storage, update_where, upsert)
+                                 qualified, rewrite, table_storage, update_where, upsert)
 
 NAMESPACE = "retail"
 CURATED_TABLES = ["customers", "products", "orders", "sales"]
@@ -139,6 +140,38 @@ def customer_spend_text_export(spark: SparkSession, data_dir: str, output: str |
     return spark.read.text(path)
 
 
+PERSONAL = ["first_name", "last_name", "customer_name"]
+
+
+def erase_customers(spark: SparkSession, customers: str, sales: str, cutoff: str) -> None:
+    """Erase every inactive customer without a sale on or after ``cutoff`` from both tables.
+
+    Names in the sales table become null; only months with such a customer's sales are rewritten.
+    The customers themselves go last, so an erasure that was interrupted can be run again."""
+    recent = spark.table(sales).where(F.col("order_date") >= F.lit(cutoff).cast("date"))
+    erased = materialize(spark.table(customers).where(~F.col("is_active")).select("customer_id")
+                         .join(recent, "customer_id", "left_anti"), fresh_path(spark, "erased_customers"))
+    named = reduce(Column.__or__, [F.col(c).isNotNull() for c in PERSONAL])
+    rewrite(spark, sales, spark.table(sales).where(named).join(erased, "customer_id", "left_semi"),
+            lambda rows: rows.join(erased.withColumn("_erased", F.lit(True)), "customer_id", "left").select(
+                *[F.when(F.col("_erased").isNull(), F.col(c)).alias(c) if c in PERSONAL else c for c in rows.columns]))
+    rewrite(spark, customers, erased, lambda rows: rows.join(erased, "customer_id", "left_anti"))
+
+
+def customer_data_erasure(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01",
+                          namespace: str = NAMESPACE) -> DataFrame:
+    """Publish the curated customers and, stored by month, the sales; then erase the personal data of
+    long inactive customers from both. Returns the sales table read back."""
+    customers = publish_table(retail.clean_customers(spark, data_dir), namespace, "customers_with_erasure")
+    orders = retail.orders_passing_field_rules(retail.raw_orders(spark, data_dir))
+    sales = retail.build_sales_fact(orders, spark.table(customers), retail.clean_products(spark, data_dir))
+    monthly = sales.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    name = publish_table(monthly.hint("rebalance", "order_year", "order_month"), namespace,
+                         "sales_with_erasure", partition_by=["order_year", "order_month"])
+    erase_customers(spark, customers, name, cutoff)
+    return spark.table(name).select(*sales.columns)
+
+
 # ------------------------------------------------- results stated in SQL
 
 RETAIL_CURATION_SQL = retail.SALES_FACT_SQL
@@ -162,3 +195,11 @@ CUSTOMER_SPEND_TEXT_EXPORT_SQL = f"""WITH {retail.CURATED_CTES}
 SELECT CAST(customer_id AS VARCHAR) || ',' || CAST(CAST(sum(total_amount) AS DECIMAL(22,2)) AS VARCHAR) AS value
 FROM clean_orders GROUP BY customer_id
 """
+CUSTOMER_DATA_ERASURE_SQL = f"""WITH {retail.CURATED_CTES},
+gone AS (SELECT customer_id FROM clean_customers WHERE is_active = false AND customer_id NOT IN (
+  SELECT customer_id FROM sales_fact WHERE order_date >= DATE '2026-01-01'))
+SELECT * REPLACE (CASE WHEN customer_id NOT IN (FROM gone) THEN first_name END AS first_name,
+                  CASE WHEN customer_id NOT IN (FROM gone) THEN last_name END AS last_name,
+                  CASE WHEN customer_id NOT IN (FROM gone) THEN customer_name END AS customer_name)
+FROM sales_fact
+"""

@@ -128,14 +128,13 @@ FROM t WHERE txn_date IS NOT NULL
 
 # -------------------------------------------------------------------- ledger
 
-LEDGER_SCHEMA = "txn_id bigint, account string, txn_date date, amount int"
+LEDGER_SCHEMA = "txn_id bigint, account string, txn_date date, amount int, month int"
 
 
-def load_month(spark: SparkSession, ledger: str, txns: DataFrame, month: int, year: int = YEAR) -> None:
+def load_month(spark: SparkSession, ledger: str, txns: DataFrame, month: int) -> None:
     """Append the month's transactions that the table ``ledger`` does not hold yet, so a
-    month can be loaded again. ``txns`` has the columns of the ledger."""
-    first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
-    in_month = F.col("txn_date").between(first, F.last_day(first))
+    month can be loaded again. Both tables are partitioned by month, and only that month is read."""
+    in_month = F.col("month") == month
     held = spark.table(ledger).where(in_month).select("txn_id")
     append_rows(spark, ledger, txns.where(in_month).join(held, "txn_id", "left_anti"))
 
@@ -153,12 +152,12 @@ def wallet_ledger_load(spark: SparkSession, data_dir: str, output: str | None =
     raw.where(txn_date().isNull()).write.parquet(f"{base}/quarantine")
     (with_txn_date(raw).select("txn_id", "account", "txn_date", "amount", F.month("txn_date").alias("month"))
      .write.partitionBy("month").parquet(f"{base}/dated"))
-    dated = spark.read.schema(f"{LEDGER_SCHEMA}, month int").parquet(f"{base}/dated")
-    ledger = create_table(spark, namespace, "ledger", LEDGER_SCHEMA)
+    dated = spark.read.schema(LEDGER_SCHEMA).parquet(f"{base}/dated")
+    ledger = create_table(spark, namespace, "ledger", LEDGER_SCHEMA, partition_by=["month"])
     for month in range(1, 13):
-        load_month(spark, ledger, dated.where(F.col("month") == month), month)
-    load_month(spark, ledger, dated.where(F.col("month") == 12), 12)  # as a retry of the last step would
-    return spark.table(ledger)
+        load_month(spark, ledger, dated, month)
+    load_month(spark, ledger, dated, 12)  # as a retry of the last step would
+    return spark.table(ledger).drop("month")
 
 
 WALLET_LEDGER_SQL = """
