@@ -45,16 +45,20 @@ def undirected_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     return both.distinct()
 
 
-def hop_distances(spark: SparkSession, edges: DataFrame, source: int, max_hops: int) -> DataFrame:
-    """``node_id, hops`` for every node within ``max_hops`` of ``source``."""
+def hops_from(sources: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+    """``source, node_id, hops`` for every node within ``max_hops`` of each source (column ``node_id``
+    of ``sources``), itself with 0. All searches advance together, one join per hop.
+
+    Each frontier stays on the left of the join, where a node with very many links is split."""
+    spark = edges.sparkSession
     base = fresh_path(spark, "hop_distances")
-    edges = materialize(edges.repartition("src"), f"{base}/edges")
-    start = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"), F.lit(0).alias("hops"))
+    edges = materialize(edges, f"{base}/edges")
+    start = sources.select(F.col("node_id").alias("source"), "node_id", F.lit(0).alias("hops")).distinct()
     visited = frontier = materialize(start, f"{base}/hop-0")
     for hop in range(1, max_hops + 1):
         reached = (edges.join(frontier, edges["src"] == frontier["node_id"])
-                   .select(F.col("dst").alias("node_id")).distinct()
-                   .join(visited.select("node_id"), "node_id", "left_anti"))
+                   .select("source", F.col("dst").alias("node_id")).distinct()
+                   .join(visited.select("source", "node_id"), ["source", "node_id"], "left_anti"))
         frontier = materialize(reached.withColumn("hops", F.lit(hop)), f"{base}/hop-{hop}")
         if frontier.isEmpty():
             break
@@ -62,6 +66,37 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: int, max_hops:
     return visited
 
 
+def hop_distances(spark: SparkSession, edges: DataFrame, source: int, max_hops: int) -> DataFrame:
+    """``node_id, hops`` for every node within ``max_hops`` of ``source``."""
+    start = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"))
+    return hops_from(start, edges, max_hops).drop("source")
+
+
+def distance_bounds(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``least`` and ``most`` to the pairs ``a, b``: bounds on their distance from the distances
+    ``hub_id, node_id, hops`` of both to common hubs. Null if no hub reaches both."""
+    to_a = index.select("hub_id", F.col("node_id").alias("a"), F.col("hops").alias("hops_a"))
+    to_b = index.select("hub_id", F.col("node_id").alias("b"), F.col("hops").alias("hops_b"))
+    bounds = (pairs.select("a", "b").distinct().join(to_a, "a").join(to_b, ["hub_id", "b"]).groupBy("a", "b")
+              .agg(F.max(F.abs(F.col("hops_a") - F.col("hops_b"))).alias("least"),
+                   F.min(F.col("hops_a") + F.col("hops_b")).alias("most")))
+    return pairs.join(bounds, ["a", "b"], "left")
+
+
+def pair_distances(pairs: DataFrame, edges: DataFrame, index: DataFrame, max_hops: int) -> DataFrame:
+    """``a, b, hops`` of each pair, null beyond ``max_hops``. Where the bounds from the hubs in ``index``
+    meet, they are the answer; only the other pairs are searched, all together."""
+    spark = edges.sparkSession
+    bounded = materialize(distance_bounds(pairs, index).withColumn("least", F.when(F.col("a") == F.col("b"), 0).otherwise(
+        F.greatest("least", F.lit(1)))).withColumn("most", F.when(F.col("a") == F.col("b"), 0).otherwise(F.col("most"))),
+        fresh_path(spark, "pair_bounds"))
+    open_pairs = bounded.where("most is null or least < most")
+    found = hops_from(open_pairs.select(F.col("a").alias("node_id")), edges, max_hops).select(
+        F.col("source").alias("a"), F.col("node_id").alias("b"), F.col("hops").alias("found"))
+    known = F.when(F.col("least") == F.col("most"), F.col("most")).otherwise(F.col("found"))
+    return bounded.join(found, ["a", "b"], "left").select("a", "b", F.when(known <= max_hops, known).alias("hops"))
+
+
 def node_ids(lines: DataFrame, value: str = "value") -> DataFrame:
     """Distinct ``node_id`` of all ids in adjacency lines, with or without neighbours."""
     tokens = adjacency_tokens(lines, value).select(F.explode("tokens").alias("token"))

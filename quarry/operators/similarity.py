@@ -30,9 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_path
+from quarry.sinks.files import materialize
 
 
-def _item_stats(ratings: DataFrame, user: str, item: str, value: str) -> DataFrame:
+def item_stats(ratings: DataFrame, user: str = "user_id", item: str = "movie_id", value: str = "rating") -> DataFrame:
+    """Per user ``u`` and item ``i``: number, sum and sum of squares of the values that are not null."""
     return (ratings
             .where(F.col(value).isNotNull())
             .groupBy(F.col(user).alias("u"), F.col(item).alias("i"))
@@ -53,10 +55,13 @@ def co_rating_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie
                    value: str = "rating", block_size: int = 2048) -> DataFrame:
     """Per unordered item pair (``item_1 < item_2``): co-rating count and the
     three sums ``sxy``, ``sxx``, ``syy``. Rows with a null value are ignored."""
-    spark = ratings.sparkSession
-    path = fresh_path(spark, "co_rating_stats")
-    _item_stats(ratings, user, item, value).write.parquet(path)
-    blocked = _blocked(spark.read.parquet(path), block_size)
+    stats = materialize(item_stats(ratings, user, item, value), fresh_path(ratings.sparkSession, "co_rating_stats"))
+    return sums_within(stats, block_size)
+
+
+def sums_within(stats: DataFrame, block_size: int = 2048) -> DataFrame:
+    """The sums of :func:`co_rating_sums` from stored :func:`item_stats`."""
+    blocked = _blocked(stats, block_size)
     # Left copy of a row in block a goes to every block pair (a, b >= a);
     # right copy of a row in block b goes to every block pair (a <= b, b).
     left = (blocked
@@ -73,6 +78,25 @@ def co_rating_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie
         right,
         (left.u == right.u) & (left.pa == right.pa) & (left.pb == right.pb)
         & ((left.pa < left.pb) | (left.li < right.ri)))
+    return _summed(joined)
+
+
+def sums_between(added: DataFrame, earlier: DataFrame, block_size: int = 2048) -> DataFrame:
+    """The same sums over pairs of one row in ``added`` and one in ``earlier``, both stored
+    :func:`item_stats`. Each block of a user's added items meets each block of the earlier ones."""
+    a, b = _blocked(added, block_size), _blocked(earlier, block_size)
+    blocks = a.select("u", F.col("nb").alias("na")).distinct().join(b.select("u", "nb").distinct(), "u")
+    left = (a.drop("nb").join(blocks, "u").withColumn("pb", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
+            .select("u", F.col("blk").alias("pa"), "pb", F.col("i").alias("li"), F.col("c").alias("lc"),
+                    F.col("s").alias("ls"), F.col("q").alias("lq")))
+    right = (b.drop("nb").join(blocks, "u").withColumn("pa", F.explode(F.sequence(F.lit(0), F.col("na") - 1)))
+             .select("u", "pa", F.col("blk").alias("pb"), F.col("i").alias("ri"), F.col("c").alias("rc"),
+                     F.col("s").alias("rs"), F.col("q").alias("rq")))
+    return _summed(left.join(right, ["u", "pa", "pb"]).where("li <> ri"))
+
+
+def _summed(joined: DataFrame) -> DataFrame:
+    """Sums per unordered pair of joined item rows."""
     lo_first = F.col("li") < F.col("ri")
 
     def pick(when_left: Column, when_right: Column) -> Column:

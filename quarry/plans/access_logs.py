@@ -314,3 +314,41 @@ SELECT CAST(started AS DATE) AS day, count(*) AS sessions, count(product) AS wit
        count(cart) AS with_cart, count(bought) AS with_checkout
 FROM p LEFT JOIN c USING (ip, sid) LEFT JOIN k USING (ip, sid) GROUP BY 1
 """
+
+
+# ------------------------------------------------------- visitors of any period
+
+# 2 ** 14 registers: a standard error of 0.8% in at most 16 KB a day.
+SUMMARY_BITS = 14
+
+
+def store_daily_visitors(requests: DataFrame, folder: str) -> None:
+    """Add a summary of the different ips of each day in ``requests`` to ``folder``. Several summaries of
+    a day, as from lines that came later, count as one; earlier ones are left as they are."""
+    (requests.groupBy(_utc_day(F.col("ts")).alias("day")).agg(F.hll_sketch_agg("ip", SUMMARY_BITS).alias("ips"))
+     .write.mode("append").parquet(folder))
+
+
+def visitors_in_spans(summaries: DataFrame, spans: DataFrame) -> DataFrame:
+    """``first, last, approx_ips``: about how many different ips came in each span of days, both ends
+    included, from the stored summaries alone."""
+    days = spans.select("first", "last", F.explode(F.sequence("first", "last")).alias("day"))
+    merged = days.join(summaries, "day").groupBy("first", "last").agg(F.hll_union_agg("ips").alias("ips"))
+    return merged.select("first", "last", F.hll_sketch_estimate("ips").alias("approx_ips"))
+
+
+def rolling_visitors_approx(spark: SparkSession, data_dir: str, days: int = 7, output: str | None = None) -> DataFrame:
+    """Different ips in the week up to each day that has requests, within a few percent. The daily
+    summaries stay in ``output`` (default: a new folder) and answer any other period too."""
+    folder = output or fresh_path(spark, "daily_visitors")
+    store_daily_visitors(valid_requests(spark, data_dir), folder)
+    summaries = spark.read.parquet(folder)
+    weeks = summaries.select(F.date_sub("day", days - 1).alias("first"), F.col("day").alias("last")).distinct()
+    return visitors_in_spans(summaries, weeks).select(F.col("last").alias("day"), "approx_ips")
+
+
+ROLLING_VISITORS_EXACT_SQL = "WITH v AS (" + VALID_REQUESTS_SQL + """),
+d AS (SELECT DISTINCT CAST(ts AS DATE) AS day, ip FROM v)
+SELECT a.day, count(DISTINCT b.ip) AS approx_ips
+FROM (SELECT DISTINCT day FROM d) a JOIN d b ON b.day BETWEEN a.day - 6 AND a.day GROUP BY 1
+"""

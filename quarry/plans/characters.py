@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import degrees, hop_distances, influence, node_ids, undirected_edges
+from quarry.operators.graph import degrees, hop_distances, hops_from, influence, node_ids, undirected_edges
+from quarry.session import fresh_path
+from quarry.sinks.files import materialize
 from quarry.sources.tables import read_table
 
 
@@ -108,3 +110,22 @@ def character_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "character_names").select("node_id", "name")
     return (influence(node_ids(links), undirected_edges(links)).join(names, "node_id", "left")
             .select("node_id", "name", "score"))
+
+
+def character_hub_distances(spark: SparkSession, data_dir: str, k: int = 20, max_hops: int = 10,
+                            output: str | None = None) -> DataFrame:
+    """Distances of all characters to the ``k`` with the most links, stored at ``output`` (default: a new
+    folder) as an index: it bounds the distance between any two characters without a search."""
+    lines = _links(spark, data_dir)
+    hubs = degrees(lines).orderBy(F.desc("degree"), F.asc("node_id")).limit(k)
+    found = hops_from(hubs, undirected_edges(lines), max_hops).withColumnRenamed("source", "hub_id")
+    return materialize(found, output or fresh_path(spark, "hub_distances"))
+
+
+CHARACTER_HUB_DISTANCES_SQL = _EDGES_SQL.rstrip() + """,
+deg AS (SELECT TRY_CAST(tok[1] AS BIGINT) AS node_id, sum(len(tok) - 1) AS degree FROM t WHERE len(tok) > 0 GROUP BY 1),
+hubs AS (SELECT node_id FROM deg WHERE node_id IS NOT NULL ORDER BY degree DESC, node_id LIMIT 20),
+walk(hub_id, node_id, hops) AS (SELECT node_id, node_id, 0 FROM hubs
+  UNION SELECT walk.hub_id, e.dst, walk.hops + 1 FROM walk JOIN e ON walk.node_id = e.src WHERE walk.hops < 10)
+SELECT hub_id, node_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1, 2
+"""

@@ -59,7 +59,7 @@ def create_table(spark: SparkSession, namespace: str, table: str, schema: str,
     return publish_table(spark.createDataFrame([], schema), namespace, table, partition_by)
 
 
-def publish_bucketed(df: DataFrame, namespace: str, table: str, key: str, buckets: int) -> str:
+def publish_bucketed(df: DataFrame, namespace: str, table: str, key: str | list[str], buckets: int) -> str:
     """Replace the table with ``df`` hash-bucketed on ``key`` into ``buckets``
     buckets, sorted by ``key`` within each bucket. Two tables bucketed the
     same way join on ``key`` without a shuffle."""
