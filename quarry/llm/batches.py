@@ -6,7 +6,7 @@ memory follows its longest text and not the number of rows in an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +70,27 @@ def filtered(docs: DataFrame, added: Sequence[str], operator: Callable[[DataFram
         *[f"`{aside.get(c, c)}` as `{c}`" for c in docs.columns])
 
 
-def set_aside(df: DataFrame, gone: Collection[str]) -> tuple[Column, list[Column]]:
-    """All columns of ``df`` but those in ``gone`` (lower case) as one column ``row``, so that no
-    name of theirs can clash with an operator's own, and the columns that restore them from it."""
+def set_aside(df: DataFrame, gone: Collection[str], read: Mapping[str, str] | None = None) -> tuple[Column, list[Column]]:
+    """The columns of ``df`` as one column ``row``, so that no name of theirs can clash with an
+    operator's own, and the columns that restore them. Those in ``gone`` (lower case) are left out;
+    ``read`` maps names that the operator uses to columns that it takes beside ``row``."""
+    own = {column: name for name, column in (read or {}).items()}
     names = [c for c in df.columns if c.lower() not in gone]
-    row = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
-    return row.alias("row"), [F.col(f"row.c{i}").alias(c) for i, c in enumerate(names)]
+    held = [c for c in names if c not in own]
+    row = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(held)])
+    return row.alias("row"), [(F.col(own[c]) if c in own else F.col(f"row.c{held.index(c)}")).alias(c) for c in names]
+
+
+def apart(df: DataFrame, read: Mapping[str, str], added: Sequence[str],
+          operator: Callable[[DataFrame, tuple[str, ...]], DataFrame], drop: Sequence[str] = ()) -> DataFrame:
+    """Run ``operator`` on the columns in ``read`` under its own names, with all others set aside, and
+    append the columns ``added`` that it makes; existing ones of these names are replaced. It is also
+    told which of its columns ``drop`` leaves out."""
+    gone = {name.lower() for name in (*drop, *added)}
+    row, kept = set_aside(df, gone, read)
+    unused = tuple(name for name, column in read.items() if column.lower() in gone)
+    inner = df.select(row, *[F.col(f"`{column}`").alias(name) for name, column in read.items()])
+    return operator(inner, unused).select(*kept, *added)
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

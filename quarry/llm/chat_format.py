@@ -24,6 +24,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 # Splits text before byte-pair merging, as the rank files of this vocabulary expect.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTROL = re.compile(r"<\|(\\*im_(?:start|end)\|>)")
+# Merging looks ahead from every white space of a run, which a very long run doesn't survive.
+_LONG_SPACE = re.compile(r"\s{1000}")
 _ESCAPED = re.compile(r"<\|\\(\\*im_(?:start|end)\|>)")
 
 
@@ -57,10 +59,15 @@ class ChatCodec:
         self.encoding = tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.line = self.encoding.encode_ordinary("\n")
 
+    def text_ids(self, text: str) -> list[int]:
+        """Token ids of a text, which is cut within very long white space."""
+        cuts = [0, *(found.end() for found in _LONG_SPACE.finditer(text)), len(text)]
+        return [i for a, b in zip(cuts, cuts[1:]) for i in self.encoding.encode_ordinary(text[a:b])]
+
     def encode(self, role: str, text: str) -> tuple[list[int], np.ndarray]:
         """Token ids of one turn and its loss mask."""
-        head = [self.start, *self.encoding.encode_ordinary(escape_role(role)), *self.line]
-        body = self.encoding.encode_ordinary(escape(text))
+        head = [self.start, *self.text_ids(escape_role(role)), *self.line]
+        body = self.text_ids(escape(text))
         ids = [*head, *body, self.end, *self.line]
         edges = np.zeros(len(ids) + 1, np.int8)
         if role == "assistant":

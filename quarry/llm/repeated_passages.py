@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from quarry.llm.batches import map_batches, slices, utf8
+from quarry.llm.batches import apart, map_batches, slices, utf8
 from quarry.llm.word_hashes import SequenceHasher, mix, word_hashes
 
 WINDOW_WORDS = 35
@@ -175,8 +175,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_c
     joined by one space. Null, empty and shorter texts lose nothing. Repeated rows repeat
     each other. Existing columns with the added names are replaced.
     """
-    plan = Plan.of(window)
-    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_doc", F.xxhash64(id_col, text_col))
+    return apart(docs, {"text": text_col, "id": id_col}, ("n_words", "n_removed", "kept_text"),
+                 lambda own, unused: _removed(own, window, unused), drop)
+
+
+def _removed(docs: DataFrame, window: int, drop: tuple[str, ...]) -> DataFrame:
+    plan, text_col = Plan.of(window), "text"
+    docs = docs.withColumn("_doc", F.xxhash64("id", text_col))
 
     def find_stretches():
         hasher = SequenceHasher()

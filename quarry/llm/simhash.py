@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_batches, stored, utf8
+from quarry.llm.batches import apart, map_batches, stored, utf8
 from quarry.llm.components import component_roots
 
 BITS = 64
@@ -121,13 +121,15 @@ def one_per_group(docs: DataFrame, radius: int = 2, width: int = 3, seed: int =
                   text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` with one row of each near-duplicate group: that with the smallest
     id (null last). Of exact repeats of that row one stays."""
-    docs = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    rows = stored(fingerprints(docs.select(id_col, "_row", text_col), text_col, width, seed, (text_col,)),
-                  "simhash")
-    first = (rows.join(fingerprint_groups(rows, radius, id_col), "simhash").groupBy("root")
-             .agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_row"))).alias("first"))
-             .select(F.col("first._row").alias("_row")))
-    return docs.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    def first_rows(docs: DataFrame, _: tuple[str, ...]) -> DataFrame:
+        docs = docs.withColumn("key", F.xxhash64("id", "text"))
+        rows = stored(fingerprints(docs.select("id", "key", "text"), "text", width, seed, ("text",)), "simhash")
+        first = (rows.join(fingerprint_groups(rows, radius, "id"), "simhash").groupBy("root")
+                 .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+                 .select(F.col("first.key").alias("key")))
+        return docs.join(first, "key", "left_semi").dropDuplicates(["key"])
+
+    return apart(docs, {"text": text_col, "id": id_col}, (), first_rows)
 
 
 def document_near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import stored
+from quarry.llm.batches import apart, stored
 
 KEY_RANGES = 4096  # and parts of a range
 RATES = [2.0 ** i for i in range(-6, 4)]
@@ -91,9 +91,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     so reruns agree. Null text has size 0. Existing columns with the added names are
     replaced; a null source is a source of its own.
     """
-    text = F.col(text_col)
-    quality = quality_weight(text) if quality is None else quality
-    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), text), 11) + 1)
+    weighted, read = docs, {"text": text_col, "id": id_col, "source": source_col}
+    if quality is not None:
+        read["quality"] = "_" * (1 + max(map(len, docs.columns)))  # longer than any name there
+        weighted = docs.withColumn(read["quality"], quality)
+    return apart(weighted, read, ("size", "source_size", "target", "copies"),
+                 lambda own, _: _mixed(own, weights, most, seed), (read.get("quality", ""),))
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], most: float, seed: int) -> DataFrame:
+    text, source_col = F.col("text"), "source"
+    quality = F.col("quality") if "quality" in docs.columns else quality_weight(text)
+    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), text), 11) + 1)
                / F.lit(float(1 << 53)))
     sized = docs.withColumns({"size": word_count(text), "_key": -F.log(uniform) / quality}).withColumn(
         "_range", key_place(F.col("_key"))).withColumns({

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import apart
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULE_FIELDS = "host string, path string, verdict string"
 
@@ -59,7 +61,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
         F.coalesce(F.max(F.size(F.split("_rule_host", r"\."))), F.lit(0)),
         F.coalesce(F.max(F.size(F.split("_rule_path", "/")) - 1), F.lit(0))).first()
 
-    judged = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    return apart(pages, {"url": url_col}, ("host", "path", "rule", "verdict"),
+                 lambda own, _: _judged(own, rules, labels, folders, default))
+
+
+def _judged(pages: DataFrame, rules: DataFrame, labels: int, folders: int, default: str) -> DataFrame:
+    judged = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     sites = judged.select(F.col("host").alias("_host"), F.col("path").alias("_path")).distinct()
     split_host, split_path = F.split("_host", r"\."), F.split("_path", "/")
     suffixes = F.transform(

@@ -7,9 +7,12 @@ depend on the bytes alone, so all tasks and runs give a word the same hash.
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+# Sums of powers tell all shorter words apart in practice, but not some patterned longer ones.
+_LONG_WORD = 64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -52,8 +55,10 @@ def word_hashes(texts: list[bytes], hasher: SequenceHasher) -> tuple[np.ndarray,
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return (hasher.ranges(joined.astype(np.uint64), starts, ends),
-            np.searchsorted(starts, offsets))
+    hashes = hasher.ranges(joined.astype(np.uint64), starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_WORD).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(joined[starts[i]:ends[i]])
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int,
