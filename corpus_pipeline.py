@@ -6,10 +6,10 @@ Each stage takes and returns documents and is written before the next one reads
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import filtered, stored
+from quarry.llm.batches import set_aside, stored
 from quarry.llm.decontamination import find_contamination
 from quarry.llm.language_id import identify_language, train_models
 from quarry.llm.personal_data import find_personal_data, learn_field
@@ -17,10 +17,19 @@ from quarry.llm.simhash import one_per_group
 from quarry.llm.source_mixing import mix_sources
 
 
+def beside_text(docs: DataFrame, *more: str) -> tuple[DataFrame, list[Column]]:
+    """The text and ``more`` columns with all others set aside, so that none of their names clashes
+    with what a stage adds, and the columns that restore ``docs``."""
+    read = {name: name for name in ("text", *more)}
+    row, kept = set_aside(docs, (), read)
+    return docs.select(row, *read), kept
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text fits one of the languages that the labelled documents are in."""
     models = train_models(docs)
-    return filtered(docs, ("lang_pred", "score", "accepted"), lambda d: identify_language(d, models), "accepted")
+    own, kept = beside_text(docs)
+    return identify_language(own, models).where("accepted").select(*kept)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,21 +40,26 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages don't make up a twentieth of."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return filtered(docs, ("n_words", "n_hit", "items", "contaminated"),
-                    lambda d: find_contamination(d, benchmark), "not contaminated")
+    own, kept = beside_text(docs)
+    return find_contamination(own, benchmark).where("not contaminated").select(*kept)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
-    found = find_personal_data(docs, learn_field(docs))
-    return found.withColumns({"text": F.col("redacted_text"),
-                              "n_chars": F.length("redacted_text").cast("long")}).select(docs.columns)
+    own, kept = beside_text(docs)
+    found = find_personal_data(own, learn_field(docs), drop=("text",)).withColumnRenamed("redacted_text", "text")
+    return found.select(*kept).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mix takes them; ``epoch`` numbers the copies from 1."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch"))
+    """The documents as often as the mix takes them; ``epoch`` numbers the copies from 1. Where the
+    documents have such a column, underscores follow its name."""
+    own, kept = beside_text(docs, "doc_id", "source")
+    epoch = "epoch"
+    while epoch in map(str.lower, docs.columns):
+        epoch += "_"
+    return mix_sources(own).where("copies > 0").select(
+        *kept, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(epoch))
 
 
 STAGES = [
