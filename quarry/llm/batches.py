@@ -61,15 +61,6 @@ def map_batches(df: DataFrame, text_col: str | Sequence[str], added: str,
     return df.mapInArrow(run, StructType([*kept, *fields]))
 
 
-def filtered(docs: DataFrame, added: Sequence[str], operator: Callable[[DataFrame], DataFrame],
-             condition: str) -> DataFrame:
-    """The rows of ``docs`` for which ``condition`` holds on what ``operator`` adds. Columns
-    of ``docs`` that are named like the added ones are set aside meanwhile."""
-    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
-    return operator(docs.withColumnsRenamed(aside)).where(condition).selectExpr(
-        *[f"`{aside.get(c, c)}` as `{c}`" for c in docs.columns])
-
-
 def set_aside(df: DataFrame, gone: Collection[str], read: Mapping[str, str] | None = None) -> tuple[Column, list[Column]]:
     """The columns of ``df`` as one column ``row``, so that no name of theirs can clash with an
     operator's own, and the columns that restore them. Those in ``gone`` (lower case) are left out;
