@@ -70,16 +70,16 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_error_messages(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-16T00:00:00Z") -> DataFrame:
     """Dated ERROR lines from ``cutoff`` on whose message their service never logged as an
-    error before it. Lines whose first two tokens name no real time are ignored."""
+    error before it; lines without a service are one service. Lines whose first two tokens name no real time are ignored."""
     dated, _ = _layout(F.col("tokens"))
     time = F.concat_ws(" ", F.get("tokens", 0), F.get("tokens", 1), F.lit("+0000"))
     errors = (with_level(_lines(spark, data_dir)).where(dated & (F.col("level") == "ERROR"))
               .select("service", F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("logged_at"),
                       join_from(F.col("tokens"), 3).alias("message")))
     since = F.lit(cutoff).cast("timestamp")
-    known = errors.where(F.col("logged_at") < since).select("service", "message").distinct()
-    return errors.where(F.col("logged_at") >= since).join(known, ["service", "message"], "left_anti").select(
-        "service", "logged_at", "message")
+    known = errors.where(F.col("logged_at") < since).select(F.col("service").alias("by"), F.col("message").alias("old")).distinct()
+    return errors.where(F.col("logged_at") >= since).join(
+        known, F.col("service").eqNullSafe(F.col("by")) & (F.col("message") == F.col("old")), "left_anti")
 
 
 _TOKENS_SQL = r"""
@@ -119,6 +119,6 @@ e AS (SELECT service, try_strptime(tok[1] || ' ' || tok[2], '%Y-%m-%d %H:%M:%S')
       FROM l WHERE dated AND tok[3] = 'ERROR')
 SELECT service, logged_at, message FROM e
 WHERE logged_at >= TIMESTAMP '2026-03-16' AND NOT EXISTS (
-  SELECT 1 FROM e AS old WHERE old.service = e.service AND old.message = e.message
+  SELECT 1 FROM e AS old WHERE old.service IS NOT DISTINCT FROM e.service AND old.message = e.message
                                AND old.logged_at < TIMESTAMP '2026-03-16')
 """

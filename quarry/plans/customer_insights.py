@@ -88,3 +88,41 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_
        count(*) AS active_customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM active JOIN cohort USING (customer_id) JOIN size USING (cohort_month) GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------- orders with their time's customer details
+
+DETAILS = ["email", "is_active", "loyalty_points", "city", "segment", "valid_from"]
+
+
+def with_version_of_day(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each order with its customer's details as of its ``order_date``, and ``known_then``: the latest
+    version that began on or before that day, or the first one, with false, if all began later.
+
+    A customer's versions travel as one short list, so each order meets one row however many
+    versions there are, and a customer with very many orders is split like any other hot key."""
+    version = F.struct("valid_from", *[c for c in DETAILS if c != "valid_from"])
+    by_customer = versions.groupBy("customer_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    day = F.date_from_unix_date
+    begun = F.filter("versions", lambda v: day(F.floor(F.unix_seconds(v["valid_from"]) / 86400).cast("int")) <= F.col("order_date"))
+    return (orders.join(by_customer, "customer_id").withColumn("begun", F.size(begun))
+            .withColumn("version", F.get("versions", F.greatest(F.col("begun") - 1, F.lit(0))))
+            .select(*orders.columns, *[F.col(f"version.{c}").alias(c) for c in DETAILS], (F.col("begun") > 0).alias("known_then")))
+
+
+def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated orders with the customer details that were valid when they were placed, so that reports
+    on past sales don't change when a customer moves."""
+    versions = customer_versions(retail.valid_customers(retail.raw_customers(spark, data_dir)))
+    orders = retail.clean_orders(spark, data_dir).select("order_id", "customer_id", "order_date", "total_amount")
+    return with_version_of_day(orders, versions)
+
+
+POINT_IN_TIME_SALES_SQL = f"""WITH {retail.CURATED_CTES}, h AS ({CUSTOMER_HISTORY_SQL})
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount,
+       h.email, h.is_active, h.loyalty_points, h.city, h.segment, h.valid_from,
+       CAST(h.valid_from AS DATE) <= o.order_date AS known_then
+FROM clean_orders o JOIN h USING (customer_id)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY known_then DESC,
+  CASE WHEN known_then THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END) = 1
+"""

@@ -143,16 +143,16 @@ def city_sales_totals(spark: SparkSession, data_dir: str, output: str | None = N
     joined rows to the run folder, which cuts the lineage: the four outputs
     (orders partitioned by city, segment averages, top three customers,
     sales per city) are all derived from that one stored table instead of
-    re-running the curation four times. Returns sales per city read back.
+    re-running the curation four times. Orders of customers without a city
+    count in none of them. Returns sales per city read back.
     Files go to ``output`` (default: a new folder)."""
     tables = retail.curated_tables(spark, data_dir)
     base = output or fresh_path(spark, "city_sales")
     (_orders_with_customer(tables, ["first_name", "last_name", "city", "segment"])
-     .dropDuplicates(["order_id"]).na.drop(subset=retail.ORDER_COLUMNS)
+     .where("city <> ''").dropDuplicates(["order_id"]).na.drop(subset=retail.ORDER_COLUMNS)
      .write.parquet(f"{base}/joined_orders"))
     joined = spark.read.parquet(f"{base}/joined_orders")
-    (joined.where(F.col("city").isNotNull() & (F.col("city") != ""))
-     .hint("rebalance", "city").write.partitionBy("city").parquet(f"{base}/orders_by_city"))
+    (joined.hint("rebalance", "city").write.partitionBy("city").parquet(f"{base}/orders_by_city"))
     segment_averages(joined).write.parquet(f"{base}/segment_averages")
     names = joined.select("customer_id", "first_name", "last_name").distinct()
     top_customers(joined, names, 3).write.parquet(f"{base}/top_customers")

@@ -165,3 +165,44 @@ SELECT txn_id, account, txn_date, amount FROM (
   SELECT *, CAST(try_strptime('2026 ' || day, '%Y %b%d') AS DATE) AS txn_date FROM wallet_txns)
 WHERE txn_date IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- statements
+
+def monthly_account_statements(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """A statement for each account and month of the year, quiet months included: what came in and went
+    out, and the balance before and after. Null amounts count as transactions but add nothing.
+
+    Transactions are summed by account and month first, so an account is one list of at most twelve
+    sums, however busy it is."""
+    amount, zero = F.col("amount").cast("bigint"), F.lit(0).cast("bigint")
+    monthly = _txns(spark, data_dir).groupBy("account", F.month("txn_date").alias("number")).agg(
+        F.coalesce(F.sum(F.greatest(amount, zero)), zero).alias("positive"),
+        F.coalesce(F.sum(F.least(amount, zero)), zero).alias("negative"), F.count(F.lit(1)).alias("n"))
+    # ``greatest`` and ``least`` skip nulls, so a null amount adds 0.
+    accounts = monthly.groupBy("account").agg(F.collect_list(F.struct("number", "positive", "negative", "n")).alias("sums"))
+    rows = accounts.select("account", "sums", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("number"))
+    before = F.aggregate(F.filter("sums", lambda m: m["number"] < F.col("number")), zero,
+                         lambda total, m: total + m["positive"] + m["negative"])
+    own = F.get(F.filter("sums", lambda m: m["number"] == F.col("number")), 0)
+    parts = rows.select("account", F.make_date(F.lit(year), "number", F.lit(1)).alias("month"), before.alias("opening_balance"),
+                        *[F.coalesce(own[c], zero).alias(c) for c in ("positive", "negative", "n")])
+    return parts.select("account", "month", "opening_balance", F.col("positive").alias("positive_total"),
+                        F.col("negative").alias("negative_total"),
+                        (F.col("opening_balance") + F.col("positive") + F.col("negative")).alias("closing_balance"),
+                        F.col("n").alias("num_txns"))
+
+
+MONTHLY_ACCOUNT_STATEMENTS_SQL = _TXNS_SQL + """,
+d AS (SELECT * FROM t WHERE txn_date IS NOT NULL),
+g AS (SELECT account, CAST(m AS DATE) AS month FROM (SELECT DISTINCT account FROM d),
+             (SELECT unnest(generate_series(DATE '2026-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS m)),
+s AS (SELECT g.account, g.month,
+             CAST(coalesce(sum(amount) FILTER (txn_date < month), 0) AS BIGINT) AS opening_balance,
+             CAST(coalesce(sum(amount) FILTER (txn_date >= month AND txn_date < month + INTERVAL 1 MONTH AND amount > 0), 0) AS BIGINT) AS positive_total,
+             CAST(coalesce(sum(amount) FILTER (txn_date >= month AND txn_date < month + INTERVAL 1 MONTH AND amount < 0), 0) AS BIGINT) AS negative_total,
+             count(*) FILTER (txn_date >= month AND txn_date < month + INTERVAL 1 MONTH) AS num_txns
+      FROM g JOIN d USING (account) GROUP BY 1, 2)
+SELECT account, month, opening_balance, positive_total, negative_total,
+       opening_balance + positive_total + negative_total AS closing_balance, num_txns FROM s
+"""

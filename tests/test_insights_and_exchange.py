@@ -18,6 +18,8 @@ from tests.oracle import assert_matches
     (sales_sharing.sales_documents, sales_sharing.SALES_DOCUMENTS_SQL),
     (sales_sharing.curated_sql_report, sales_sharing.CURATED_SQL_REPORT_SQL),
     (access_logs.purchase_funnel, access_logs.PURCHASE_FUNNEL_SQL),
+    (customer_insights.point_in_time_sales, customer_insights.POINT_IN_TIME_SALES_SQL),
+    (wallet.monthly_account_statements, wallet.MONTHLY_ACCOUNT_STATEMENTS_SQL),
     (app_logs.new_error_messages, app_logs.NEW_ERROR_MESSAGES_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_matches_sql(spark, small_dir, job, sql):
@@ -77,3 +79,29 @@ def test_predictions_without_any_known_rating(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1, None)], "user_id long, movie_id long, rating int")
     recommendations.train_offsets(rows, str(tmp_path))
     assert recommendations.predict_ratings(rows, str(tmp_path)).first().predicted == 3.0
+
+
+def test_known_errors_without_a_service_are_not_new(spark, tmp_path):
+    # Log lines made up for the test.
+    rows = [(None, "2026-03-01 10:00:00 ERROR disk full"), (None, "2026-03-20 10:00:00 ERROR disk full"),
+            (None, "2026-03-20 11:00:00 ERROR disk lost"), ("a", "2026-03-20 12:00:00 ERROR disk full")]
+    spark.createDataFrame(rows, "service string, value string").write.parquet(f"{tmp_path}/app_log.parquet")
+    got = app_logs.new_error_messages(spark, str(tmp_path)).collect()
+    assert sorted((r.service or "", r.message) for r in got) == [("", "disk lost"), ("a", "disk full")]
+
+
+def test_all_city_outputs_leave_out_customers_without_a_city(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import retail_reports
+
+    for name in ("shop_customers", "shop_products", "shop_orders"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "shop_customers":  # every customer whose id ends in 7 loses the city
+            rows = rows.withColumn("city", F.when(~F.col("customer_id").endswith("7"), F.col("city")))
+        rows.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    totals = retail_reports.city_sales_totals(spark, f"{tmp_path}/in", output=f"{tmp_path}/out")
+    n = totals.groupBy().sum("num_orders").first()[0]
+    segments = spark.read.parquet(f"{tmp_path}/out/segment_averages").groupBy().sum("num_orders").first()[0]
+    assert 0 < segments <= n == spark.read.parquet(f"{tmp_path}/out/joined_orders").count()
+    assert n < retail_reports.orders_with_customer_segment(spark, f"{tmp_path}/in").count()
