@@ -1,4 +1,5 @@
-"""Customers over time: every version of their record, and how many keep ordering.
+"""Customers over time: every version of their record, how many keep ordering, and which
+accounts belong together.
 
 Inputs: the raw ``shop_customers``, ``shop_orders`` and ``shop_products`` exports.
 """
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.dedupe import first_per_key
+from quarry.operators.linked_groups import linked_groups
 from quarry.plans import retail
+from quarry.session import fresh_path
+from quarry.sinks.files import materialize
 from quarry.sinks.tables import publish_table
 
 NAMESPACE = "retail"
@@ -126,3 +130,33 @@ FROM clean_orders o JOIN h USING (customer_id)
 QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY known_then DESC,
   CASE WHEN known_then THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END) = 1
 """
+
+
+# ------------------------------------------------------------ accounts of one household or person
+
+def linked_accounts(customers: DataFrame) -> DataFrame:
+    """``customer_id``, ``group_id`` (the smallest id of the group) and ``group_size`` of each customer.
+    Equal emails, whatever their case, and equal last ten phone digits link accounts; links carry on."""
+    digits = F.right(F.regexp_replace("phone", "[^0-9]", ""), F.lit(10))
+    contacts = customers.select("customer_id", F.explode(F.array(
+        F.concat(F.lit("email "), F.lower("email")), F.concat(F.lit("phone "), digits))).alias("contact"))
+    grouped = (customers.select("customer_id").join(linked_groups(contacts, "customer_id", "contact"), "customer_id", "left")
+               .select("customer_id", F.coalesce("root", "customer_id").alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+
+
+def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated customers with the group of accounts that they belong to, so that one person or
+    household counts once."""
+    customers = retail.clean_customers(spark, data_dir).select("customer_id", "email", "phone")
+    return linked_accounts(materialize(customers, fresh_path(spark, "account_contacts")))
+
+
+LINKED_CUSTOMER_ACCOUNTS_SQL = "WITH RECURSIVE " + retail.CURATED_CTES + r""",
+contact AS (SELECT customer_id, 'email ' || lower(email) AS contact FROM clean_customers
+            UNION SELECT customer_id, 'phone ' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM clean_customers),
+link AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM contact a JOIN contact b USING (contact)),
+reach(a, b) AS (SELECT a, b FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a)
+SELECT a AS customer_id, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY 1
+"""
