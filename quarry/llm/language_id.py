@@ -1,15 +1,15 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Spark counts the four-character sequences of each language over all training
-text. From these counts come the models: for every known sequence one row of log
-probabilities, a column per language, in arrays sorted by packed sequence. If
-there are too many sequences for one machine's memory, only the frequent ones'
-rows are held there. The counts stay in shared storage and are read in blocks of
-sequences with the same two middle letters, which hold all that the probabilities
-of such sequences need besides the models of single letters and pairs; texts get
-the rows of their other sequences by joins. A text gets the language whose model gives it the lowest cross-entropy
-per character, and is rejected if even that is far above what the model gives its
-own training text.
+Spark counts the three-character sequences of each language over all training
+text; three code points fit into 63 bits, so every letter of every alphabet counts
+as itself. From these counts come the models: for every known sequence one row of log
+probabilities, a column per language, in arrays sorted by packed sequence. If these
+rows would take more memory than allowed, only the frequent ones are held there. The
+counts stay in shared storage and are read in blocks of sequences with the same middle
+letter, which hold all that the probabilities of such sequences need besides the model
+of single letters; texts get the rows of their other sequences by joins. A text gets the language whose model gives it the lowest cross-entropy
+per character, and is rejected if even that is far above what such a model gives
+text of its language that it was not built from.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import SLICE_BYTES, map_batches, slices, stored, texts
 
-ORDER = 4
-SYMBOLS = 1024  # letters are folded to this many codes; Latin letters keep codes of their own
-MAX_SEQUENCES = 4_000_000  # held in memory
+ORDER = 3
+BITS = 21  # of a code point
+LETTERS = 140_000  # about as many as Unicode has; a letter never seen gets this share
+MODEL_BYTES = 128 << 20  # of the models, in the memory of the driver and each Python worker
 BLOCK_ROWS = 1 << 20
 DISCOUNT = 0.75
 HELD_SEQUENCES = 1 << 20
@@ -35,13 +36,13 @@ HELD_SEQUENCES = 1 << 20
 
 @cache
 def letter_codes() -> np.ndarray:
-    """The code of each code point: 0 unless it is a letter, equal for both cases. Built
+    """The code of each code point: 0 unless it is a letter, else that of its lower case. Built
     once per Python worker."""
-    codes = np.zeros(0x110000, np.uint16)
+    codes = np.zeros(0x110000, np.int32)
     for point in range(0x110000):
         char = chr(point)
         if char.isalpha():
-            codes[point] = 1 + ord(char.lower()[0]) % (SYMBOLS - 1)
+            codes[point] = ord(char.lower()[0])
     return codes
 
 
@@ -59,17 +60,21 @@ def sequences(batch: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     code = np.concatenate([np.zeros(ORDER - 1, np.int64), code[keep].astype(np.int64)])
     packed = code[ORDER - 1:].copy()
     for back in range(1, ORDER):
-        packed += code[ORDER - 1 - back:len(code) - back] << (10 * back)
+        packed += code[ORDER - 1 - back:len(code) - back] << (BITS * back)
     # The space in front of a text belongs to the text before it.
-    bounds = kept[firsts]
-    return packed, np.minimum(bounds, len(packed))
+    bounds = np.minimum(kept[firsts], len(packed))
+    for known in range(1, ORDER):  # a text's first letters have only spaces before them
+        at = bounds[:-1] + known - 1
+        packed[at[at < bounds[1:]]] &= (1 << BITS * known) - 1
+    return packed, bounds
 
 
 def count_sequences(labelled: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``lang``, ``sequence`` and its count ``n`` over all rows with a language."""
+    """``lang``, ``sequence`` and its count ``n`` over all rows with a language; ``held`` counts it
+    in a fifth of the texts, drawn by their content."""
     def run(batches):
         codes = letter_codes()
-        held: dict[str, list] = {}
+        held: dict[tuple[str, bool], list] = {}
 
         def merged(parts):
             keys = np.concatenate([k for k, _ in parts])
@@ -78,26 +83,28 @@ def count_sequences(labelled: DataFrame, text_col: str, lang_col: str) -> DataFr
             at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             return keys[at], np.add.reduceat(counts, at)
 
-        def rows(lang, parts):
+        def rows(group, parts):
             keys, counts = merged(parts)
             return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)],
-                ["lang", "sequence", "n"])
+                [pa.array([group[0]] * len(keys), pa.string()), pa.array(keys), pa.array(counts),
+                 pa.array(counts * group[1])], ["lang", "sequence", "n", "held"])
 
         for part in slices(batches, text_col):
-            values, langs = texts(part, text_col), part.column(lang_col).to_pylist()
-            for lang in set(langs):
-                packed, _ = sequences([v for v, own in zip(values, langs) if own == lang], codes)
+            values = texts(part, text_col)
+            groups = list(zip(part.column(lang_col).to_pylist(), part.column("_drawn").to_pylist()))
+            for group in set(groups):
+                packed, _ = sequences([v for v, own in zip(values, groups) if own == group], codes)
                 if len(packed):
-                    held.setdefault(lang, []).append(np.unique(packed, return_counts=True))
-            for lang in [k for k, v in held.items() if sum(len(x) for x, _ in v) > HELD_SEQUENCES]:
-                yield rows(lang, held.pop(lang))
-        for lang, parts in held.items():
-            yield rows(lang, parts)
+                    held.setdefault(group, []).append(np.unique(packed, return_counts=True))
+            for group in [k for k, v in held.items() if sum(len(x) for x, _ in v) > HELD_SEQUENCES]:
+                yield rows(group, held.pop(group))
+        for group, parts in held.items():
+            yield rows(group, parts)
 
-    rows = labelled.select(text_col, lang_col).where(F.col(lang_col).isNotNull())
-    return (rows.mapInArrow(run, "lang string, sequence long, n long")
-            .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
+    drawn = (F.pmod(F.xxhash64(text_col), F.lit(5)) == 0).alias("_drawn")
+    rows = labelled.where(F.col(lang_col).isNotNull()).select(text_col, lang_col, drawn)
+    return (rows.mapInArrow(run, "lang string, sequence long, n long, held long")
+            .groupBy("lang", "sequence").agg(F.sum("n").alias("n"), F.sum("held").alias("held")))
 
 
 @dataclass
@@ -105,7 +112,7 @@ class LanguageModels:
     """Per order, sorted sequences with log probabilities and sorted contexts with the
     log weights that pass on to the next lower order; one column per language.
 
-    Models of too many sequences have only the orders 1 and 2 like this. ``frequent`` then
+    Models of too many sequences have only the first order like this. ``frequent`` then
     has the sequences held in memory, after a first row that stands for all others, and
     ``counts`` the stored counts of all sequences."""
 
@@ -124,16 +131,16 @@ class LanguageModels:
             return np.full((len(packed), len(self.languages)), self.floor, np.float32)
         keys, values = self.known[order - 1]
         if not len(keys):
-            return self.log_probabilities(packed & ((1 << 10 * (order - 1)) - 1), order - 1)
+            return self.log_probabilities(packed & ((1 << BITS * (order - 1)) - 1), order - 1)
         at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
         out = values[at]
         missing = np.flatnonzero(keys[at] != packed)
         if len(missing):
             rest = packed[missing]
-            lower = self.log_probabilities(rest & ((1 << 10 * (order - 1)) - 1), order - 1)
+            lower = self.log_probabilities(rest & ((1 << BITS * (order - 1)) - 1), order - 1)
             keys, values = self.contexts[order - 1]
-            at = np.minimum(np.searchsorted(keys, rest >> 10), len(keys) - 1)
-            lower += np.where((keys[at] == rest >> 10)[:, None], values[at], 0)
+            at = np.minimum(np.searchsorted(keys, rest >> BITS), len(keys) - 1)
+            lower += np.where((keys[at] == rest >> BITS)[:, None], values[at], 0)
             out[missing] = lower
         return out
 
@@ -165,13 +172,13 @@ class LanguageModels:
         return -sums / np.maximum(n, 1)[:, None], n
 
 
-def by_language(counts: pa.Table, languages: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each language's sorted sequences and their counts."""
+def by_language(counts: pa.Table, languages: list[str], column: str = "n") -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each language's sorted sequences with a count in ``column``, and these counts."""
     lang = pc.index_in(counts.column("lang"), pa.array(languages, pa.string())).to_numpy()
-    keys, n = (counts.column(c).to_numpy() for c in ("sequence", "n"))
+    keys, n = (counts.column(c).to_numpy() for c in ("sequence", column))
     out = []
     for i in range(len(languages)):
-        own = np.flatnonzero(lang == i)
+        own = np.flatnonzero((lang == i) & (n > 0))
         own = own[np.argsort(keys[own])]
         out.append((keys[own], n[own].astype(np.float64)))
     return out
@@ -183,29 +190,29 @@ def extended(base: LanguageModels, tables: list[tuple[np.ndarray, np.ndarray]],
     that length and their counts."""
     levels = [tables]  # highest order first; lower orders count distinct letters in front
     for below in range(order - 1, len(base.known), -1):
-        levels.append([tuple(np.unique(keys & ((1 << 10 * below) - 1), return_counts=True))
+        levels.append([tuple(np.unique(keys & ((1 << BITS * below) - 1), return_counts=True))
                        for keys, _ in levels[-1]])
     models = replace(base, known=[*base.known], contexts=[*base.contexts])
     for order, level in enumerate(reversed(levels), len(base.known) + 1):
         known = np.unique(np.concatenate([keys for keys, _ in level]))
-        contexts = np.unique(known >> 10)
+        contexts = np.unique(known >> BITS)
         weights = np.ones((len(contexts), len(models.languages)))
         seen = np.zeros((len(known), len(models.languages)))
         for column, (keys, n) in enumerate(level):
-            own, at, kinds = np.unique(keys >> 10, return_inverse=True, return_counts=True)
+            own, at, kinds = np.unique(keys >> BITS, return_inverse=True, return_counts=True)
             totals = np.bincount(at, weights=n)
             weights[np.searchsorted(contexts, own), column] = DISCOUNT * kinds / totals
             seen[np.searchsorted(known, keys), column] = (n - DISCOUNT) / totals[at]
-        lower = np.exp(models.log_probabilities(known & ((1 << 10 * (order - 1)) - 1), order - 1))
-        whole = seen + weights[np.searchsorted(contexts, known >> 10)] * lower
+        lower = np.exp(models.log_probabilities(known & ((1 << BITS * (order - 1)) - 1), order - 1))
+        whole = seen + weights[np.searchsorted(contexts, known >> BITS)] * lower
         models.known.append((known, np.log(whole).astype(np.float32)))
         models.contexts.append((contexts, np.log(weights).astype(np.float32)))
     return models
 
 
 def own_sums(models: LanguageModels, tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Per language the characters of its own text and the sums of their negative log
-    probabilities and of the squares."""
+    """Per language the characters that ``tables`` count and the sums of their negative log
+    probabilities in its model and of the squares."""
     own = [-models.log_probabilities(keys)[:, i].astype(np.float64) for i, (keys, _) in enumerate(tables)]
     return np.array([(n.sum(), n @ x, n @ x ** 2) for x, (_, n) in zip(own, tables)])
 
@@ -217,8 +224,8 @@ def with_limits(models: LanguageModels, sums: np.ndarray) -> LanguageModels:
 
 
 def in_blocks(rows: DataFrame, blocks: int, column: str = "sequence"):
-    """Rows grouped by the two middle letters of their sequence, in ``blocks`` groups."""
-    middle = F.shiftright(column, 10).bitwiseAND((1 << 20) - 1)
+    """Rows grouped by the middle letter of their sequence, in ``blocks`` groups."""
+    middle = F.shiftright(column, BITS).bitwiseAND((1 << BITS) - 1)
     return rows.withColumn("block", F.pmod(F.hash(middle), F.lit(blocks))).groupBy("block")
 
 
@@ -244,36 +251,47 @@ def sequence_rows(wanted: DataFrame, counts: DataFrame, lower: LanguageModels, b
 
 
 def train_models(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                 max_sequences: int = MAX_SEQUENCES) -> LanguageModels:
+                 max_bytes: int = MODEL_BYTES) -> LanguageModels:
     """Count all labelled text and build the models from all its sequences.
 
-    ``max_sequences`` says how many of them memory may hold, over all languages; it changes
-    where probabilities are looked up, not what they are. Without labelled text there are no
+    ``max_bytes`` says how much memory their rows may take, however many languages there are; it
+    changes where probabilities are looked up, not what they are. Without labelled text there are no
     languages, and every text is ``und``.
     """
     counts = stored(count_sequences(labelled, text_col, lang_col), "language-counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).persist()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.sum("held").alias("held"),
+                                        F.count("*").alias("kinds")).persist()
     sizes = totals.collect()
     languages, size = sorted(r.lang for r in sizes), sum(r.kinds for r in sizes)
-    empty = LanguageModels(languages, [], [], -np.log(SYMBOLS), np.zeros(0), np.zeros(0))
+    empty = LanguageModels(languages, [], [], -np.log(LETTERS), np.zeros(0), np.zeros(0))
     if not languages:
         return empty
-    if size <= max_sequences:
-        tables = by_language(counts.toArrow(), languages)
-        models = extended(empty, tables)
-        return with_limits(models, own_sums(models, tables))
+    # The limits come from models of the rest, asked for the held texts. A language whose texts are
+    # all on one side has too few to hold any, and is judged by all of them.
+    few = F.col("lang").isin([r.lang for r in sizes if r.held in (0, r.total)])
+    counts = counts.withColumn("held", F.when(few, F.col("n")).otherwise(F.col("held"))).withColumn(
+        "rest", F.when(few, F.col("n")).otherwise(F.col("n") - F.col("held")))
+    max_sequences = max_bytes // (8 + 4 * len(languages))
+    if 3 * size <= max_sequences:  # with their contexts and all shorter sequences
+        table = counts.toArrow()
+        all_text, rest, held = (by_language(table, languages, c) for c in ("n", "rest", "held"))
+        return with_limits(extended(empty, all_text), own_sums(extended(empty, rest), held))
 
     def last(letters):
-        return F.col("sequence").bitwiseAND((1 << 10 * letters) - 1).alias("sequence")
+        return F.col("sequence").bitwiseAND((1 << BITS * letters) - 1).alias("sequence")
 
-    pairs = counts.select("lang", last(3)).distinct().groupBy("lang", last(2)).agg(F.count("*").alias("n"))
-    lower = extended(empty, by_language(pairs.toArrow(), languages), 2)
+    def single_letters(column):
+        pairs = counts.where(F.col(column) > 0).select("lang", last(2)).distinct()
+        letters = pairs.groupBy("lang", last(1)).agg(F.count("*").alias("n"))
+        return extended(empty, by_language(letters.toArrow(), languages), 1)
+
+    lower = single_letters("n")
     blocks = block_count(size, len(languages))
-    sent = counts.sparkSession.sparkContext.broadcast(lower)
+    sent = counts.sparkSession.sparkContext.broadcast(single_letters("rest"))
 
     def measure(known: pa.Table) -> pa.Table:
-        tables = by_language(known, languages)
-        sums = own_sums(extended(sent.value, tables), tables)
+        sums = own_sums(extended(sent.value, by_language(known, languages, "rest")),
+                        by_language(known, languages, "held"))
         return pa.table({"language": np.arange(len(languages)), **dict(zip(("n", "x", "xx"), sums.T))})
 
     sums = (in_blocks(counts, blocks).applyInArrow(measure, "language long, n double, x double, xx double")
@@ -327,7 +345,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
 
     ``score`` is the softmax of the languages' cross-entropies over up to 100
     characters. A text is accepted if its cross-entropy is at most ``tolerance`` above
-    the mean of the language's training text plus ``deviations`` standard errors for
+    the mean of the language's held texts plus ``deviations`` standard errors for
     its length. Null texts and those without a letter are ``und``, score 0, not
     accepted. Existing columns with the added names are replaced.
     """

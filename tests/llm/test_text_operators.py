@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import math
 import random
 import re
 from collections import Counter
@@ -197,6 +198,50 @@ def test_unknown_languages_and_texts_without_letters(spark):
     assert language_id.identify_language(odd, none).where("lang_pred = 'und'").count() == 5
 
 
+def plain_models(texts_of, order=3):
+    """The cross-entropy of a text in each language by Kneser-Ney's formulas, one character at a time."""
+    def grams(text):
+        letters = "".join(c.lower() if c.isalpha() else " " for c in text).split()
+        padded = " " * (order - 1) + "".join(w + " " for w in letters)
+        return [padded[i:i + order] for i in range(len(padded) - order + 1)]
+
+    def entropy(text, lang):
+        levels = [Counter(g for t in texts_of[lang] for g in grams(t))]
+        for _ in range(order - 1):
+            levels.append(Counter(g[1:] for g in levels[-1]))
+
+        def probability(gram):
+            if not gram:
+                return 1 / language_id.LETTERS
+            level = levels[order - len(gram)]
+            same = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+            if not same:
+                return probability(gram[1:])
+            return (max(level[gram] - 0.75, 0) + 0.75 * len(same) * probability(gram[1:])) / sum(same)
+        found = [-math.log(probability(g)) for g in grams(text)]
+        return sum(found) / len(found)
+    return entropy
+
+
+def test_language_models_follow_the_formulas(spark):
+    pick = random.Random(8)
+    texts_of = {lang: ["".join(pick.choice(letters) for _ in range(pick.randint(1, 40))) for _ in range(12)]
+                for lang, letters in {"a": "abcdE -", "b": "cde1 fG", "c": "日本語𠀀文 d"}.items()}
+    docs = spark.createDataFrame([(t, lang) for lang, ts in texts_of.items() for t in ts], "text string, lang string")
+    models, plain = language_id.train_models(docs), plain_models(texts_of)
+    asked = ["abc", "d", "!de Fz", "日語 𠀀", "1 2 3 c"]
+    got, _ = models.cross_entropy(*language_id.sequences(asked, language_id.letter_codes()))
+    for text, row in zip(asked, got):
+        assert list(row) == pytest.approx([plain(text, lang) for lang in "abc"], rel=1e-4)
+
+
+def test_memory_of_the_models_is_bounded_in_bytes(spark):
+    pick = random.Random(6)
+    rows = [("".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(200)), f"l{i % 60}") for i in range(240)]
+    models = language_id.train_models(spark.createDataFrame(rows, "text string, lang string"), max_bytes=1 << 20)
+    assert sum(a.nbytes for a in models.frequent) <= (1 << 20) + 8 + 4 * 60
+
+
 @pytest.mark.parametrize("held", [1, 300])
 def test_languages_do_not_depend_on_what_memory_holds(spark, held):
     pick = random.Random(held)
@@ -206,7 +251,7 @@ def test_languages_do_not_depend_on_what_memory_holds(spark, held):
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
     odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("Вж Щъ Юэ жщ" * 20,), ("abc",), ("abc",)], "text string")
     asked = docs.select("text").limit(150).union(odd)
-    whole, split = (language_id.train_models(docs, max_sequences=n) for n in (10 ** 9, held))
+    whole, split = (language_id.train_models(docs, max_bytes=20 * n) for n in (10 ** 9, held))
     assert split.mean == pytest.approx(whole.mean) and split.spread == pytest.approx(whole.spread)
     expected, got = (sorted(map(tuple, language_id.identify_language(asked, m).collect()), key=key)
                      for m in (whole, split))
