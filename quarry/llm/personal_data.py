@@ -99,6 +99,16 @@ def add_number(places: dict[str, list[tuple[int, ...]]], run: list[tuple[int, st
             places.setdefault(digits[start:end], []).append(tuple(owners[start:end]))
 
 
+def word_before(text: str, start: int) -> str:
+    """The last word before ``start``, in lower case."""
+    reach = 24
+    while True:
+        words = text[max(0, start - reach):start].split()
+        if len(words) > 1 or reach >= start:
+            return words[-1].lower() if words else ""
+        reach *= 2
+
+
 def add_text(graph: Graph, text: str) -> None:
     """Add the text's tokens that hold a digit or at sign."""
     places: dict[str, list[tuple[int, ...]]] = {}
@@ -112,11 +122,10 @@ def add_text(graph: Graph, text: str) -> None:
         end = _TOKEN_END.search(text, sign.end()).start()
         token, node = text[start:end], len(graph.spans)
         digits = "".join(_DIGIT.findall(token))
-        shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W0-9]+", "a", token[:64]))
-        word = text[max(0, start - 24):start].split()
+        shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W0-9]+", "a", token))
         graph.features.append([crc32(f.encode()) % FEATURES for f in (
-            "bias", f"shape {shape[:12]}", f"first {token[0]}", f"digits {min(len(digits), 20)}",
-            f"dots {min(token.count('.'), 4)}", f"at {'@' in token}", f"word {word[-1].lower() if word else ''}")])
+            "bias", f"shape {shape}", f"first {token[0]}", f"digits {min(len(digits), 20)}",
+            f"dots {min(token.count('.'), 4)}", f"at {'@' in token}", f"word {word_before(text, start)}")])
         graph.spans.append((start, end))
         near = before > 0 and text[before:start].isspace()
         if near:

@@ -288,6 +288,11 @@ def test_personal_data_patterns_and_repeats(spark):
     assert personal_data.find_personal_data(plain, personal_data.learn_field(plain)).where("size(spans) = 0").count() == 2
 
 
+def test_the_word_before_a_token_counts_as_a_whole():
+    for text in ("", "Call ", "  ", "x Call" + " " * 99, "x " + "Ab" * 500 + " ", "Ab" * 500, " a b "):
+        assert personal_data.word_before(text + "123", len(text)) == (text.lower().split() or [""])[-1]
+
+
 def test_numbers_in_groups_mark_their_repeats_anywhere(spark):
     # Made-up numbers: the well-formed ones are found by pattern, the others run into more digits.
     pick = random.Random(5)
