@@ -11,27 +11,35 @@ Scale notes
   the sum and the sum of squares. The pair sums are bilinear, so they can be
   rebuilt exactly from these three numbers; repeated rows never multiply the
   join.
-* Pairs are enumerated per user. A user with many items would make one task
-  emit ``n*(n-1)/2`` rows, so each user's items are hashed into
-  ``ceil(n / block_size)`` blocks and the self-join runs per block pair
-  (a, b) with a <= b. Every unordered pair of distinct items is produced
-  exactly once and no task sees more than ``block_size**2`` pairs of one user.
-* The per-(user, item) table is written once as Parquet below the shared
-  folder: both sides of the self-join and the per-user block counts read
-  it, so the raw ratings are scanned and aggregated once, not once per
-  branch, and a lost executor re-reads it instead of re-aggregating.
-* The final aggregate is keyed by the item pair and partially aggregated
-  before the shuffle.
+* These rows are written once as Parquet below the shared folder, so the raw
+  ratings are scanned and aggregated once.
+* Items are hashed into blocks, and each pair of blocks is one group that gets
+  the rows of both. All co-ratings of an item pair thus meet in one group,
+  which adds them up on the spot: only ratings are shuffled, in short lists,
+  never pairs. There are many more pairs than ratings.
+* A group goes through its items a few at a time. Its memory follows the rows
+  of two blocks (``block_size`` each), however many pairs they form.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from quarry.session import fresh_path
 from quarry.sinks.files import materialize
 
+BLOCK_ROWS = 4_000_000
+CHUNK_PAIRS = 4_000_000
+STATS = ["u", "i", "c", "s", "q"]
+
 
 def item_stats(ratings: DataFrame, user: str = "user_id", item: str = "movie_id", value: str = "rating") -> DataFrame:
     """Per user ``u`` and item ``i``: number, sum and sum of squares of the values that are not null."""
@@ -43,75 +51,126 @@ def item_stats(ratings: DataFrame, user: str = "user_id", item: str = "movie_id"
                  F.sum(F.col(value).cast("bigint") * F.col(value).cast("bigint")).alias("q")))
 
 
-def _blocked(stats: DataFrame, block_size: int) -> DataFrame:
-    """Attach each row's block number and its user's block count."""
-    per_user = (stats.groupBy("u")
-                .agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nb")))
-    return (stats.join(per_user, "u")
-            .withColumn("blk", F.pmod(F.xxhash64("i"), F.col("nb")).cast("int")))
-
-
 def co_rating_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                   value: str = "rating", block_size: int = 2048) -> DataFrame:
+                   value: str = "rating", block_size: int = BLOCK_ROWS) -> DataFrame:
     """Per unordered item pair (``item_1 < item_2``): co-rating count and the
     three sums ``sxy``, ``sxx``, ``syy``. Rows with a null value are ignored."""
     stats = materialize(item_stats(ratings, user, item, value), fresh_path(ratings.sparkSession, "co_rating_stats"))
     return sums_within(stats, block_size)
 
 
-def sums_within(stats: DataFrame, block_size: int = 2048) -> DataFrame:
+def sums_within(stats: DataFrame, block_size: int = BLOCK_ROWS) -> DataFrame:
     """The sums of :func:`co_rating_sums` from stored :func:`item_stats`."""
-    blocked = _blocked(stats, block_size)
-    # Left copy of a row in block a goes to every block pair (a, b >= a);
-    # right copy of a row in block b goes to every block pair (a <= b, b).
-    left = (blocked
-            .withColumn("pb", F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)))
-            .select("u", F.col("blk").alias("pa"), "pb",
-                    F.col("i").alias("li"), F.col("c").alias("lc"),
-                    F.col("s").alias("ls"), F.col("q").alias("lq")))
-    right = (blocked
-             .withColumn("pa", F.explode(F.sequence(F.lit(0), F.col("blk"))))
-             .select("u", "pa", F.col("blk").alias("pb"),
-                     F.col("i").alias("ri"), F.col("c").alias("rc"),
-                     F.col("s").alias("rs"), F.col("q").alias("rq")))
-    joined = left.join(
-        right,
-        (left.u == right.u) & (left.pa == right.pa) & (left.pb == right.pb)
-        & ((left.pa < left.pb) | (left.li < right.ri)))
-    return _summed(joined)
-
-
-def sums_between(added: DataFrame, earlier: DataFrame, block_size: int = 2048) -> DataFrame:
-    """The same sums over pairs of one row in ``added`` and one in ``earlier``, both stored
-    :func:`item_stats`. Each block of a user's added items meets each block of the earlier ones."""
-    a, b = _blocked(added, block_size), _blocked(earlier, block_size)
-    blocks = a.select("u", F.col("nb").alias("na")).distinct().join(b.select("u", "nb").distinct(), "u")
-    left = (a.drop("nb").join(blocks, "u").withColumn("pb", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-            .select("u", F.col("blk").alias("pa"), "pb", F.col("i").alias("li"), F.col("c").alias("lc"),
-                    F.col("s").alias("ls"), F.col("q").alias("lq")))
-    right = (b.drop("nb").join(blocks, "u").withColumn("pa", F.explode(F.sequence(F.lit(0), F.col("na") - 1)))
-             .select("u", "pa", F.col("blk").alias("pb"), F.col("i").alias("ri"), F.col("c").alias("rc"),
-                     F.col("s").alias("rs"), F.col("q").alias("rq")))
-    return _summed(left.join(right, ["u", "pa", "pb"]).where("li <> ri"))
-
-
-def _summed(joined: DataFrame) -> DataFrame:
-    """Sums per unordered pair of joined item rows."""
-    lo_first = F.col("li") < F.col("ri")
-
-    def pick(when_left: Column, when_right: Column) -> Column:
-        return F.when(lo_first, when_left).otherwise(when_right)
-
-    pairs = joined.select(
-        pick(F.col("li"), F.col("ri")).alias("item_1"),
-        pick(F.col("ri"), F.col("li")).alias("item_2"),
-        (F.col("lc") * F.col("rc")).alias("n"),
-        (F.col("ls") * F.col("rs")).alias("xy"),
-        pick(F.col("lq") * F.col("rc"), F.col("rq") * F.col("lc")).alias("xx"),
-        pick(F.col("rq") * F.col("lc"), F.col("lq") * F.col("rc")).alias("yy"))
-    return (pairs.groupBy("item_1", "item_2")
-            .agg(F.sum("n").alias("num_pairs"), F.sum("xy").alias("sxy"),
-                 F.sum("xx").alias("sxx"), F.sum("yy").alias("syy")))
+    return _sums(stats.select(*STATS, F.lit(True).alias("new")), True, block_size)
+
+
+def sums_between(added: DataFrame, earlier: DataFrame, block_size: int = BLOCK_ROWS) -> DataFrame:
+    """The same sums over pairs of one row in ``added`` and one in ``earlier``, both stored :func:`item_stats`."""
+    return _sums(_marked(added, earlier), False, block_size)
+
+
+def sums_added(added: DataFrame, earlier: DataFrame, block_size: int = BLOCK_ROWS) -> DataFrame:
+    """What ``added`` rows bring to the sums: their pairs with each other and with ``earlier`` ones."""
+    return _sums(_marked(added, earlier), True, block_size)
+
+
+def _marked(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    return (added.select(*STATS, F.lit(True).alias("new"))
+            .unionByName(earlier.select(*STATS, F.lit(False).alias("new"))))
+
+
+def _sums(stats: DataFrame, among_new: bool, block_size: int) -> DataFrame:
+    """Sums per item pair over pairs of a new row and an earlier one and, with ``among_new``, of two new rows."""
+    stats = (stats.where(F.col("u").isNotNull() & F.col("i").isNotNull())
+             .select("u", "i", *[F.col(c).cast("bigint").alias(c) for c in "csq"], "new"))
+    rows = stats.count()
+    # Small tables have blocks too, so that several tasks share the work.
+    blocks = max(1, math.ceil(rows / block_size), min(8, math.ceil(math.sqrt(rows / 20_000))))
+    lists = _lists_by_block(stats.withColumn("block", F.pmod(F.xxhash64("i"), F.lit(blocks)).cast("int")))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    groups = (lists.withColumn("other", other)
+              .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
+              .repartition(blocks * (blocks + 1) // 2, "left", "right").groupBy("left", "right"))
+    item = stats.schema["i"].dataType.simpleString()
+    schema = f"item_1 {item}, item_2 {item}, num_pairs bigint, sxy bigint, sxx bigint, syy bigint"
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = ([], [])
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            for side, name in zip(sides, ("left", "right")):
+                chosen = batch.filter(pa.array(block == batch.column(name).to_numpy()))
+                side.append([chosen.column(c).flatten() for c in (*STATS, "new")])
+        left, right = ([pa.chunked_array(c).to_numpy() for c in zip(*side)] for side in sides)
+        for x, y, n, xy, xx, yy in _co_rated(left, right, among_new):
+            ordered = x < y
+            if batch.column("left")[0] == batch.column("right")[0]:  # each pair was met from both sides
+                columns = [c[ordered] for c in (x, y, n, xy, xx, yy)]
+            else:
+                columns = [np.where(ordered, x, y), np.where(ordered, y, x), n, xy,
+                           np.where(ordered, xx, yy), np.where(ordered, yy, xx)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return groups.applyInArrow(run, schema)
+
+
+def _lists_by_block(stats: DataFrame) -> DataFrame:
+    """The rows of each block as lists, one for each column, batch by batch."""
+    columns = [*STATS, "new"]
+    schema = StructType([stats.schema["block"], *(StructField(c, ArrayType(stats.schema[c].dataType)) for c in columns)])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("block", "ascending"), ("u", "ascending")])
+            found, starts = np.unique(batch.column("block").to_numpy(), return_index=True)
+            ends = pa.array(np.append(starts, batch.num_rows), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, batch.column(c)).cast(arrow.field(c).type) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *lists], schema=arrow)
+
+    return stats.mapInArrow(run, schema)
+
+
+def _co_rated(left: list[np.ndarray], right: list[np.ndarray], among_new: bool) -> Iterator[list[np.ndarray]]:
+    """For the pairs of a left item ``x`` and a right item ``y``: both, the co-rating count and three sums."""
+    lu, li, *lv, l_new = left
+    ru, ri, *rv, r_new = right
+    if not len(lu) or not len(ru):
+        return
+    # A user's right rows lie side by side, earlier ones first.
+    order = np.lexsort((r_new, ru))
+    ru, ri, r_new, rv = ru[order], ri[order], r_new[order], [v[order] for v in rv]
+    order = np.argsort(li, kind="stable")
+    lu, li, l_new, lv = lu[order], li[order], l_new[order], [v[order] for v in lv]
+    begin, end = np.searchsorted(ru, lu, "left"), np.searchsorted(ru, lu, "right")
+    old = np.append(0, np.cumsum(~r_new))
+    middle = begin + old[end] - old[begin]
+    start = np.where(l_new, begin, middle)
+    count = np.where(l_new & (not among_new), middle, end) - start
+    l_items, l_code = np.unique(li, return_inverse=True)
+    r_items, r_code = np.unique(ri, return_inverse=True)
+    # Whole items at a time. One item has at most as many pairs as there are right rows.
+    ends = np.searchsorted(l_code, np.arange(len(l_items)), "right")
+    total = np.append(0, np.cumsum(count))
+    at = 0
+    while at < len(lu):
+        upto = np.searchsorted(total[ends], total[at] + CHUNK_PAIRS, "right")
+        stop = int(ends[max(upto - 1, l_code[at])])
+        n = count[at:stop]
+        a = np.repeat(np.arange(at, stop), n)
+        b = np.arange(len(a)) + np.repeat(start[at:stop] - (total[at:stop] - total[at]), n)
+        at = stop
+        if not len(a):
+            continue
+        key = l_code[a] * len(r_items) + r_code[b]
+        order = np.argsort(key)
+        key, a, b = key[order], a[order], b[order]
+        firsts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        x, y = l_items[key[firsts] // len(r_items)], r_items[key[firsts] % len(r_items)]
+        (lc, ls, lq), (rc, rs, rq) = ([v[k] for v in side] for side, k in ((lv, a), (rv, b)))
+        n, xy, xx, yy = (np.add.reduceat(v, firsts) for v in (lc * rc, ls * rs, lq * rc, lc * rq))
+        yield x, y, n, xy, xx, yy
 
 
 def cosine_score(sxy: str = "sxy", sxx: str = "sxx", syy: str = "syy") -> Column:
@@ -122,7 +181,7 @@ def cosine_score(sxy: str = "sxy", sxx: str = "sxx", syy: str = "syy") -> Column
 
 
 def pair_similarity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                    value: str = "rating", block_size: int = 2048) -> DataFrame:
+                    value: str = "rating", block_size: int = BLOCK_ROWS) -> DataFrame:
     """``(item_1, item_2, score, num_pairs)`` for every co-rated item pair."""
     sums = co_rating_sums(ratings, user, item, value, block_size)
     return sums.select("item_1", "item_2", cosine_score().alias("score"),

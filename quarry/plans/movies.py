@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.similarity import pair_similarity
+from quarry.operators.similarity import BLOCK_ROWS, pair_similarity
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
@@ -153,7 +153,7 @@ SELECT genre, movie_id, num_ratings, CAST(rank AS INTEGER) AS rank FROM r WHERE
 
 # ---------------------------------------------------------------- similarity
 
-def compute_movie_pairs(ratings: DataFrame, block_size: int = 2048) -> DataFrame:
+def compute_movie_pairs(ratings: DataFrame, block_size: int = BLOCK_ROWS) -> DataFrame:
     """``(movie_1, movie_2, score, num_pairs)`` over all co-rated movie pairs;
     rows with a null rating are ignored, repeated rows are not merged."""
     return (pair_similarity(ratings, "user_id", "movie_id", "rating", block_size)
@@ -161,7 +161,7 @@ def compute_movie_pairs(ratings: DataFrame, block_size: int = 2048) -> DataFrame
             .withColumnRenamed("item_2", "movie_2"))
 
 
-def movie_similarity(spark: SparkSession, data_dir: str, block_size: int = 2048,
+def movie_similarity(spark: SparkSession, data_dir: str, block_size: int = BLOCK_ROWS,
                      output: str | None = None) -> DataFrame:
     """Score every co-rated pair of movies and persist the full pair table,
     before any threshold; return it read back.
@@ -227,7 +227,7 @@ def neighbours_of(pairs: DataFrame, titles: DataFrame, target: DataFrame,
 
 def similar_movies(spark: SparkSession, data_dir: str, movie_id: int | None = None,
                    min_score: float = 0.97, min_pairs: int = 50, k: int = 10,
-                   block_size: int = 2048, pairs_path: str | None = None) -> DataFrame:
+                   block_size: int = BLOCK_ROWS, pairs_path: str | None = None) -> DataFrame:
     """The ``k`` best neighbours of ``movie_id``, with titles.
 
     Computes and saves the full pair table first (``movie_similarity``), reads

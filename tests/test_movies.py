@@ -63,3 +63,13 @@ def test_single_co_rating_scores_one(spark):
 
 def test_unknown_movie_gives_no_neighbours(spark, mid_dir):
     assert movies.similar_movies(spark, mid_dir, movie_id=-5).count() == 0
+
+
+def test_only_ratings_are_shuffled_never_pairs(spark, tmp_path):
+    from quarry.operators.similarity import co_rating_sums
+    # Made-up ratings: 20 users who rated the same 100 movies form 99,000 co-ratings.
+    rows = [(u, m, (u + m) % 5 + 1) for u in range(20) for m in range(100)]
+    sums = co_rating_sums(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"), block_size=500)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert sums.count() == 100 * 99 // 2
+    assert "Join" not in plan and "item_1#" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
