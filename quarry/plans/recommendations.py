@@ -6,8 +6,16 @@ Inputs: ``movie_ratings(user_id, movie_id, rating, rated_at)`` and ``movie_title
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarry.plans.movies import MOVIE_SIMILARITY_SQL, movie_similarity, qualifying_neighbours
 from quarry.plans.rating_splits import RATING_COLUMNS, assign_holdout
@@ -17,6 +25,58 @@ from quarry.sinks.tables import publish_table
 from quarry.sources.tables import read_table
 
 NAMESPACE = "movies"
+GROUP_RATINGS = 1_000_000
+GROUP_LINKS = 2_000_000
+CHUNK_LINKS = 4_000_000
+CANDIDATE = "user_id bigint, movie_id bigint, predicted double, support bigint"
+
+
+def round_half_up(values: np.ndarray, digits: int = 4) -> np.ndarray:
+    """Rounded as Spark's ``round`` does: by the decimal digits that a number prints with."""
+    scaled = values * 10 ** digits
+    rounded = np.floor(scaled + 0.5) / 10 ** digits
+    for i in np.flatnonzero(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6):
+        rounded[i] = float(Decimal(repr(float(values[i]))).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP))
+    return rounded
+
+
+def best_candidates(own: pa.Table, links: pa.Table, k: int) -> Iterator[list[np.ndarray]]:
+    """The columns of ``CANDIDATE`` for the ``k`` best unseen movies of each user in ``own`` among the
+    neighbours in ``links``, for some users at a time."""
+    own, links = own.sort_by("user_id"), links.sort_by("movie_id")
+    users, movies, ratings = (own.column(c).to_numpy() for c in ("user_id", "movie_id", "rating"))
+    linked, neighbours, scores = (links.column(c).to_numpy() for c in ("movie_id", "neighbour", "score"))
+    start = np.searchsorted(linked, movies, "left")
+    count = np.where(np.isnan(ratings), 0, np.searchsorted(linked, movies, "right") - start)
+    ids, user = np.unique(users, return_inverse=True)
+    items, neighbour = np.unique(neighbours, return_inverse=True)
+    place = np.minimum(np.searchsorted(items, movies), len(items) - 1)
+    seen = (user * len(items) + place)[items[place] == movies]
+    ends = np.searchsorted(user, np.arange(len(ids)), "right")
+    total = np.append(0, np.cumsum(count))
+    at = 0
+    while at < len(users):
+        # Whole users at a time. One user has at most as many candidates as there are links.
+        upto = np.searchsorted(total[ends], total[at] + CHUNK_LINKS, "right")
+        stop = int(ends[max(upto - 1, user[at])])
+        n = count[at:stop]
+        a = np.repeat(np.arange(at, stop), n)
+        b = np.arange(len(a)) + np.repeat(start[at:stop] - (total[at:stop] - total[at]), n)
+        at = stop
+        if not len(a):
+            continue
+        key = user[a] * len(items) + neighbour[b]
+        order = np.argsort(key)
+        key, a, b = key[order], a[order], b[order]
+        firsts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        predicted = np.add.reduceat(scores[b] * ratings[a], firsts) / np.add.reduceat(scores[b], firsts)
+        support, key = np.diff(np.append(firsts, len(key))), key[firsts]
+        unseen = ~np.isin(key, seen)
+        key, support, predicted = key[unseen], support[unseen], round_half_up(predicted[unseen])
+        order = np.lexsort((key, -support, -predicted, key // len(items)))
+        whose = key[order] // len(items)
+        best = order[np.arange(len(order)) - np.searchsorted(whose, whose, "left") < k]
+        yield [ids[key[best] // len(items)], items[key[best] % len(items)], predicted[best], support[best]]
 
 
 def recommend(ratings: DataFrame, pairs: DataFrame, titles: DataFrame, min_score: float = 0.97,
@@ -25,14 +85,33 @@ def recommend(ratings: DataFrame, pairs: DataFrame, titles: DataFrame, min_score
 
     A candidate is similar to a movie the user rated. Its prediction is the mean of the
     user's ratings of such movies, weighted by similarity; ``support`` counts them.
+
+    Users and neighbours are dealt into groups. Where a group of users meets one of neighbours, all
+    links to a candidate are at hand, so only each user's best candidates are moved, not all of them.
     """
-    own = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    links = qualifying_neighbours(pairs, min_score, min_pairs).select("movie_id", "neighbour", "score")
-    candidates = (own.where(F.col("rating").isNotNull()).join(links, "movie_id")
-                  .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-                  .agg(F.round(F.sum(F.col("score") * F.col("rating")) / F.sum("score"), 4).alias("predicted"),
-                       F.count(F.lit(1)).alias("support")))
-    unseen = candidates.join(own.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    base = fresh_path(ratings.sparkSession, "recommendations")
+    own = materialize(ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL").groupBy("user_id", "movie_id")
+                      .agg(F.avg("rating").alias("rating")), f"{base}/own")
+    links = materialize(qualifying_neighbours(pairs, min_score, min_pairs).select("movie_id", "neighbour", "score"),
+                        f"{base}/links")
+    rows = own.count()
+    crowds = max(1, math.ceil(rows / GROUP_RATINGS), min(32, math.ceil(rows / 20_000)))
+    shelves = max(1, math.ceil(links.count() / GROUP_LINKS))
+
+    def dealt(table: DataFrame, key: str, name: str, groups: int, other: str, others: int) -> DataFrame:
+        return (table.withColumn(name, F.pmod(F.xxhash64(key), F.lit(groups)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+                .repartition(crowds * shelves, "crowd", "shelf").groupBy("crowd", "shelf"))
+
+    arrow = to_arrow_schema(StructType.fromDDL(CANDIDATE))
+
+    def run(some_ratings: pa.Table, some_links: pa.Table) -> pa.Table:
+        found = best_candidates(some_ratings, some_links, k) if some_ratings.num_rows and some_links.num_rows else ()
+        return pa.Table.from_batches([pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=arrow)
+                                      for columns in found], schema=arrow)
+
+    unseen = (dealt(own, "user_id", "crowd", crowds, "shelf", shelves)
+              .cogroup(dealt(links, "neighbour", "shelf", shelves, "crowd", crowds)).applyInArrow(run, CANDIDATE))
     best = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.desc("support"), "movie_id")
     return (unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .join(titles.select("movie_id", "title"), "movie_id", "left")
