@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.similarity import cosine_score, item_stats, sums_between, sums_within
+from quarry.operators.similarity import cosine_score, item_stats, sums_added, sums_within
 from quarry.plans.movies import MOVIE_SIMILARITY_SQL
 from quarry.session import fresh_path
 from quarry.sinks.files import materialize
@@ -37,14 +37,15 @@ def add_ratings(spark: SparkSession, pairs: str, stats_folder: str, load: int, r
     item_stats(ratings).write.mode("overwrite").parquet(f"{stats_folder}/load={load}")
     stats = spark.read.schema("u bigint, i bigint, c bigint, s bigint, q bigint, load int").parquet(stats_folder)
     added = stats.where(F.col("load") == load).drop("load")
-    changes = sums_within(added)
-    if load > 1:
+    if load == 1:
+        changes = sums_within(added)
+    else:
         earlier = (stats.where(F.col("load") < load).join(added.select("u").distinct(), "u", "left_semi")
                    .groupBy("u", "i").agg(*[F.sum(c).alias(c) for c in "csq"]))
         earlier = materialize(earlier, fresh_path(spark, "earlier_ratings"))
-        changes = changes.unionByName(sums_between(added, earlier))
-    changes = changes.groupBy(F.col("item_1").alias("movie_1"), F.col("item_2").alias("movie_2")).agg(
-        *[F.sum(c).alias(f"new_{c}") for c in SUMS])
+        changes = sums_added(added, earlier)
+    changes = changes.select(F.col("item_1").alias("movie_1"), F.col("item_2").alias("movie_2"),
+                             *[F.col(c).alias(f"new_{c}") for c in SUMS])
 
     def updated(stored: DataFrame) -> DataFrame:
         return stored.join(changes, PAIR, "full").select(

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from quarry.operators.graph import distance_bounds, hop_distances, hops_from, pair_distances, undirected_edges
-from quarry.operators.similarity import co_rating_sums, item_stats, sums_between, sums_within
+from quarry.operators.similarity import co_rating_sums, item_stats, sums_added, sums_between, sums_within
 from quarry.plans import access_logs, characters, similarity_updates
 from tests.oracle import assert_matches, duck
 
@@ -77,3 +77,13 @@ def test_small_blocks_change_no_sum(spark):
     old, new = item_stats(ratings.where("movie_id < 25")), item_stats(ratings.where("movie_id >= 20"))
     for small, large in ((sums_between(new, old, 3), sums_between(new, old)), (sums_within(old, 3), sums_within(old))):
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_added_rows_pair_with_each_other_and_earlier_ones(spark):
+    # Made-up ratings; movies 20 to 24 were rated before and are rated again.
+    ratings = spark.createDataFrame([(m % 2, m, m % 5 + 1) for m in range(40)] + [(0, 21, 5)],
+                                    "user_id long, movie_id long, rating int")
+    old, new = item_stats(ratings.where("movie_id < 25")), item_stats(ratings.where("movie_id >= 20"))
+    apart = sums_within(new).unionByName(sums_between(new, old)).groupBy("item_1", "item_2").sum()
+    apart = apart.drop("sum(item_1)", "sum(item_2)")
+    assert sorted(map(tuple, sums_added(new, old, 6).collect())) == sorted(map(tuple, apart.collect()))
