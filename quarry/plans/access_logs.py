@@ -186,7 +186,8 @@ WHERE string_split(value, ' ')[9] = '200' GROUP BY 1
 def access_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Per ip, sessions of valid requests that break after more than
     ``gap_seconds`` of silence (exactly the gap stays in session)."""
-    return sessionize(valid_requests(spark, data_dir).select("ip", "ts"), "ip", "ts", gap_seconds)
+    # Invalid lines have neither ip nor time and so belong to no session.
+    return sessionize(parse_requests(_lines(spark, data_dir)).select("ip", "ts"), "ip", "ts", gap_seconds)
 
 
 ACCESS_SESSIONS_SQL = "WITH v AS (" + VALID_REQUESTS_SQL + r"""),

@@ -11,10 +11,10 @@ same files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.sessions import sessionize
+from quarry.operators.sessions import merge_sessions, session_parts
 from quarry.plans.access_logs import REQUEST_COLUMNS, VALID_REQUESTS_SQL, parse_requests
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
@@ -39,36 +39,25 @@ def deliver_by_day(lines: DataFrame, folder: str, staging: str) -> None:
         staged.where(F.col("day").eqNullSafe(F.lit(row.day))).drop("day").write.mode("append").parquet(folder)
 
 
-def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join sessions of an ip that overlap or lie at most the gap apart. An ip has few of them: each
-    needs a silence of its own."""
-    order = Window.partitionBy("ip").orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = reach.isNull() | (F.unix_micros("session_start") - F.unix_micros(reach) > gap_seconds * 1_000_000)
-    numbered = (sessions.withColumn("begins", begins.cast("int"))
-                .withColumn("number", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return numbered.groupBy("ip", "number").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("num_requests").alias("num_requests")).drop("number")
-
-
 def close_batch(output: str, gap_seconds: int):
     """A ``foreachBatch`` function that adds a batch of log lines to the open sessions. Below ``output``
     it writes, by batch, ``late`` requests, sessions that became ``closed`` and those still ``open``."""
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        requests = (parse_requests(batch).where("is_valid").select(*REQUEST_COLUMNS)
-                    .withColumn("day", arrival_day("log_file")).persist())
         in_time = F.coalesce(F.unix_micros("ts") >= (F.unix_date("day") - 1).cast("bigint") * 86_400_000_000, F.lit(False))
-        requests.where(~in_time).select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(f"{output}/late/batch={number}")
-        sessions = sessionize(requests.where(in_time).select("ip", "ts"), "ip", "ts", gap_seconds)
+        # Only late requests are kept with all their columns. Invalid lines have neither ip, time nor day.
+        requests = (parse_requests(batch).withColumn("day", F.when(F.col("is_valid"), arrival_day("log_file")))
+                    .select("ip", "ts", "day", F.when(F.col("is_valid") & ~in_time, F.struct(*REQUEST_COLUMNS)).alias("late"))
+                    .persist())
+        requests.where("late is not null").select("late.*").write.mode("overwrite").parquet(f"{output}/late/batch={number}")
+        sessions = session_parts(requests.where("late is null"), "ip", "ts", gap_seconds)
         last_day = requests.agg(F.max("day")).first()[0]
         if number:
             before = spark.read.schema(f"{SESSION}, last_day date").parquet(f"{output}/open/batch={number - 1}")
             earlier = before.agg(F.max("last_day")).first()[0]
             last_day = max(filter(None, (last_day, earlier)), default=None)
-            sessions = merge_sessions(sessions.unionByName(before.where("ip is not null").drop("last_day")), gap_seconds)
-        sessions = sessions.withColumn("last_day", F.lit(last_day).cast("date")).persist()
+            sessions = sessions.unionByName(before.where("ip is not null").drop("last_day"))
+        sessions = merge_sessions(sessions, "ip", gap_seconds).withColumn("last_day", F.lit(last_day).cast("date")).persist()
         # The earliest request in time that files of this day or later can hold.
         earliest = (F.unix_date("last_day") - 1).cast("bigint") * 86_400_000_000
         final = F.unix_micros("session_end") + gap_seconds * 1_000_000 < earliest
