@@ -58,52 +58,6 @@ def merge_sessions(parts: DataFrame, key: str, gap_seconds: int = 1800) -> DataF
             .drop("number"))
 
 
-def session_points(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-                   count_col: str | None = None, bucket_seconds: int = 86400,
-                   marks: tuple[str, ...] = ()) -> DataFrame:
-    """``k`` (key), ``t`` (timestamp), ``n`` (events) and ``session_us`` (start of its session)
-    per key and distinct timestamp, and the boolean columns ``marks``: true if any event there
-    has them.
-
-    ``events`` holds one row per event, or pre-counted rows when
-    ``count_col`` names the per-row event count. Events with a null key or
-    timestamp are ignored. A gap of exactly ``gap_seconds`` stays in session.
-    """
-    gap_us = gap_seconds * 1_000_000
-    weight = F.col(count_col) if count_col else F.lit(1)
-    points = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-              .groupBy(F.col(key).alias("k"), F.col(ts).alias("t"))
-              .agg(F.sum(weight).cast("bigint").alias("n"), *[F.max(m).alias(m) for m in marks])
-              .withColumn("us", F.unix_micros("t"))
-              .withColumn("b", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000))))
-
-    in_bucket = Window.partitionBy("k", "b").orderBy("us")
-    points = points.withColumn("prev_us", F.lag("us").over(in_bucket))
-    inner_start = F.col("prev_us").isNotNull() & (F.col("us") - F.col("prev_us") > gap_us)
-
-    summary = (points.groupBy("k", "b").agg(
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
-        F.max(F.when(inner_start, F.col("us"))).alias("last_inner_start")))
-    by_bucket = Window.partitionBy("k").orderBy("b")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last_us").over(by_bucket)
-    summary = (summary
-               .withColumn("first_is_start",
-                           prev_last.isNull() | (F.col("first_us") - prev_last > gap_us))
-               .withColumn("bucket_last_start",
-                           F.coalesce(F.col("last_inner_start"),
-                                      F.when(F.col("first_is_start"), F.col("first_us"))))
-               .withColumn("carry", F.last("bucket_last_start", ignorenulls=True).over(before))
-               .select("k", "b", "first_is_start", "carry"))
-
-    starts = points.join(summary, ["k", "b"])
-    is_start = F.when(F.col("prev_us").isNull(), F.col("first_is_start")).otherwise(inner_start)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    session = F.coalesce(F.max(F.when(is_start, F.col("us"))).over(running), F.col("carry"))
-    return starts.select("k", "t", "n", session.alias("session_us"), *marks)
-
-
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                count_col: str | None = None, bucket_seconds: int | None = None) -> DataFrame:
     """``(key, session_start, session_end, num_requests)`` per session of ``events`` (see

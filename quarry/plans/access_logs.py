@@ -8,11 +8,11 @@ bytes "referer" "agent"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import field_at, fields
-from quarry.operators.sessions import session_points, sessionize
+from quarry.operators.sessions import number_sessions, session_parts, sessionize
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
@@ -237,7 +237,6 @@ def hourly_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests per UTC hour of day (0-23) and status, with the share
     of that hour's requests. Counts are aggregated first; the share window
     then runs over at most 24 x (number of statuses) rows."""
-    from pyspark.sql import Window
     hour = F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 3600).cast("int")
     counts = (valid_requests(spark, data_dir).groupBy(hour.alias("hour"), "status")
               .agg(F.count(F.lit(1)).alias("num_requests")))
@@ -286,21 +285,22 @@ def purchase_funnel(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     """Per UTC day of session start: sessions, and those that saw a product page, then the
     cart, then the checkout. A step at the same second as the one before it counts."""
     page = F.substring_index("path", "?", 1)
-    marked = valid_requests(spark, data_dir).select(
-        "ip", "ts", page.startswith("/products/").alias("product"), (page == "/cart").alias("cart"),
-        (page == "/checkout").alias("checkout"))
-    points = session_points(marked, "ip", "ts", gap_seconds, marks=("product", "cart", "checkout"))
-    session = ["k", "session_us"]
-    sessions = points.groupBy(*session).agg(
-        F.min(F.when(F.col("product"), F.col("t"))).alias("first_product"),
-        F.max(F.when(F.col("checkout"), F.col("t"))).alias("last_checkout"))
-    carts = (points.where("cart").join(sessions.select(*session, "first_product"), session)
-             .where(F.col("t") >= F.col("first_product")).groupBy(*session).agg(F.min("t").alias("first_cart")))
-    return (sessions.join(carts, session, "left")
-            .groupBy(_utc_day(F.timestamp_micros("session_us")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("sessions"), F.count("first_product").alias("with_product"),
-                 F.count("first_cart").alias("with_cart"),
-                 F.count_if(F.col("last_checkout") >= F.col("first_cart")).alias("with_checkout")))
+    steps = parse_requests(_lines(spark, data_dir)).select(
+        "ip", "ts", F.when(page.startswith("/products/"), F.col("ts")).alias("product"),
+        F.when(page == "/cart", F.col("ts")).alias("cart"), F.when(page == "/checkout", F.col("ts")).alias("checkout"))
+    parts = number_sessions(session_parts(
+        steps, "ip", "ts", gap_seconds, product=F.min("product"), carts=F.collect_set("cart"),
+        checkout=F.max("checkout")), "ip", gap_seconds)
+    first_product = F.min("product").over(Window.partitionBy("ip", "number"))
+    sessions = (parts.withColumn("product", first_product)
+                .withColumn("cart", F.array_min(F.filter("carts", lambda cart: cart >= F.col("product"))))
+                .groupBy("ip", "number").agg(
+                    F.min("session_start").alias("start"), F.min("product").alias("product"),
+                    F.min("cart").alias("cart"), F.max("checkout").alias("checkout")))
+    return (sessions.groupBy(_utc_day(F.col("start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("product").alias("with_product"),
+                 F.count("cart").alias("with_cart"),
+                 F.count_if(F.col("checkout") >= F.col("cart")).alias("with_checkout")))
 
 
 PURCHASE_FUNNEL_SQL = "WITH v AS (" + VALID_REQUESTS_SQL + r"""),

@@ -72,7 +72,7 @@ def test_a_dominant_customer_is_split_over_tasks(spark, small_dir):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("job", [access_logs.access_sessions])
+@pytest.mark.parametrize("job", [access_logs.access_sessions, access_logs.purchase_funnel])
 def test_sessions_parse_each_log_line_once(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert plan.count("FileScan parquet") == 1, plan
