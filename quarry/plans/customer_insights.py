@@ -140,10 +140,11 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     digits = F.right(F.regexp_replace("phone", "[^0-9]", ""), F.lit(10))
     contacts = customers.select("customer_id", F.explode(F.array(
         F.concat(F.lit("email "), F.lower("email")), F.concat(F.lit("phone "), digits))).alias("contact"))
-    grouped = (customers.select("customer_id").join(linked_groups(contacts, "customer_id", "contact"), "customer_id", "left")
+    roots = linked_groups(contacts, "customer_id", "contact").hint("merge")  # as many rows as customers: not for the driver
+    grouped = (customers.select("customer_id").join(roots, "customer_id", "left")
                .select("customer_id", F.coalesce("root", "customer_id").alias("group_id")))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+    return grouped.join(sizes.hint("merge"), "group_id").select("customer_id", "group_id", "group_size")
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import linked_groups as linked_groups_module
 from quarry.operators.linked_groups import linked_groups
 from quarry.plans import customer_insights, product_insights
 from tests.oracle import assert_matches
@@ -41,6 +42,18 @@ def test_accounts_link_by_any_spelling(spark):
     assert sorted(map(tuple, got.collect())) == [(3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1)]
 
 
+def test_linking_accounts_broadcasts_nothing(spark, monkeypatch):
+    plans = []
+    write = linked_groups_module.materialize
+    monkeypatch.setattr(linked_groups_module, "materialize", lambda df, path: plans.append(df) or write(df, path))
+    # Contact data made up for the test.
+    rows = [(i, f"a{i // 2}@example.com", f"555010{(i + 1) // 2:04}") for i in range(20)]
+    got = customer_insights.linked_accounts(spark.createDataFrame(rows, "customer_id long, email string, phone string"))
+    assert {r.group_id for r in got.collect()} == {0}
+    for df in [*plans, got]:
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_beats_the_month_before_and_ignores_later_orders(spark, mid_dir, tmp_path):
     got = product_insights.product_demand_forecast(spark, mid_dir, output=f"{tmp_path}/a")
     error = spark.read.parquet(f"{tmp_path}/a/error").first()
