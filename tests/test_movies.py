@@ -73,3 +73,59 @@ def test_only_ratings_are_shuffled_never_pairs(spark, tmp_path):
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert sums.count() == 100 * 99 // 2
     assert "Join" not in plan and "item_1#" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
+
+
+def _shuffled_bytes(plan) -> int:
+    """Bytes that all exchanges below an executed plan node moved, before compression."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_more_blocks_do_not_multiply_what_is_shuffled(spark, tmp_path):
+    from quarry.operators.similarity import item_stats, sums_within
+    # Made-up ratings: 20,000 users with two movies each.
+    ratings = spark.range(40_000).selectExpr("id div 2 as user_id", "id * 7919 % 1009 as movie_id", "id % 5 + 1 as rating")
+    item_stats(ratings).write.parquet(str(tmp_path / "stats"))
+    stats = spark.read.parquet(str(tmp_path / "stats"))
+    few, many = sums_within(stats, 40_000), sums_within(stats, 2_000)
+    assert sorted(few.collect()) == sorted(many.collect())
+    moved = [_shuffled_bytes(sums._jdf.queryExecution().executedPlan()) for sums in (few, many)]
+    assert 0 < moved[1] < 2 * moved[0]
+
+
+def test_users_stay_whole_however_rows_arrive(spark, monkeypatch):
+    from quarry.operators import similarity
+    # Made-up ratings: one user with 60 movies, eight with 5 to 12.
+    rows = [(0, m, m % 5 + 1) for m in range(60)] + [(u, m * u % 61, (u + m) % 5 + 1) for u in range(1, 9) for m in range(4 + u)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    whole = sorted(pair_similarity(ratings).collect())
+    monkeypatch.setattr(similarity, "BATCH_ROWS", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert sorted(pair_similarity(ratings, block_size=20).collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_pairs_of_a_movie_add_up_over_several_chunks(monkeypatch):
+    import numpy as np
+
+    from quarry.operators import similarity
+    # Made-up ratings: 30 users with 6 of 9 movies each.
+    items = np.concatenate([np.random.default_rng(u).permutation(9)[:6] for u in range(30)])
+    values = items % 5 + 1
+    side = [np.full(30, 6), items, np.ones_like(items), values, values ** 2, np.ones(180, bool)]
+
+    def pairs():
+        return sorted(row for columns in similarity._co_rated([side], True) for row in zip(*(c.tolist() for c in columns)))
+
+    whole = pairs()
+    assert len(whole) == len({row[:2] for row in whole}) and sum(row[2] for row in whole) == 30 * 36
+    for size in (1, 7, 50):
+        monkeypatch.setattr(similarity, "CHUNK_PAIRS", size)
+        assert pairs() == whole
